@@ -163,5 +163,5 @@ def lookup_by_id(books: Books) -> DataFrame:
 def staff_roster(users: DataFrame) -> DataFrame:
     """Staff accounts, newest first; the password hash is never selected."""
     cols = ["id", "full_name", "email", "phone", "role", "is_active", "last_login_at"]
-    return users.select(*[c for c in cols if c in users.columns]).orderBy(
-        F.desc("created_at") if "created_at" in users.columns else F.desc("id"), "id")
+    newest = F.desc("created_at") if "created_at" in users.columns else F.desc("id")
+    return users.orderBy(newest, "id").select(*[c for c in cols if c in users.columns])
