@@ -18,7 +18,11 @@ from tradeledger.sources.books import Books
 from tradeledger.sources.requests import as_date, as_id, blank_to_null, body_has, requests_of
 from tradeledger.sources.schemas import MONEY, ORDER_STATUSES, PARTY_FIELDS, SUM_MONEY
 
-LATEST = F.struct("seq", "request_id")
+
+
+def latest_key() -> Column:
+    """Ordering of requests: arrival order, ties by request id."""
+    return F.struct("seq", "request_id")
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -42,7 +46,7 @@ def set_order_status(books: Books) -> DataFrame:
                  .filter(F.col("new_status").isin(ORDER_STATUSES))
                  .join(ids, F.col("target_id") == ids._oid, "left_semi"))
         latest = valid.groupBy("target_id").agg(
-            F.max_by(F.struct("new_status", "received_at"), LATEST).alias("_l"))
+            F.max_by(F.struct("new_status", "received_at"), latest_key()).alias("_l"))
         parts.append(orders.join(latest, orders.id == latest.target_id, "left").select(
             F.lit(s.name).alias("side"), "id",
             F.coalesce(F.col("_l.new_status"), F.col("status")).alias("status"),
@@ -83,8 +87,8 @@ def amend_sales(books: Books) -> DataFrame:
     ok = amend_requests(books).filter(F.col("reason").isNull())
     last = ok.groupBy("target_id").agg(
         F.max_by(F.struct("delivery_date", "notes", "tt_fee", "misc_fee", "received_at"),
-                 LATEST).alias("_l"),
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), LATEST)).alias(f"_{c}")
+                 latest_key()).alias("_l"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), latest_key())).alias(f"_{c}")
           for c in ("buyer_id", "warehouse_id", "sale_date")])
     s = books.sale_orders
     j = s.join(last, s.id == last.target_id, "left")
@@ -206,7 +210,7 @@ def patch_parties(books: Books) -> DataFrame:
                   if c in PATCHABLE]
         latest = ok.groupBy("target_id").agg(
             F.max("received_at").alias("_stamp"),
-            *[F.max_by(F.col(f"b.{c}"), F.when(F.col(f"b.{c}").isNotNull(), LATEST)).alias(f"_{c}")
+            *[F.max_by(F.col(f"b.{c}"), F.when(F.col(f"b.{c}").isNotNull(), latest_key())).alias(f"_{c}")
               for c in fields])
         j = parties.join(latest, parties.id == latest.target_id, "left")
         parts.append(j.select(

@@ -18,8 +18,9 @@ from tradeledger.functions import formatting as fmt
 from tradeledger.functions.money import bags
 from tradeledger.functions.period import as_datetime
 
-# The report layouts: input report and (header, value) pairs in order.
-LAYOUTS: dict[str, list[tuple[str, Column]]] = {
+def layouts() -> dict[str, list[tuple[str, Column]]]:
+    """The report layouts: (header, value) pairs in column order."""
+    return {
     "Sales": [
         ("Reference", F.col("reference")), ("Buyer", F.col("buyer")),
         ("Warehouse", F.col("warehouse")), ("Date", fmt.short_date("sale_date")),
@@ -82,7 +83,7 @@ LAYOUTS: dict[str, list[tuple[str, Column]]] = {
         ("Name", F.col("name")), ("Variety", F.col("variety")),
         ("Default Unit", F.col("default_unit")), ("Description", F.col("description")),
         ("Status", fmt.active_label("is_active"))],
-}
+    }
 
 
 def dated_name(report: str, as_of=None) -> str:
@@ -92,7 +93,7 @@ def dated_name(report: str, as_of=None) -> str:
 
 def format_report(df: DataFrame, layout: str) -> DataFrame:
     """Project, format and relabel a report's columns by its layout."""
-    return df.select(*[expr.alias(header) for header, expr in LAYOUTS[layout]])
+    return df.select(*[expr.alias(header) for header, expr in layouts()[layout]])
 
 
 def report_as_text(df: DataFrame, layout: str) -> DataFrame:
@@ -106,7 +107,7 @@ def report_as_text(df: DataFrame, layout: str) -> DataFrame:
     for field in out.schema.fields:
         c = F.col(f"`{field.name}`")
         if field.dataType.typeName() in ("decimal", "integer", "long", "short", "double"):
-            c = F.format_string("%.2f", c.cast("decimal(38,2)"))
+            c = c.cast("decimal(38,2)").cast("string")
         cols.append(F.coalesce(c.cast("string"), F.lit("")).alias(field.name))
     return out.select(*cols)
 
@@ -152,7 +153,7 @@ def report_column_widths(df: DataFrame, layout: str, cap: int = 40) -> DataFrame
     unpivoted into one row per column.
     """
     text = report_as_text(df, layout)
-    headers = [h for h, _ in LAYOUTS[layout]]
+    headers = [h for h, _ in layouts()[layout]]
     longest = text.agg(*[F.coalesce(F.max(F.length(F.col(f"`{h}`"))), F.lit(0)).alias(f"c{i}")
                          for i, h in enumerate(headers)])
     stacked = longest.select(F.explode(F.array(*[
