@@ -68,3 +68,29 @@ def stock_ledger(books: Books) -> DataFrame:
             (F.col("quantity_kg") * sign).cast("decimal(15,2)").alias("quantity_kg"),
             "seq", "line_no"))
     return parts[0].unionByName(parts[1])
+
+
+# Plain SQL restatements, used by the tests to check the Spark jobs.
+RUNNING_STOCK_BALANCE_SQL = """
+WITH m AS (SELECT DISTINCT ON (id) * FROM stock_movements ORDER BY id)
+SELECT id, grain_id, warehouse_id, seq, line_no, quantity_kg,
+       sum(quantity_kg) OVER (PARTITION BY grain_id, warehouse_id ORDER BY seq, line_no, id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance_after
+FROM m
+"""
+
+INVENTORY_SNAPSHOT_SQL = """
+WITH m AS (SELECT DISTINCT ON (id) * FROM stock_movements ORDER BY id)
+SELECT grain_id, warehouse_id, sum(quantity_kg) AS quantity_kg,
+       max(created_at) AS last_movement_at, count(*) AS movements
+FROM m GROUP BY grain_id, warehouse_id
+"""
+
+STOCK_LEDGER_SQL = """
+SELECT 'purchase' AS movement_type, l.id AS line_id, l.grain_id, o.warehouse_id,
+       o.id AS reference_id, o.reference AS reference_no, l.quantity_kg, o.seq, l.line_no
+FROM purchase_items l JOIN purchases o ON l.purchase_id = o.id
+UNION ALL
+SELECT 'sale', l.id, l.grain_id, o.warehouse_id, o.id, o.reference, -l.quantity_kg, o.seq, l.line_no
+FROM sale_order_items l JOIN sale_orders o ON l.sale_id = o.id
+"""

@@ -303,3 +303,193 @@ def profit_by_grain(books: Books, fan_out: bool = True) -> DataFrame:
             .withColumn("gross_profit",
                         (F.col("total_sell_revenue") - F.col("total_buy_cost")).cast(out_type))
             .orderBy(F.desc("gross_profit"), "grain_id"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL restatements of the reports with their default parameters
+# (as of 2025-12-31 12:00 UTC, 30 days: the first period day is 2025-12-02),
+# used by the tests to check the Spark jobs in another engine.
+
+SALES_KPIS_SQL = """
+SELECT coalesce(sum(total_amount), 0) AS total_revenue,
+       coalesce(sum(amount_paid), 0) AS total_collected,
+       coalesce(sum(total_amount - amount_paid), 0) AS total_uncollected,
+       count(*) AS total_sales
+FROM sale_orders WHERE status <> 'cancelled' AND sale_date >= DATE '2025-12-02'
+"""
+
+PURCHASE_KPIS_SQL = """
+SELECT coalesce(sum(total_amount), 0) AS total_purchase_cost,
+       coalesce(sum(amount_paid), 0) AS total_paid_out,
+       coalesce(sum(total_amount - amount_paid), 0) AS total_owed_to_suppliers,
+       count(*) AS total_purchases
+FROM purchases WHERE status <> 'cancelled' AND purchase_date >= DATE '2025-12-02'
+"""
+
+INVENTORY_KPIS_SQL = """
+SELECT count(DISTINCT grain_id) AS grain_types,
+       coalesce(sum(quantity_kg), 0) AS total_stock_kg,
+       count(*) FILTER (WHERE reorder_level > 0 AND quantity_kg <= reorder_level) AS low_stock_alerts
+FROM inventory
+"""
+
+OUTSTANDING_TOTALS_SQL = """
+SELECT (SELECT coalesce(sum(total_amount - amount_paid), 0) FROM sale_orders
+        WHERE status <> 'cancelled' AND total_amount - amount_paid > 0) AS receivables,
+       (SELECT coalesce(sum(total_amount - amount_paid), 0) FROM purchases
+        WHERE status <> 'cancelled' AND total_amount - amount_paid > 0) AS payables
+"""
+
+OVERVIEW_SQL = """
+WITH s AS (SELECT coalesce(sum(total_amount), 0) AS rev, coalesce(sum(amount_paid), 0) AS col,
+                  count(*) AS n
+           FROM sale_orders WHERE status <> 'cancelled' AND sale_date >= DATE '2025-12-02'),
+     p AS (SELECT coalesce(sum(total_amount), 0) AS cost, count(*) AS n
+           FROM purchases WHERE status <> 'cancelled' AND purchase_date >= DATE '2025-12-02'),
+     r AS (SELECT coalesce(sum(total_amount - amount_paid), 0) AS v FROM sale_orders
+           WHERE status <> 'cancelled' AND total_amount - amount_paid > 0),
+     q AS (SELECT coalesce(sum(total_amount - amount_paid), 0) AS v FROM purchases
+           WHERE status <> 'cancelled' AND total_amount - amount_paid > 0),
+     i AS (SELECT coalesce(sum(quantity_kg), 0) AS kg, count(DISTINCT grain_id) AS kinds,
+                  count(*) FILTER (WHERE reorder_level > 0 AND quantity_kg <= reorder_level) AS low
+           FROM inventory)
+SELECT s.rev AS total_revenue, s.col AS total_collected, p.cost AS total_purchase_cost,
+       s.rev - p.cost AS gross_profit,
+       CASE WHEN s.rev > 0 THEN round(CAST((s.rev - p.cost) * 100 AS DECIMAL(38,10)) / s.rev, 2)
+            ELSE 0 END::DOUBLE AS profit_margin_pct,
+       s.n AS total_sales, p.n AS total_purchases, r.v AS outstanding_receivables,
+       q.v AS outstanding_payables, i.kg AS total_stock_kg, i.kinds AS grain_types_in_stock,
+       i.low AS low_stock_alerts
+FROM s, p, r, q, i
+"""
+
+SALES_TREND_SQL = """
+SELECT sale_date AS date, count(*) AS orders, sum(total_amount) AS revenue
+FROM sale_orders WHERE status <> 'cancelled' AND sale_date >= DATE '2025-12-02'
+GROUP BY sale_date ORDER BY sale_date
+"""
+
+PURCHASE_TREND_SQL = """
+SELECT purchase_date AS date, count(*) AS orders, sum(total_amount) AS cost
+FROM purchases WHERE status <> 'cancelled' AND purchase_date >= DATE '2025-12-02'
+GROUP BY purchase_date ORDER BY purchase_date
+"""
+
+OUTSTANDING_RECEIVABLES_SQL = """
+SELECT b.full_name AS buyer, b.phone, count(*) AS open_orders,
+       sum(s.total_amount - s.amount_paid) AS total_outstanding
+FROM sale_orders s JOIN buyers b ON s.buyer_id = b.id
+WHERE s.status <> 'cancelled' AND s.total_amount - s.amount_paid > 0
+GROUP BY b.full_name, b.phone
+ORDER BY total_outstanding DESC, buyer, phone
+"""
+
+OUTSTANDING_PAYABLES_SQL = """
+SELECT x.full_name AS supplier, x.phone, count(*) AS open_orders,
+       sum(p.total_amount - p.amount_paid) AS total_outstanding
+FROM purchases p JOIN suppliers x ON p.supplier_id = x.id
+WHERE p.status <> 'cancelled' AND p.total_amount - p.amount_paid > 0
+GROUP BY x.full_name, x.phone
+ORDER BY total_outstanding DESC, supplier, phone
+"""
+
+WAREHOUSE_STOCK_SQL = """
+SELECT w.id, w.name, w.location, w.region, w.capacity_kg, w.manager_name, w.phone,
+       coalesce(sum(i.quantity_kg), 0) AS total_stock_kg,
+       count(DISTINCT i.grain_id) AS grain_types
+FROM warehouses w LEFT JOIN inventory i ON i.warehouse_id = w.id
+WHERE w.is_active
+GROUP BY ALL ORDER BY w.name, w.id
+"""
+
+WAREHOUSE_UTILIZATION_SQL = """
+WITH ws AS (
+  SELECT w.id, w.name, w.capacity_kg, coalesce(sum(i.quantity_kg), 0) AS total_stock_kg
+  FROM warehouses w LEFT JOIN inventory i ON i.warehouse_id = w.id
+  WHERE w.is_active GROUP BY ALL),
+u AS (
+  SELECT *, CASE WHEN capacity_kg > 0
+                 THEN round(least(CAST(total_stock_kg * 100 AS DECIMAL(38,10)) / capacity_kg, 100), 1)
+                 ELSE 0 END::DECIMAL(4,1) AS utilization_pct FROM ws)
+SELECT *, CASE WHEN utilization_pct > 80 THEN 'high' WHEN utilization_pct > 60 THEN 'medium'
+               ELSE 'low' END AS band FROM u
+"""
+
+LOW_STOCK_COUNT_SQL = """
+SELECT count(*) AS low_stock_count
+FROM inventory i JOIN grains g ON i.grain_id = g.id AND g.is_active
+JOIN warehouses w ON i.warehouse_id = w.id
+WHERE i.reorder_level IS NOT NULL AND i.quantity_kg <= i.reorder_level
+"""
+
+LINE_SUBTOTALS_SQL = """
+SELECT 'purchase' AS side, id, purchase_id AS order_id,
+       round(CAST(quantity_kg AS DECIMAL(28,6)) * price_per_kg, 2)::DECIMAL(15,2) AS subtotal
+FROM purchase_items
+UNION ALL
+SELECT 'sale', id, sale_id,
+       round(CAST(quantity_kg AS DECIMAL(28,6)) * price_per_kg, 2)::DECIMAL(15,2)
+FROM sale_order_items
+"""
+
+ORDER_TOTALS_SQL = """
+WITH l AS (""" + LINE_SUBTOTALS_SQL + """)
+SELECT 'purchase' AS side, p.id, coalesce(sum(l.subtotal), 0) AS total_amount,
+       count(l.id) AS line_count
+FROM purchases p LEFT JOIN l ON l.side = 'purchase' AND l.order_id = p.id GROUP BY p.id
+UNION ALL
+SELECT 'sale', s.id, coalesce(sum(l.subtotal), 0), count(l.id)
+FROM sale_orders s LEFT JOIN l ON l.side = 'sale' AND l.order_id = s.id GROUP BY s.id
+"""
+
+ORDER_BALANCES_SQL = """
+SELECT 'purchase' AS side, id, total_amount - amount_paid AS balance_due FROM purchases
+UNION ALL SELECT 'sale', id, total_amount - amount_paid FROM sale_orders
+"""
+
+ORDERS_IN_PERIOD_SQL = """
+SELECT 'purchase' AS side, id, purchase_date AS business_date, status, total_amount
+FROM purchases WHERE status <> 'cancelled' AND purchase_date >= DATE '2025-12-02'
+UNION ALL
+SELECT 'sale', id, sale_date, status, total_amount
+FROM sale_orders WHERE status <> 'cancelled' AND sale_date >= DATE '2025-12-02'
+"""
+
+PROFIT_BY_GRAIN_UNFANNED_SQL = """
+WITH b AS (SELECT grain_id, sum(round(CAST(quantity_kg AS DECIMAL(28,6)) * price_per_kg, 2)) AS c
+           FROM purchase_items GROUP BY grain_id),
+     s AS (SELECT grain_id, sum(round(CAST(quantity_kg AS DECIMAL(28,6)) * price_per_kg, 2)) AS r
+           FROM sale_order_items GROUP BY grain_id)
+SELECT g.id AS grain_id, g.name AS grain, coalesce(b.c, 0) AS total_buy_cost,
+       coalesce(s.r, 0) AS total_sell_revenue, coalesce(s.r, 0) - coalesce(b.c, 0) AS gross_profit
+FROM grains g LEFT JOIN b ON b.grain_id = g.id LEFT JOIN s ON s.grain_id = g.id
+ORDER BY gross_profit DESC, grain_id
+"""
+
+PROFIT_BY_GRAIN_SQL = """
+WITH b AS (SELECT grain_id, sum(round(CAST(quantity_kg AS DECIMAL(28,6)) * price_per_kg, 2)) AS c,
+                  count(*) AS n FROM purchase_items GROUP BY grain_id),
+     s AS (SELECT grain_id, sum(round(CAST(quantity_kg AS DECIMAL(28,6)) * price_per_kg, 2)) AS r,
+                  count(*) AS n FROM sale_order_items GROUP BY grain_id),
+     t AS (SELECT g.id AS grain_id, g.name AS grain,
+                  coalesce(b.c, 0) * greatest(coalesce(s.n, 0), 1) AS total_buy_cost,
+                  coalesce(s.r, 0) * greatest(coalesce(b.n, 0), 1) AS total_sell_revenue
+           FROM grains g LEFT JOIN b ON b.grain_id = g.id LEFT JOIN s ON s.grain_id = g.id)
+SELECT *, total_sell_revenue - total_buy_cost AS gross_profit FROM t
+ORDER BY gross_profit DESC, grain_id
+"""
+
+CASH_POSITION_SQL = """
+WITH r AS (SELECT b.full_name, b.phone, sum(s.total_amount - s.amount_paid) AS v
+           FROM sale_orders s JOIN buyers b ON s.buyer_id = b.id
+           WHERE s.status <> 'cancelled' AND s.total_amount - s.amount_paid > 0 GROUP BY ALL),
+     q AS (SELECT x.full_name, x.phone, sum(p.total_amount - p.amount_paid) AS v
+           FROM purchases p JOIN suppliers x ON p.supplier_id = x.id
+           WHERE p.status <> 'cancelled' AND p.total_amount - p.amount_paid > 0 GROUP BY ALL)
+SELECT (SELECT coalesce(sum(amount) FILTER (WHERE direction = 'inflow'), 0) FROM payments) AS total_inflow,
+       (SELECT coalesce(sum(amount) FILTER (WHERE direction = 'outflow'), 0) FROM payments) AS total_outflow,
+       (SELECT coalesce(sum(v), 0) FROM r) AS receivables_total,
+       (SELECT count(*) FROM r) AS receivable_groups,
+       (SELECT coalesce(sum(v), 0) FROM q) AS payables_total,
+       (SELECT count(*) FROM q) AS payable_groups
+"""

@@ -6,9 +6,12 @@ compare with the Spark job.  The statements live beside the jobs they
 restate; this module only collects them.
 """
 
+from tradeledger.operators import ledger as _ledger
 from tradeledger.operators import reports as _reports
 
 ORACLE_SQL: dict[str, str] = {
-    name[:-4].lower(): sql for name, sql in vars(_reports).items()
+    name[:-4].lower(): sql
+    for module in (_reports, _ledger)
+    for name, sql in vars(module).items()
     if name.endswith("_SQL") and isinstance(sql, str)
 }
