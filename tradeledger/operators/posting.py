@@ -38,6 +38,7 @@ from tradeledger.functions.money import from_cents, to_cents, to_input_number
 from tradeledger.operators.ingest import ingest_orders
 from tradeledger.operators.sequencing import running_sum, seq_bucket_width
 from tradeledger.operators.sides import PURCHASE, SALE
+from tradeledger.session import checkpoint_dir
 from tradeledger.sources.books import Books
 from tradeledger.sources.requests import as_id, requests_of
 from tradeledger.sources.schemas import MONEY, MOVEMENT_TYPES, SUM_MONEY
@@ -60,6 +61,7 @@ class Posting:
     decisions: DataFrame   # cmd_id, accepted, short_grain_id, available_kg, requested_kg
     movements: DataFrame   # accepted lines with balance_after
     inventory: DataFrame   # grain_id, warehouse_id, quantity_kg, reorder_level, added_kg, ...
+    commands: DataFrame    # the posted commands as written to the checkpoint folder
 
 
 # ---------------------------------------------------------------- commands
@@ -175,6 +177,10 @@ def post_stock(spark_books: Books, commands: DataFrame, opening: DataFrame,
     spark = spark_books.spark
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The commands feed several steps; write them once to the shared
+    # checkpoint folder so upstream parsing runs once and lineage is cut.
+    checkpoint_dir(spark)
+    commands = commands.checkpoint(eager=True)
     width = seq_bucket_width(commands)
     aa = running_sum(commands, KEY, LEDGER_ORDER, "delta", "cum", width=width)
     aa = (aa.join(opening, on=KEY, how="left")
@@ -218,7 +224,7 @@ def post_stock(spark_books: Books, commands: DataFrame, opening: DataFrame,
                        .otherwise(inv.reorder_level).alias("reorder_level"),
                        F.coalesce("added_kg", F.lit(0)).cast(SUM_MONEY).alias("added_kg"),
                        "last_updated"))
-    return Posting(decisions, movements, new_inv)
+    return Posting(decisions, movements, new_inv, commands)
 
 
 # ---------------------------------------------------------------- jobs
@@ -238,7 +244,8 @@ def post_sales_posting(books: Books) -> Posting:
 def post_sales(books: Books) -> DataFrame:
     """Verdict of every accepted sale request after posting in arrival order."""
     p = post_sales_posting(books)
-    sales = ingest_orders(books, SALE).headers.select("request_id", "seq")
+    sales = p.commands.filter(F.col("kind") == "sale").select(
+        F.col("cmd_id").alias("request_id"), "seq").distinct()
     d = p.decisions
     return (sales.join(d, sales.request_id == d.cmd_id)
             .select("request_id", "seq", "accepted", "short_grain_id", "available_kg",
