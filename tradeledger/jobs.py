@@ -23,6 +23,7 @@ from tradeledger.plans import dashboard
 from tradeledger.session import ensure_utc, scratch_path
 from tradeledger.sources import exports
 from tradeledger.sources.books import Books, load_books as _load_books
+from tradeledger.streaming import streams
 
 
 def books_of(spark: SparkSession, folder: str) -> Books:
@@ -444,5 +445,45 @@ def export_reports(spark, folder):
     return result
 
 
-def checkpoint_folder(spark) -> str:
-    return os.path.dirname(scratch_path(spark, "x"))
+# ---------------------------------------------------------------- streams
+
+def _stream_state(spark, name: str) -> str:
+    return scratch_path(spark, "streams", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+STREAM_FILES = 4
+
+
+def _inbox(books: Books, table: str, state: str) -> str:
+    """Land a table in an inbox folder as several files, one micro-batch each."""
+    path = os.path.join(state, f"inbox_{table}")
+    books.table(table).repartition(STREAM_FILES).write.mode("overwrite").parquet(path)
+    return path
+
+
+def stream_order_totals(spark, folder):
+    b = books_of(spark, folder)
+    state = _stream_state(spark, "order_totals")
+    sources = {s.name: _inbox(b, s.lines, state) for s in (PURCHASE, SALE)}
+    return streams.stream_order_totals(spark, sources, state, max_files=1)
+
+
+def stream_ingest_orders(spark, folder):
+    b = books_of(spark, folder)
+    state = _stream_state(spark, "ingest")
+    return streams.stream_ingest_orders(spark, b, _inbox(b, "requests", state), state,
+                                        max_files=1)
+
+
+def stream_settlement(spark, folder):
+    b = books_of(spark, folder)
+    state = _stream_state(spark, "settlement")
+    return streams.stream_settlement(spark, b, _inbox(b, "requests", state), state,
+                                     max_files=1)
+
+
+def stream_stock_ledger(spark, folder):
+    b = books_of(spark, folder)
+    state = _stream_state(spark, "stock")
+    return streams.stream_stock_ledger(spark, b, _inbox(b, "requests", state), state,
+                                       max_files=1)
