@@ -201,6 +201,10 @@ def sale_detail(spark, folder):
     return documents.sale_detail(books_of(spark, folder))
 
 
+def purchase_detail(spark, folder):
+    return documents.purchase_detail(books_of(spark, folder))
+
+
 def warehouse_detail(spark, folder):
     return documents.warehouse_detail(books_of(spark, folder))
 
