@@ -215,12 +215,13 @@ def number_documents(books: Books, side: Side = PURCHASE, accepted: DataFrame |
     """
     if accepted is None:
         accepted = ingest_orders(books, side).headers
+    numbered = number_rows(accepted.select("request_id", "seq", "received_at"),
+                           ["seq", "request_id"], "n")
     if existing is None:
-        existing_col = F.lit(books.table(side.orders).count())
+        count = books.table(side.orders).agg(F.count(F.lit(1)).alias("_existing"))
+        numbered = numbered.crossJoin(count).withColumn("n", F.col("n") + F.col("_existing"))
     else:
-        existing_col = F.lit(existing)
-    numbered = number_rows(accepted.select("request_id", "seq", "received_at"),
-                           ["seq", "request_id"], "n", start=existing_col)
+        numbered = numbered.withColumn("n", F.col("n") + F.lit(existing))
     return numbered.select("request_id", "seq", "n",
                            document_number(side.prefix, F.year("received_at"), F.col("n"))
                            .alias("reference"))
