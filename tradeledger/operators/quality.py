@@ -164,17 +164,37 @@ def check_references(books: Books, tables: list[str] | None = None) -> DataFrame
     return _union(parts)
 
 
+def row_rule_violations(books: Books, tables: list[str] | None = None) -> DataFrame:
+    """Required and domain violations of every table in one pass per table.
+
+    One row per (table_name, rule, row_id, column_name); exact repeated
+    rows give one row.
+    """
+    parts = []
+    for t in tables or BOOK_TABLES:
+        df = books.table(t)
+        tagged = ([("required", c, cond) for c, cond in required_rules(t)]
+                  + [("domain", c, cond) for c, cond in domain_rules(df, t)])
+        failing = F.array_compact(F.array(*[
+            F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name")))
+            for rule, c, cond in tagged]))
+        parts.append(df.select(F.col("id").alias("row_id"), F.explode(failing).alias("v"))
+                     .select(F.lit(t).alias("table_name"), "v.rule", "row_id", "v.column_name")
+                     .distinct())
+    return _union(parts)
+
+
 def validate_books(books: Books) -> DataFrame:
     """Violation counts per table and rule (only rules with violations)."""
-    counts = []
-    for rule, df in (("required", check_required(books)), ("domain", check_domains(books)),
-                     ("reference", check_references(books))):
-        counts.append(df.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
-                      .select("table_name", F.lit(rule).alias("rule"), "violations"))
-    counts.append(check_unique(books).groupBy("table_name")
-                  .agg(F.count(F.lit(1)).alias("violations"))
-                  .select("table_name", F.lit("unique").alias("rule"), "violations"))
-    return _union(counts)
+    rows = (row_rule_violations(books).groupBy("table_name", "rule")
+            .agg(F.count(F.lit(1)).alias("violations")))
+    refs = (check_references(books).groupBy("table_name")
+            .agg(F.count(F.lit(1)).alias("violations"))
+            .select("table_name", F.lit("reference").alias("rule"), "violations"))
+    uniq = (check_unique(books).groupBy("table_name")
+            .agg(F.count(F.lit(1)).alias("violations"))
+            .select("table_name", F.lit("unique").alias("rule"), "violations"))
+    return rows.unionByName(refs).unionByName(uniq)
 
 
 def quarantine_duplicates(df: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
