@@ -338,3 +338,54 @@ def set_reorder_levels(books: Books) -> DataFrame:
                     F.when(F.col("g").isNotNull(), F.col("lvl"))
                     .otherwise(F.col("reorder_level")).alias("reorder_level"),
                     "last_updated", F.col("g").isNotNull().alias("changed"))
+
+
+# ---------------------------------------------------------------- logged movements
+
+MANUAL_EDIT_NOTE = "Manual inventory edit"
+REMOVED_NOTE = "Inventory record deleted"
+
+
+def recount_movements(books: Books) -> DataFrame:
+    """Adjustment movements logged by recounts that changed the stock."""
+    rec = recount_stock(books).filter(F.col("accepted") & (F.col("difference_kg") != 0))
+    req = books.requests.select("request_id", "target_id", "received_at", "recorded_by",
+                                "seq").dropDuplicates(["request_id"])
+    inv = books.inventory.select(F.col("id").alias("target_id"), "grain_id", "warehouse_id")
+    return (rec.join(req.drop("seq"), on="request_id").join(inv, on="target_id")
+            .select(F.xxhash64(F.lit("recount"), "request_id").alias("id"), "grain_id",
+                    "warehouse_id", F.lit("adjustment").alias("movement_type"),
+                    F.lit(None).cast("long").alias("reference_id"),
+                    F.lit(None).cast("string").alias("reference_no"),
+                    F.col("difference_kg").cast(MONEY).alias("quantity_kg"),
+                    F.col("quantity_kg").cast(MONEY).alias("balance_after"),
+                    F.lit(MANUAL_EDIT_NOTE).alias("notes"), "recorded_by",
+                    F.col("received_at").alias("created_at"), "seq",
+                    F.lit(1).alias("line_no")))
+
+
+def remove_movements(books: Books) -> DataFrame:
+    """Negating adjustments logged before non-empty inventory rows are deleted."""
+    rem = remove_stock(books).filter(F.col("accepted") & (F.col("removed_kg") != 0))
+    req = books.requests.select("request_id", "target_id", "received_at",
+                                "recorded_by").dropDuplicates(["request_id"])
+    inv = books.inventory.select(F.col("id").alias("target_id"), "grain_id", "warehouse_id")
+    return (rem.join(req, on="request_id").join(inv, on="target_id")
+            .select(F.xxhash64(F.lit("remove"), "request_id").alias("id"), "grain_id",
+                    "warehouse_id", F.lit("adjustment").alias("movement_type"),
+                    F.lit(None).cast("long").alias("reference_id"),
+                    F.lit(None).cast("string").alias("reference_no"),
+                    (-F.col("removed_kg")).cast(MONEY).alias("quantity_kg"),
+                    F.lit(0).cast(MONEY).alias("balance_after"),
+                    F.lit(REMOVED_NOTE).alias("notes"), "recorded_by",
+                    F.col("received_at").alias("created_at"), "seq",
+                    F.lit(1).alias("line_no")))
+
+
+def inventory_after_removal(books: Books) -> DataFrame:
+    """The inventory table without the rows removed by requests."""
+    gone = (remove_stock(books).filter("accepted")
+            .join(books.requests.select("request_id", "target_id").dropDuplicates(["request_id"]),
+                  on="request_id").select(F.col("target_id").alias("_gone")))
+    inv = books.inventory
+    return inv.join(gone, inv.id == gone._gone, "left_anti")
