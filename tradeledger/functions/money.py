@@ -52,23 +52,23 @@ def is_known_unit(unit: str | Column) -> Column:
 
 
 def stored_quantity(quantity: str | Column) -> Column:
-    """An entered quantity as stored, to 2 places."""
-    return F.round(col_(quantity), 2).cast(MONEY)
+    """An entered quantity as stored, to 2 places (null if it cannot be stored)."""
+    return F.round(col_(quantity), 2).try_cast(MONEY)
 
 
 def quantity_kg(quantity: str | Column, unit: str | Column) -> Column:
     """Kilograms from the unrounded entered quantity, then rounded to 2 places."""
-    return F.round(col_(quantity) * unit_factor(unit), 2).cast(SUM_MONEY)
+    return F.round(col_(quantity) * unit_factor(unit), 2).try_cast(SUM_MONEY)
 
 
 def stored_price(price: str | Column) -> Column:
-    """A price per kilogram as stored, to 4 places."""
-    return F.round(col_(price), 4).cast(PRICE)
+    """A price per kilogram as stored, to 4 places (null if it cannot be stored)."""
+    return F.round(col_(price), 4).try_cast(PRICE)
 
 
 def price_per_kg(price_per_unit: str | Column, unit: str | Column) -> Column:
     """Price per entered unit as price per kilogram, stored to 4 places."""
-    return F.round(col_(price_per_unit) / unit_factor(unit), 4).cast(PRICE)
+    return F.round(col_(price_per_unit) / unit_factor(unit), 4).try_cast(PRICE)
 
 
 def line_subtotal(kg: str | Column = "quantity_kg", price: str | Column = "price_per_kg") -> Column:

@@ -146,6 +146,9 @@ def ingest_orders(books: Books, side: Side, id_base: int = 0) -> Ingested:
         (F.col("p_in").isNull(), "missing price_per_kg"),
         (F.col("p_in") <= 0, "price not above zero"),
         (~is_known_unit("unit"), "unknown unit"),
+        (stored_quantity("q_in").isNull() | quantity_kg("q_in", "unit").isNull(),
+         "quantity out of range"),
+        (stored_price("p_in").isNull(), "price out of range"),
     ])
     lines = (lines.withColumn("_bad", line_reason)
              .withColumn("quantity", stored_quantity("q_in"))
