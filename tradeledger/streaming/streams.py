@@ -14,8 +14,9 @@ the batch sizes, and survives a stop and restart:
 
 Order totals are additive, so their batches write per-order deltas and the
 current totals are the sums of the deltas.  Settlement only re-runs the
-orders named by new payments; posting only re-runs the sites named by new
-commands (a site's decisions depend only on its own commands).  All state
+orders named by new payments; posting rewinds only the sites named by new
+commands, and only to the earliest new ``seq`` there (a site's decisions
+depend only on its own commands and on its stock at that point).  All state
 lives in the shared checkpoint folder, never on an executor's disk.
 """
 
@@ -187,12 +188,16 @@ def stream_stock_ledger(spark: SparkSession, books: Books, source: str, state: s
                         max_files: int | None = None) -> DataFrame:
     """Stock posting as order and adjustment requests arrive.
 
-    A micro-batch re-posts, from the opening stock, every logged command of
-    the sites its new commands name; requests whose site is missing or
-    unknown are rejected by validation and touch no site.
+    A micro-batch rewinds each site its new commands name to the earliest
+    new ``seq`` there: the stock at that point is the opening stock plus the
+    accepted movements before it (kept in the movement log), and only the
+    site's commands from that point on are posted again.  Commands that
+    arrive in order therefore cost only their own posting; a late command
+    re-posts its site from its own ``seq``.
     """
     log_dir = os.path.join(state, "log")
     out_dir = os.path.join(state, "verdicts")
+    mov_dir = os.path.join(state, "movements")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_rows(batch, log_dir, "request_id", batch_id)
@@ -200,10 +205,34 @@ def stream_stock_ledger(spark: SparkSession, books: Books, source: str, state: s
         log = _site_of(spark.read.parquet(log_dir).filter(F.col("batch") <= batch_id)
                        .drop("batch"))
         new = _site_of(spark.read.parquet(os.path.join(log_dir, f"batch={batch_id}")))
-        sites = new.select("_site").distinct()
-        affected = log.join(sites, log._site.eqNullSafe(sites._site), "left_semi").drop("_site")
-        out = batch_stock_verdicts(books.with_tables(requests=affected))
-        _write_batch(out, out_dir, batch_id)
+        starts = new.groupBy(F.col("_site").alias("_s")).agg(F.min("seq").alias("_from"))
+        affected = (log.join(starts, log._site.eqNullSafe(starts._s))
+                    .filter(F.col("seq") >= F.col("_from")).drop("_site", "_s", "_from"))
+        opening = posting.opening_stock(books)
+        if _exists(spark, mov_dir):
+            current = latest_per_key(spark.read.parquet(mov_dir).filter(F.col("batch") < batch_id),
+                                     ["cmd_id", "line_no"])
+            before = (current.join(starts, current.warehouse_id == starts._s)
+                      .filter(F.col("seq") < F.col("_from"))
+                      .groupBy(*posting.KEY).agg(F.sum("delta").alias("_before")))
+            opening = (opening.join(before, on=posting.KEY, how="full_outer")
+                       .select(*posting.KEY, (F.coalesce("opening", F.lit(0))
+                                              + F.coalesce("_before", F.lit(0)))
+                               .cast(SUM_MONEY).alias("opening")))
+        b = books.with_tables(requests=affected)
+        cmds, _adj = posting.stock_commands(b)
+        p = posting.post_stock(b, cmds, opening)
+        decided = p.decisions.select("cmd_id", "accepted")
+        moves = p.commands.join(decided, on="cmd_id").select(
+            "cmd_id", "line_no", "warehouse_id", "grain_id", "seq",
+            F.when(F.col("accepted"), F.col("delta")).otherwise(F.lit(0))
+            .cast(SUM_MONEY).alias("delta"))
+        _write_batch(moves, mov_dir, batch_id)
+        judged = ingest_verdicts(b).join(
+            decided.withColumnRenamed("cmd_id", "request_id"), on="request_id", how="left")
+        _write_batch(judged.select("request_id", "seq", "kind",
+                                   (F.col("valid") & F.coalesce(F.col("accepted"), F.lit(False)))
+                                   .alias("accepted")), out_dir, batch_id)
 
     _run(request_stream(spark, source, STOCK_KINDS, max_files), handle,
          os.path.join(state, "checkpoint"))
