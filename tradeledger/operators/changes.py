@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.functions.money import to_input_number
-from tradeledger.operators.sequencing import number_rows, party_code, running_last, seq_bucket_width
-from tradeledger.operators.sides import SALE, SIDES
+from tradeledger.operators.sequencing import number_rows, party_code
+from tradeledger.operators.sides import SIDES
 from tradeledger.sources.books import Books
-from tradeledger.sources.requests import as_date, as_id, blank_to_null, body_has, requests_of
-from tradeledger.sources.schemas import MONEY, ORDER_STATUSES, PARTY_FIELDS, SUM_MONEY
+from tradeledger.sources.requests import as_date, as_id, blank_to_null, requests_of
+from tradeledger.sources.schemas import MONEY, ORDER_STATUSES, PARTY_FIELDS
 
 
 
@@ -275,5 +275,4 @@ def retired_warehouses_table(books: Books) -> DataFrame:
 
 
 __all__ = ["set_order_status", "amend_sales", "delete_sales", "register_parties",
-           "assign_party_codes", "patch_parties", "deactivate_masters", "retire_warehouses",
-           "SALE", "SUM_MONEY", "seq_bucket_width", "running_last", "body_has"]
+           "assign_party_codes", "patch_parties", "deactivate_masters", "retire_warehouses"]

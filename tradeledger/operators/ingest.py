@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from tradeledger.functions.money import (
     is_known_unit, line_subtotal, quantity_kg, stored_price, stored_quantity, to_input_number)
 from tradeledger.operators.sequencing import document_number, number_rows
-from tradeledger.operators.sides import PURCHASE, SALE, SIDES, Side
+from tradeledger.operators.sides import PURCHASE, SALE, Side
 from tradeledger.sources.books import Books
 from tradeledger.sources.requests import as_date, as_id, received_day, requests_of
-from tradeledger.sources.schemas import MONEY, PRICE, SUM_MONEY
+from tradeledger.sources.schemas import MONEY, SUM_MONEY
 
 
 @dataclass
@@ -232,4 +232,4 @@ def number_documents(books: Books, side: Side = PURCHASE, accepted: DataFrame |
 
 __all__ = ["Ingested", "ingest_orders", "ingest_purchase_requests", "ingest_sale_requests",
            "normalize_quantities", "normalize_prices", "order_quotes", "number_documents",
-           "order_lines", "SIDES", "SALE", "PRICE"]
+           "order_lines"]

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tradeledger.operators.ingest import ingest_orders, number_documents
 from tradeledger.operators.sides import Side
 from tradeledger.sources.books import Books
-from tradeledger.sources.schemas import TABLE_SCHEMAS
 
 
 def append_new(table: DataFrame, rows: DataFrame, key: str = "id") -> DataFrame:
@@ -70,4 +69,4 @@ def publish_ingest(books: Books, side: Side, folder: str) -> DataFrame:
                            f"{side.orders}_quarantine": quarantine}, folder)
 
 
-__all__ = ["append_new", "write_snapshot", "publish_ingest", "TABLE_SCHEMAS"]
+__all__ = ["append_new", "write_snapshot", "publish_ingest"]
