@@ -69,4 +69,56 @@ def publish_ingest(books: Books, side: Side, folder: str) -> DataFrame:
                            f"{side.orders}_quarantine": quarantine}, folder)
 
 
-__all__ = ["append_new", "write_snapshot", "publish_ingest"]
+__all__ = ["append_new", "write_snapshot", "publish_ingest", "publish_posting"]
+
+
+def publish_posting(books: Books, folder: str) -> DataFrame:
+    """Post order and adjustment requests and publish the changed books.
+
+    Writes a snapshot with: the new inventory (changed rows stamped with the
+    time of their last movement), the stock ledger with one movement per
+    accepted line or adjustment and its balance after, accepted purchases
+    and sales with their lines and references appended, and the rejected
+    sales with available and requested kilograms.
+    """
+    from tradeledger.operators import posting
+    from tradeledger.operators.sides import PURCHASE, SALE
+
+    cmds, adj = posting.stock_commands(books)
+    p = posting.post_stock(books, cmds, posting.opening_stock(books))
+    stamps = books.requests.select(F.col("request_id").alias("cmd_id"), "received_at",
+                                   "recorded_by").dropDuplicates(["cmd_id"])
+    moves = p.movements.join(stamps, on="cmd_id", how="left")
+    movements = moves.select(
+        F.xxhash64(F.lit("posting"), "cmd_id", "line_no").alias("id"), "grain_id",
+        "warehouse_id", "movement_type",
+        F.when(F.col("kind") != "adjust", F.col("cmd_id")).alias("reference_id"),
+        F.lit(None).cast("string").alias("reference_no"),
+        F.col("delta").alias("quantity_kg"), "balance_after",
+        F.lit(None).cast("string").alias("notes"), "recorded_by",
+        F.col("received_at").alias("created_at"), "seq", "line_no")
+    last_move = moves.groupBy(*posting.KEY).agg(F.max("received_at").alias("_moved"))
+    inventory = (p.inventory.join(last_move, on=posting.KEY, how="left")
+                 .select(F.coalesce("id", F.xxhash64(*posting.KEY)).alias("id"),
+                         "grain_id", "warehouse_id",
+                         F.col("quantity_kg").cast("decimal(15,2)").alias("quantity_kg"),
+                         "reorder_level",
+                         F.coalesce("_moved", "last_updated").alias("last_updated")))
+    accepted = p.decisions.filter("accepted").select(F.col("cmd_id").alias("request_id"))
+    tables = {"inventory": inventory,
+              "stock_movements": append_new(books.stock_movements, movements)}
+    for side in (PURCHASE, SALE):
+        done = ingest_orders(books, side)
+        heads = done.headers.join(accepted, on="request_id", how="left_semi")
+        refs = number_documents(books, side, accepted=heads)
+        heads = heads.join(refs.select("request_id", "reference"), on="request_id")
+        stamps_h = heads.select(F.col("id").alias(side.line_fk), "created_at")
+        lines = (done.lines.join(accepted, on="request_id", how="left_semi")
+                 .drop("request_id", "seq", "warehouse_id", "subtotal")
+                 .join(stamps_h, on=side.line_fk, how="left"))
+        tables[side.orders] = append_new(books.table(side.orders), heads.drop("request_id"))
+        tables[side.lines] = append_new(books.table(side.lines), lines)
+    tables["rejected_stock_requests"] = p.decisions.filter(~F.col("accepted"))
+    tables["rejected_adjustments"] = adj.filter(F.col("reason").isNotNull()).select(
+        "request_id", "seq", "reason")
+    return write_snapshot(tables, folder)
