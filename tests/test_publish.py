@@ -1,5 +1,6 @@
 """Publishing ingested orders is idempotent: a rerun appends nothing."""
 
+import os
 import tempfile
 
 from tradeledger.operators.sides import PURCHASE
@@ -21,3 +22,25 @@ def test_rerun_appends_nothing_twice(spark, small_folder):
               for r in publish_ingest(books2, PURCHASE, tempfile.mkdtemp(prefix="snap-")).collect()}
     assert second["purchases"] == first["purchases"]
     assert second["purchase_items"] == first["purchase_items"]
+
+
+def test_posting_snapshot_is_consistent(spark, small_folder):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tradeledger.plans.publish import publish_posting
+
+    books = Books(spark, small_folder)
+    folder = tempfile.mkdtemp(prefix="snap-")
+    publish_posting(books, folder)
+    snap = Books(spark, folder)                   # declared schemas hold
+    inv = snap.inventory
+    assert inv.filter(F.col("quantity_kg") < 0).count() == 0
+    # The newest posted movement of a pair carries the pair's new stock.
+    posted = spark.read.parquet(os.path.join(folder, "posted_movements.parquet"))
+    assert snap.stock_movements.count() == books.stock_movements.count() + posted.count()
+    w = Window.partitionBy("grain_id", "warehouse_id").orderBy(F.desc("seq"), F.desc("line_no"))
+    last = posted.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
+    mismatched = last.join(inv, on=["grain_id", "warehouse_id"]).filter(
+        F.col("balance_after") != inv.quantity_kg)
+    assert mismatched.count() == 0

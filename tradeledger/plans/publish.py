@@ -105,8 +105,11 @@ def publish_posting(books: Books, folder: str) -> DataFrame:
                          "reorder_level",
                          F.coalesce("_moved", "last_updated").alias("last_updated")))
     accepted = p.decisions.filter("accepted").select(F.col("cmd_id").alias("request_id"))
+    # The stored ledger has no balance column; the posted movements are also
+    # written on their own with the balance after each of them.
     tables = {"inventory": inventory,
-              "stock_movements": append_new(books.stock_movements, movements)}
+              "stock_movements": append_new(books.stock_movements, movements),
+              "posted_movements": movements}
     for side in (PURCHASE, SALE):
         done = ingest_orders(books, side)
         heads = done.headers.join(accepted, on="request_id", how="left_semi")
