@@ -165,7 +165,7 @@ def _count_partition(frames, model: HiddenMarkovModel):
         yield pd.DataFrame([{"counts": np.concatenate([np.ravel(x) for x in total])}])
 
 
-def train(blocks: DataFrame, states: int = 6, passes: int = 4, seed: int = 3) -> HiddenMarkovModel:
+def train(blocks: DataFrame, states: int = 6, passes: int = 5, seed: int = 3) -> HiddenMarkovModel:
     """Baum-Welch over all training texts; each pass sums the counts of all partitions."""
     model = HiddenMarkovModel.random(states, seed)
     sizes = [states, states * states, states * CLASSES, 1]
@@ -203,7 +203,7 @@ def _scores(frames, model: HiddenMarkovModel, sizes: np.ndarray, tokens_seen: in
 
 
 def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text",
-                states: int = 6, passes: int = 4) -> DataFrame:
+                states: int = 6, passes: int = 5) -> DataFrame:
     """One row per text: how likely a model of the training texts finds it.
 
     ``trains`` is a condition on the rows of ``docs`` that marks the training texts.
