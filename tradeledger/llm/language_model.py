@@ -25,8 +25,8 @@ from tradeledger.llm.storage import written
 CLASSES = 1024
 END = b""  # stands for the end of a text; no word is empty
 WINDOW = 64  # tokens of a training sequence
-BLOCK_BYTES = 32 << 20
-_BLOCK = ("block string, ids array<long>, training binary, lengths binary, tokens binary, "
+BLOCK_BYTES = 12 << 20
+_BLOCK = ("block long, ids array<long>, training binary, lengths binary, tokens binary, classes binary, "
           "words array<binary>, counts array<long>")
 
 
@@ -42,10 +42,11 @@ def _blocks(frames):
         tokens = np.concatenate(texts)
         trained = np.repeat(np.array(training, bool), lengths)
         counts = np.bincount(tokens[trained], minlength=len(words))
-        name = f"{zlib.crc32(repr(ids).encode()):08x}-{len(ids)}-{zlib.crc32(tokens.tobytes()):08x}"
+        name = (zlib.crc32(repr(ids).encode()) & 0x7FFFFFFF) << 32 | zlib.crc32(tokens.tobytes())
+        classes = np.fromiter(map(word_class, words), "<i2", len(words))
         return pd.DataFrame([{"block": name, "ids": ids, "training": np.array(training, "u1").tobytes(),
                               "lengths": np.array(lengths, "<i8").tobytes(), "tokens": tokens.astype("<i4").tobytes(),
-                              "words": words, "counts": counts}])
+                              "classes": classes.tobytes(), "words": words, "counts": counts}])
 
     def fresh():
         return {END: 0}, [], [], [], [], 0
@@ -145,7 +146,7 @@ def _windows(classes: np.ndarray, lengths: np.ndarray):
 
 
 def _classes(row) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    of_word = np.fromiter(map(word_class, row.words), "i4", len(row.words))
+    of_word = np.frombuffer(row.classes, "<i2")
     tokens = np.frombuffer(row.tokens, "<i4")
     return of_word, tokens, np.frombuffer(row.lengths, "<i8"), np.frombuffer(row.training, "u1").astype(bool)
 
@@ -171,7 +172,7 @@ def train(blocks: DataFrame, states: int = 6, passes: int = 5, seed: int = 3) ->
     sizes = [states, states * states, states * CLASSES, 1]
     for _ in range(passes):
         now = model
-        sums = (blocks.select("training", "lengths", "tokens", "words")
+        sums = (blocks.select("training", "lengths", "tokens", "classes")
                 .mapInPandas(lambda f: _count_partition(f, now), "counts array<double>")
                 .select(F.posexplode("counts").alias("place", "n")).groupBy("place").agg(F.sum("n").alias("n"))
                 .orderBy("place").toPandas()["n"].to_numpy())  # as many numbers as the model has
@@ -238,7 +239,7 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
              .agg(F.collect_list(F.struct("place", "n")).alias("found"))
              .select("block", F.col("found.place").alias("places"), F.col("found.n").alias("known")))
     nothing = F.array().cast("array<int>"), F.array().cast("array<long>")
-    looked_up = blocks.drop("counts").join(known, "block", "left").withColumns(
+    looked_up = blocks.drop("words", "counts").join(known, "block", "left").withColumns(
         {"places": F.coalesce("places", nothing[0]), "known": F.coalesce("known", nothing[1])})
     return looked_up.mapInPandas(
         lambda frames: _scores(frames, model, sizes, tokens_seen, words_seen),
