@@ -71,9 +71,10 @@ def price_per_kg(price_per_unit: str | Column, unit: str | Column) -> Column:
     return F.round(col_(price_per_unit) / unit_factor(unit), 4).try_cast(PRICE)
 
 
-def line_subtotal(kg: str | Column = "quantity_kg", price: str | Column = "price_per_kg") -> Column:
+def line_subtotal(kg: str | Column = "quantity_kg", price: str | Column = "price_per_kg",
+                  kind=MONEY) -> Column:
     """Stored kilograms times stored price, exact, rounded to cents."""
-    return F.round(col_(kg) * col_(price), 2).cast(MONEY)
+    return F.round(col_(kg) * col_(price), 2).cast(kind)
 
 
 def balance_due(total: str | Column = "total_amount", paid: str | Column = "amount_paid") -> Column:

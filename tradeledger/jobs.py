@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradeledger.functions import formatting as fmt
 from tradeledger.operators import (
     changes, documents, ingest, ledger, listings, posting, quality, rankings, reports,
-    settlement, views)
+    settlement, statements, views)
 from tradeledger.operators.sides import PURCHASE, SALE
 from tradeledger.plans import dashboard
 from tradeledger.session import ensure_utc, scratch_path
@@ -439,14 +439,29 @@ def export_reports(spark, folder):
     out = _out_dir(spark, "reports")
     rows = []
     for layout, df in sources.items():
-        path = exports.export_report(df, layout, out)
-        rows.append(spark.read.option("header", True).csv(path)
-                    .agg(F.count(F.lit(1)).alias("rows"))
-                    .select(F.lit(layout).alias("report"), F.lit(path).alias("path"), "rows"))
-    result = rows[0]
-    for r in rows[1:]:
-        result = result.unionByName(r)
-    return result
+        rows.append((layout, *exports.export_report(df, layout, out)))
+    return spark.createDataFrame(rows, "report string, path string, rows long")
+
+
+# ---------------------------------------------------------------- accounts and prices
+
+def staff_roster(spark, folder):
+    return listings.staff_roster(spark.read.parquet(os.path.join(folder, "users.parquet")))
+
+
+def party_statements(spark, folder):
+    return statements.party_statements(books_of(spark, folder))
+
+
+def duplicate_parties(spark, folder):
+    return statements.duplicate_parties(books_of(spark, folder))
+
+
+def price_history(spark, folder):
+    """Writes the price history as a table and returns it."""
+    path = _out_dir(spark, "price_history")
+    statements.price_history(books_of(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- streams

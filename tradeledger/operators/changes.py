@@ -15,7 +15,7 @@ from tradeledger.functions.money import to_input_number
 from tradeledger.operators.sequencing import number_rows, party_code
 from tradeledger.operators.sides import SIDES
 from tradeledger.sources.books import Books
-from tradeledger.sources.requests import as_date, as_id, blank_to_null, requests_of
+from tradeledger.sources.requests import as_date, as_id, empty_to_null, requests_of
 from tradeledger.sources.schemas import MONEY, ORDER_STATUSES, PARTY_FIELDS
 
 
@@ -61,20 +61,22 @@ def amend_requests(books: Books) -> DataFrame:
     buyers = books.buyers.select(F.col("id").alias("_bid"))
     sites = books.warehouses.select(F.col("id").alias("_wid"))
     df = r.select("request_id", "seq", "target_id", "received_at",
-                  as_id(blank_to_null(F.col("b.buyer_id"))).alias("buyer_id"),
-                  as_id(blank_to_null(F.col("b.warehouse_id"))).alias("warehouse_id"),
+                  as_id(F.col("b.buyer_id")).alias("buyer_id"),
+                  empty_to_null(F.col("b.buyer_id")).isNotNull().alias("_buyer_given"),
+                  as_id(F.col("b.warehouse_id")).alias("warehouse_id"),
+                  empty_to_null(F.col("b.warehouse_id")).isNotNull().alias("_site_given"),
                   as_date(F.col("b.sale_date")).alias("sale_date"),
                   as_date(F.col("b.delivery_date")).alias("delivery_date"),
-                  blank_to_null(F.col("b.notes")).alias("notes"),
+                  empty_to_null(F.col("b.notes")).alias("notes"),
                   F.coalesce(to_input_number(F.col("b.tt_fee")), F.lit(0)).cast(MONEY).alias("tt_fee"),
                   F.coalesce(to_input_number(F.col("b.misc_fee")), F.lit(0)).cast(MONEY).alias("misc_fee"))
     df = (df.join(sales, df.target_id == sales._sid, "left")
           .join(buyers, df.buyer_id == buyers._bid, "left")
           .join(sites, df.warehouse_id == sites._wid, "left"))
     reason = (F.when(F.col("_sid").isNull(), "unknown sale")
-              .when(F.col("buyer_id").isNotNull() & F.col("_bid").isNull(), "unknown buyer")
-              .when(F.col("warehouse_id").isNotNull() & F.col("_wid").isNull(), "unknown warehouse"))
-    return df.withColumn("reason", reason).drop("_sid", "_bid", "_wid")
+              .when(F.col("_buyer_given") & F.col("_bid").isNull(), "unknown buyer")
+              .when(F.col("_site_given") & F.col("_wid").isNull(), "unknown warehouse"))
+    return df.withColumn("reason", reason).drop("_sid", "_bid", "_wid", "_buyer_given", "_site_given")
 
 
 def amend_sales(books: Books) -> DataFrame:
@@ -143,7 +145,7 @@ def deleted_sales_tables(books: Books) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------- parties
 
 def _text_given(c: str) -> Column:
-    return F.col(f"b.{c}").isNotNull() & (F.trim(F.col(f"b.{c}")) != "")
+    return F.coalesce(F.col(f"b.{c}") != "", F.lit(False))
 
 
 def party_requests(books: Books) -> DataFrame:
@@ -153,8 +155,7 @@ def party_requests(books: Books) -> DataFrame:
     reason = (F.when(~_text_given("full_name"), "missing full_name")
               .when(~_text_given("phone"), "missing phone")
               .when(F.col("b.rating").isNotNull()
-                    & (rating.isNull() | (rating < 1) | (rating > 5)
-                       | (rating != F.floor(rating))), "rating outside 1-5"))
+                    & (rating.isNull() | (rating < 1) | (rating > 5)), "rating outside 1-5"))
     return r.withColumn("reason", reason)
 
 
@@ -209,7 +210,7 @@ def patch_parties(books: Books) -> DataFrame:
         fields = [c for c in ("phone", "email", "region", "rating", "notes", "is_active")
                   if c in PATCHABLE]
         latest = ok.groupBy("target_id").agg(
-            F.max("received_at").alias("_stamp"),
+            F.max_by("received_at", latest_key()).alias("_stamp"),
             *[F.max_by(F.col(f"b.{c}"), F.when(F.col(f"b.{c}").isNotNull(), latest_key())).alias(f"_{c}")
               for c in fields])
         j = parties.join(latest, parties.id == latest.target_id, "left")

@@ -154,7 +154,7 @@ def ingest_orders(books: Books, side: Side, id_base: int = 0) -> Ingested:
              .withColumn("quantity", stored_quantity("q_in"))
              .withColumn("quantity_kg", quantity_kg("q_in", "unit"))
              .withColumn("price_per_kg", stored_price("p_in"))
-             .withColumn("subtotal", line_subtotal("quantity_kg", "price_per_kg"))
+             .withColumn("subtotal", line_subtotal("quantity_kg", "price_per_kg", SUM_MONEY))
              .withColumn("unit", F.coalesce(F.col("unit"), F.lit("kg"))))
     per_request = lines.groupBy(F.col("request_id").alias("_rid")).agg(
         F.min_by(F.struct("line_no", "_bad"), F.when(F.col("_bad").isNotNull(), F.col("line_no")))
@@ -186,7 +186,7 @@ def ingest_orders(books: Books, side: Side, id_base: int = 0) -> Ingested:
         F.col("party_id").alias(side.party_fk), "warehouse_id", "recorded_by",
         side.date_col, side.second_date,
         F.lit("pending").alias("status"),
-        F.col("_amount").cast(MONEY).alias("total_amount"),
+        F.col("_amount").cast(SUM_MONEY).alias("total_amount"),
         F.lit(0).cast(MONEY).alias("amount_paid"), "notes",
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
     ok_ids = ok.select(F.col("request_id").alias("_ok"))

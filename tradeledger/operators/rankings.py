@@ -65,8 +65,13 @@ def top_buyers(books: Books, k: int = 10) -> DataFrame:
 
 
 def recent_orders(books: Books, side: Side, k: int = 5) -> DataFrame:
-    """The k newest orders by business date, any status, ties by id."""
-    return order_summary(books, side).orderBy(F.desc(side.date_col), "id").limit(k)
+    """The k newest orders by business date, any status, ties by id.
+
+    They are chosen first, so only k orders are joined to their party and site.
+    """
+    newest = [F.desc(side.date_col), F.asc("id")]
+    chosen = books.with_tables(**{side.orders: books.table(side.orders).orderBy(*newest).limit(k)})
+    return order_summary(chosen, side).orderBy(*newest).limit(k)
 
 
 def recent_sales(books: Books, k: int = 5) -> DataFrame:

@@ -58,11 +58,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir``, a folder every executor
-    can reach.  Only when the setting is absent (a local test session) do we
-    make a private temporary folder and record it in the session.
+    can reach, or the folder that ``setCheckpointDir`` was given.  Only a local
+    session without either gets a private temporary folder; a cluster without one
+    is an error, as its machines could not read each other's files.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="tradeledger-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     sc = spark.sparkContext

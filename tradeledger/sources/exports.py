@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tradeledger.functions import formatting as fmt
@@ -99,48 +99,46 @@ def format_report(df: DataFrame, layout: str) -> DataFrame:
 def report_as_text(df: DataFrame, layout: str) -> DataFrame:
     """Every cell of a formatted report as text, as written to a file.
 
-    Numbers are plain decimals with two places and no grouping; nulls are
-    empty text.
+    Numbers are plain, with the places of their column and no grouping: counts
+    have none, money two.  Nulls are empty text.
     """
     out = format_report(df, layout)
     cols = []
     for field in out.schema.fields:
         c = F.col(f"`{field.name}`")
-        if field.dataType.typeName() in ("decimal", "integer", "long", "short", "double"):
-            c = c.cast("decimal(38,2)").cast("string")
+        if field.dataType.typeName() == "double":
+            c = c.cast("decimal(38,2)")
         cols.append(F.coalesce(c.cast("string"), F.lit("")).alias(field.name))
     return out.select(*cols)
 
 
 def export_report(df: DataFrame, layout: str, folder: str, as_of=None,
-                  name: str | None = None) -> str:
-    """Write a report as a headed CSV folder named '<name or layout>_<date>'."""
+                  name: str | None = None) -> tuple[str, int]:
+    """Write a report as a headed CSV folder named '<name or layout>_<date>'.
+
+    Returns the folder and the number of rows, counted while they are written.
+    """
     path = os.path.join(folder, dated_name(name or layout, as_of))
-    (report_as_text(df, layout).write.mode("overwrite").option("header", True)
-     .option("emptyValue", "").csv(path))
-    return path
+    seen = Observation()
+    (report_as_text(df, layout).observe(seen, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path))
+    return path, seen.get["rows"]
 
 
 def export_bundle(reports: dict[str, tuple[DataFrame, str]], folder: str, as_of=None) -> DataFrame:
     """Several named reports under one dated folder, with a manifest last.
 
     ``reports`` maps a report name to (data, layout).  Each report is
-    written once; its row count is read back from the written files (a
-    count over the output, never over the driver).
+    written once and its rows are counted on the way.
     """
     spark = next(iter(reports.values()))[0].sparkSession
     day = as_datetime(as_of).date().isoformat()
     bundle = os.path.join(folder, f"bundle_{day}")
     rows = []
     for name, (df, layout) in reports.items():
-        path = export_report(df, layout, bundle, as_of, name)
-        written = spark.read.option("header", True).csv(path)
-        rows.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("report"), "row_count",
-            F.lit(dated_name(name, as_of)).alias("file_name")))
-    manifest = rows[0]
-    for r in rows[1:]:
-        manifest = manifest.unionByName(r)
+        _, count = export_report(df, layout, bundle, as_of, name)
+        rows.append((name, count, dated_name(name, as_of)))
+    manifest = spark.createDataFrame(rows, "report string, row_count long, file_name string")
     manifest.coalesce(1).write.mode("overwrite").json(os.path.join(bundle, "_manifest"))
     return spark.read.json(os.path.join(bundle, "_manifest")).select(
         "report", F.col("row_count").cast("long"), "file_name")
@@ -174,10 +172,7 @@ def to_json_documents(df: DataFrame, key: str = "id") -> DataFrame:
 
 def export_json(df: DataFrame, folder: str, key: str = "id") -> DataFrame:
     """Write documents as JSON lines and return (key, doc) read back."""
-    docs = to_json_documents(df, key)
-    docs.select("doc").write.mode("overwrite").text(folder)
-    return docs
-
-
-def today_utc() -> dt.date:
-    return dt.datetime.now(dt.timezone.utc).date()
+    to_json_documents(df, key).select("doc").write.mode("overwrite").text(folder)
+    kind = df.schema[key].dataType
+    return df.sparkSession.read.text(folder).select(
+        F.get_json_object("value", f"$.{key}").cast(kind).alias(key), F.col("value").alias("doc"))

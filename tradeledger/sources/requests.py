@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeledger.functions.money import to_input_number
 from tradeledger.sources.schemas import (
     AMEND_BODY, ORDER_BODY, PARTY_BODY, PAYMENT_BODY, STATUS_BODY, STOCK_BODY)
 
@@ -57,33 +56,19 @@ def requests_of(requests: DataFrame, kinds: list[str] | str) -> DataFrame:
     return parse_body(distinct_requests(requests, kinds_l), schema)
 
 
-def body_has(field: str) -> Column:
-    """True when the raw body names the field at all (even as null)."""
-    return F.coalesce(F.array_contains(F.json_object_keys(F.col("body")), F.lit(field)),
-                      F.lit(False))
-
-
 def as_id(c: Column) -> Column:
     """An id given in a body, as bigint; text that is not a whole number gives null."""
-    return c.try_cast("decimal(20,0)").try_cast("bigint")
-
-
-def as_number(c: Column) -> Column:
-    return to_input_number(c)
-
-
-def as_text(c: Column) -> Column:
-    """Text from a body; empty text stays empty."""
-    return c
+    return F.when(c.rlike(r"^\s*[+-]?[0-9]+(\.0*)?\s*$"), c).try_cast("decimal(20,0)").try_cast("bigint")
 
 
-def blank_to_null(c: Column) -> Column:
-    return F.when(F.trim(c) == "", F.lit(None)).otherwise(c)
+def empty_to_null(c: Column) -> Column:
+    """Empty text as null; text of spaces is a value."""
+    return F.when(c != "", c)
 
 
 def as_date(c: Column) -> Column:
     """A 'yyyy-mm-dd' date from a body; empty or bad text gives null."""
-    return F.try_to_date(blank_to_null(c), "yyyy-MM-dd")
+    return F.try_to_date(empty_to_null(c), "yyyy-MM-dd")
 
 
 def received_day() -> Column:
