@@ -7,9 +7,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tradeledger.operators import changes, ingest, rankings, settlement, statements
+from tradeledger.operators import changes, figures, ingest, margins, posting, rankings, settlement, statements
 from tradeledger.operators.listings import staff_roster
 from tradeledger.operators.sides import SALE
+from tradeledger.plans import publish
 from tradeledger.sources.books import Books
 from tradeledger.sources.schemas import TABLE_SCHEMAS
 
@@ -76,6 +77,51 @@ def test_newest_orders_and_duplicate_parties(make):
     assert [tuple(r)[1:] for r in got] == [(1, 1, 2, 0), (2, 1, 2, 3), (3, 3, 1, 0), (4, 4, 1, 0)]
 
 
+def test_a_sale_of_nothing_needs_a_stock_row(make):
+    books = make([sale(quantity=0.001), ("create_purchase", None, {"supplier_id": 2, "warehouse_id": 1, "items": [
+        {"grain_id": 1, "quantity": 1, "unit": "kg", "price_per_kg": 3}]}), sale(quantity=0.001), sale(grain_id=2, quantity=0.001)])
+    got = posting.post_sales(books).orderBy("seq").collect()
+    assert [tuple(r)[2:] for r in got] == [(False, 1, 0, 0), (True, None, None, None), (False, 2, 0, 0)]
+
+
+def test_the_audit_log_holds_real_changes_once(make, spark, tmp_path):
+    books = make([("patch_buyer", 1, {"phone": "1", "email": "", "credit_limit": 5}), ("deactivate_buyer", 1, {}),
+                  ("deactivate_buyer", 1, {}), ("patch_buyer", 1, {"is_active": True, "code": "X", "credit_limit": "5.00"}),
+                  ("patch_buyer", 7, {"email": "x"}), ("patch_supplier", 2, {"rating": 4})],
+                 buyers=[dict(id=1, full_name="Ama", phone="1", is_active=True)])
+    log = changes.party_audit_log(books, spark.createDataFrame([(1, "Esi")], "id long, full_name string"))
+    expected = [(1, "credit_limit", None, "5.00"), (1, "email", None, ""), (2, "is_active", "true", "false"),
+                (4, "is_active", "false", "true"), (6, "rating", None, "4")]
+    for _ in range(2):
+        table = publish.append_rows(log, str(tmp_path / "log"), ["request_id", "field"])
+        got = table.orderBy("request_id", "field").select("request_id", "field", "old_value", "new_value").collect()
+        assert [tuple(r) for r in got] == expected
+
+
+def test_sold_kilograms_cost_what_the_first_bought_ones_did(make):
+    def lines(fk, rows):
+        return [dict(id=i, line_no=i, grain_id=g, quantity_kg=D(kg), price_per_kg=D(p), **{fk: order})
+                for i, (order, g, kg, p) in enumerate(rows, 1)]
+    books = make(purchases=[dict(id=5, warehouse_id=1, seq=8), dict(id=6, warehouse_id=1, seq=3)],
+                 purchase_items=lines("purchase_id", [(5, 1, 10, 2), (6, 1, 4, 1), (6, 1, 0, 9), (77, 1, 50, 1)]),
+                 sale_order_items=lines("sale_id", [(9, 1, 6, 3), (9, 1, 0, 3), (9, 1, 10, 3), (9, 2, 1, 3), (78, 1, 1, 1)]))
+    got = margins.fifo_sale_margins(books).orderBy("id").select("id", "costed_kg", "cost", "revenue", "margin").collect()
+    assert [tuple(r) for r in got] == [(1, 6, 8, 18, 10), (2, 0, 0, 0, 0), (3, 8, 16, 30, None), (4, 0, 0, 3, None)]
+
+
+def test_figures_keep_their_sign(make):
+    moved = [dict(id=i, quantity_kg=D(kg)) for i, kg in enumerate(("51235", "-150", "-0.5", "0"), 1)]
+    paid = [dict(id=1, direction="inflow", amount=D("1234.5")), dict(id=2, direction="outflow", amount=D("0.1"))]
+    today = dt.datetime.now(dt.timezone.utc).date()
+    sold = [dict(id=1, sale_date=today, status="pending", total_amount=D(12500), amount_paid=D(0))]
+    bought = [dict(id=1, purchase_date=today, status="pending", total_amount=D(11000), amount_paid=D(0))]
+    got = figures.format_figures(make(stock_movements=moved + moved, payments=paid, sale_orders=sold, purchases=bought))
+    assert {tuple(r) for r in got.collect()} == {
+        ("movement", "1", "+1,024.7 bags"), ("movement", "2", "-3 bags"), ("movement", "3", "-0 bags"),
+        ("movement", "4", "+0 bags"), ("payment", "1", "+GHS 1,234.50"), ("payment", "2", "-GHS 0.10"),
+        ("revenue", today.isoformat(), "₵13k"), ("margin", "all", "12.0%")}
+
+
 def test_the_roster_hides_password_hashes(spark):
     users = spark.createDataFrame([(1, "old", "hash", NOW), (2, "new", "hash", NOW + dt.timedelta(1))],
                                   "id long, full_name string, password_hash string, created_at timestamp")

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions import formatting as fmt
 from tradeledger.operators import (
-    changes, documents, ingest, ledger, listings, posting, quality, rankings, reports,
+    changes, documents, figures, ingest, ledger, listings, margins, posting, quality, rankings, reports,
     settlement, statements, views)
 from tradeledger.operators.sides import PURCHASE, SALE
-from tradeledger.plans import dashboard
+from tradeledger.plans import dashboard, publish
 from tradeledger.session import ensure_utc, scratch_path
 from tradeledger.sources import exports
 from tradeledger.sources.books import Books, load_books as _load_books
@@ -362,6 +362,10 @@ def label_codes(spark, folder):
                     fmt.method_label("method").alias("method_label"))
 
 
+def format_figures(spark, folder):
+    return figures.format_figures(books_of(spark, folder))
+
+
 # ---------------------------------------------------------------- quality
 
 def check_required(spark, folder):
@@ -449,6 +453,17 @@ def staff_roster(spark, folder):
     return listings.staff_roster(spark.read.parquet(os.path.join(folder, "users.parquet")))
 
 
+def fifo_sale_margins(spark, folder):
+    return margins.fifo_sale_margins(books_of(spark, folder))
+
+
+def party_audit_log(spark, folder):
+    """Appends the changes to an audit table and returns it."""
+    users = spark.read.parquet(os.path.join(folder, "users.parquet"))
+    return publish.append_rows(changes.party_audit_log(books_of(spark, folder), users),
+                               _out_dir(spark, "party_audit_log"), ["request_id", "field"])
+
+
 def party_statements(spark, folder):
     return statements.party_statements(books_of(spark, folder))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.functions.money import to_input_number
-from tradeledger.operators.sequencing import number_rows, party_code
+from tradeledger.operators.sequencing import number_rows, party_code, running_last
 from tradeledger.operators.sides import SIDES
 from tradeledger.sources.books import Books
 from tradeledger.sources.requests import as_date, as_id, empty_to_null, requests_of
@@ -190,7 +190,17 @@ def assign_party_codes(books: Books) -> DataFrame:
 
 
 PATCHABLE = [f for f in PARTY_FIELDS if f not in ("code", "id_type", "id_number", "credit_balance")]
-PATCH_OUT = ["code", "phone", "email", "region", "rating", "notes", "is_active"]
+PATCH_OUT = ["phone", "email", "region", "rating", "notes", "is_active"]
+
+
+def patched(field: str) -> Column:
+    """The value that a patch gives a field, in the field's type; null if absent or unreadable."""
+    given = F.col(f"b.{field}")
+    if field == "rating":
+        return as_id(given).try_cast("smallint")
+    if field == "credit_limit":
+        return F.round(to_input_number(given), 2).try_cast(MONEY)
+    return given.try_cast("boolean") if field == "is_active" else given
 
 
 def patch_parties(books: Books) -> DataFrame:
@@ -201,31 +211,59 @@ def patch_parties(books: Books) -> DataFrame:
     Protected fields are never taken from a patch.
     """
     parts = []
-    for kind, table, side in (("patch_supplier", "suppliers", "supplier"),
-                              ("patch_buyer", "buyers", "buyer")):
-        r = requests_of(books.requests, [kind])
-        parties = books.table(table)
-        ids = parties.select(F.col("id").alias("_pid"))
-        ok = r.join(ids, r.target_id == ids._pid, "left_semi")
-        fields = [c for c in ("phone", "email", "region", "rating", "notes", "is_active")
-                  if c in PATCHABLE]
-        latest = ok.groupBy("target_id").agg(
-            F.max_by("received_at", latest_key()).alias("_stamp"),
-            *[F.max_by(F.col(f"b.{c}"), F.when(F.col(f"b.{c}").isNotNull(), latest_key())).alias(f"_{c}")
-              for c in fields])
-        j = parties.join(latest, parties.id == latest.target_id, "left")
-        parts.append(j.select(
-            F.lit(side).alias("side"), "id", "code",
-            F.coalesce("_phone", "phone").alias("phone"),
-            F.coalesce("_email", "email").alias("email"),
-            F.coalesce("_region", "region").alias("region"),
-            F.coalesce(F.col("_rating").try_cast("smallint"), F.col("rating")).alias("rating"),
-            F.coalesce("_notes", "notes").alias("notes"),
-            F.coalesce(F.col("_is_active").try_cast("boolean"), F.col("is_active")).alias("is_active"),
+    for s in SIDES:
+        r = requests_of(books.requests, [f"patch_{s.party_type}"])
+        parties = books.table(s.parties)
+        latest = (r.select("target_id", "received_at", latest_key().alias("_key"),
+                           *[patched(c).alias(f"_{c}") for c in PATCH_OUT])
+                  .groupBy("target_id").agg(
+                      F.max_by("received_at", "_key").alias("_stamp"),
+                      *[F.max_by(f"_{c}", F.when(F.col(f"_{c}").isNotNull(), F.col("_key"))).alias(f"_{c}")
+                        for c in PATCH_OUT]))
+        parts.append(parties.join(latest, parties.id == latest.target_id, "left").select(
+            F.lit(s.party_type).alias("side"), "id", "code",
+            *[F.coalesce(f"_{c}", c).alias(c) for c in PATCH_OUT],
             F.coalesce("_stamp", "updated_at").alias("updated_at")))
     return _union_all(parts)
 
 
+def party_audit_log(books: Books, users: DataFrame) -> DataFrame:
+    """Who changed which field of which party, with the value before and after.
+
+    Patches and deactivations are taken together in arrival order.  A field's
+    value before a request is what the latest earlier request gave it, else the
+    stored one; requests that leave a value as it was have no row.
+    """
+    parts = []
+    for s in SIDES:
+        parties = books.table(s.parties)
+        fields = [f for f in PATCHABLE if f in parties.columns]
+
+        def by_field(value) -> Column:
+            return F.explode(F.array(*[F.struct(F.lit(f).alias("field"), value(f).cast("string").alias("value"))
+                                       for f in fields])).alias("_f")
+
+        columns = ["request_id", "seq", "recorded_by", F.col("target_id").alias("record_id")]
+        patches = (requests_of(books.requests, [f"patch_{s.party_type}"])
+                   .select(*columns, by_field(patched)).select("*", "_f.*").drop("_f").where("value is not null"))
+        ended = requests_of(books.requests, [f"deactivate_{s.party_type}"]).select(
+            *columns, F.lit("is_active").alias("field"), F.lit("false").alias("value"))
+        given = patches.unionByName(ended)
+        stored = (parties.join(given.select(F.col("record_id").alias("id")), "id", "left_semi")
+                  .select(F.col("id").alias("record_id"), by_field(F.col))
+                  .select("record_id", "_f.field", F.col("_f.value").alias("stored")))
+        parts.append(running_last(given, ["record_id", "field"], ["seq", "request_id"], "value", "earlier",
+                                  inclusive=False)
+                     .join(stored, ["record_id", "field"])
+                     .withColumn("old_value", F.coalesce("earlier", "stored"))
+                     .where(~F.col("old_value").eqNullSafe(F.col("value")))
+                     .withColumn("table_name", F.lit(s.parties)))
+    names = users.select(F.col("id").alias("recorded_by"), F.col("full_name").alias("user_name"))
+    return _union_all(parts).join(names, "recorded_by", "left").select(
+        "request_id", "seq", F.col("recorded_by").alias("user_id"), "user_name", "table_name", "record_id", "field",
+        "old_value", F.col("value").alias("new_value"))
+
+
 def deactivate_masters(books: Books) -> DataFrame:
     """Soft-deleted suppliers, buyers and grains; no guard, no new stamp."""
     parts = []
@@ -276,4 +314,4 @@ def retired_warehouses_table(books: Books) -> DataFrame:
 
 
 __all__ = ["set_order_status", "amend_sales", "delete_sales", "register_parties",
-           "assign_party_codes", "patch_parties", "deactivate_masters", "retire_warehouses"]
+           "assign_party_codes", "patch_parties", "party_audit_log", "deactivate_masters", "retire_warehouses"]

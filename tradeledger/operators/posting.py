@@ -11,6 +11,8 @@ here in three distributed steps:
    Rejections only ever give stock back, so the true balance is never below
    the all-accept balance.  A command whose guarded lines all stay at or
    above zero in the all-accept run is therefore accepted for certain.
+   A guarded line also fails while its pair has no stock row: rows exist from
+   the start or from the first addition, and additions are never refused.
 2. **Repair the rest.**  Only the remaining *uncertain* commands need the
    serial rule.  For them the true balance after a line is its all-accept
    balance plus the stock given back by earlier rejections of the same
@@ -139,29 +141,29 @@ def _fold_site(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def decide(lines):
         fail = None
-        for grain, delta, aa_after, guarded in lines:
+        for grain, delta, aa_after, guarded, no_row in lines:
             if guarded:
                 after = aa_after + returned.get(grain, 0)
-                if after < 0:
+                if after < 0 or no_row:
                     fail = (grain, after - delta, -delta)
                     break
         if fail is None:
             return (cur_cmd, True, None, None, None)
-        for grain, delta, _aa, _g in lines:
+        for grain, delta, *_ in lines:
             returned[grain] = returned.get(grain, 0) - delta
         return (cur_cmd, False, int(fail[0]), int(fail[1]), int(fail[2]))
 
     for pdf in batches:
-        for w, g, cmd, delta, aa_after, guarded in zip(
+        for w, g, cmd, delta, aa_after, guarded, no_row in zip(
                 pdf["warehouse_id"], pdf["grain_id"], pdf["cmd_id"], pdf["delta_c"],
-                pdf["aa_c"], pdf["guarded"]):
+                pdf["aa_c"], pdf["guarded"], pdf["no_row"]):
             if cmd != cur_cmd:
                 if cur_cmd is not None:
                     out_rows.append(decide(cur_lines))
                 cur_cmd, cur_lines = cmd, []
                 if w != site:
                     site, returned = w, {}
-            cur_lines.append((g, int(delta), int(aa_after), bool(guarded)))
+            cur_lines.append((g, int(delta), int(aa_after), bool(guarded), bool(no_row)))
         if out_rows:
             yield pd.DataFrame(out_rows, columns=[f.name for f in FOLD_OUT.fields])
             out_rows = []
@@ -183,15 +185,19 @@ def post_stock(spark_books: Books, commands: DataFrame, opening: DataFrame,
     commands = commands.checkpoint(eager=True)
     width = seq_bucket_width(commands)
     aa = running_sum(commands, KEY, LEDGER_ORDER, "delta", "cum", width=width)
-    aa = (aa.join(opening, on=KEY, how="left")
-          .withColumn("aa_after", F.coalesce("opening", F.lit(0)) + F.col("cum")))
-    flagged = aa.withColumn("_neg", F.col("guarded") & (F.col("aa_after") < 0))
+    added_first = (commands.filter(~F.col("guarded")).groupBy(*KEY)
+                   .agg(F.min(F.struct("seq", "cmd_id")).alias("_added")))
+    before_row = F.coalesce(F.struct("seq", "cmd_id") < F.col("_added"), F.lit(True))
+    aa = (aa.join(opening, on=KEY, how="left").join(added_first, on=KEY, how="left")
+          .withColumn("aa_after", F.coalesce("opening", F.lit(0)) + F.col("cum"))
+          .withColumn("no_row", F.col("opening").isNull() & before_row))
+    flagged = aa.withColumn("_neg", F.col("guarded") & ((F.col("aa_after") < 0) | F.col("no_row")))
     uncertain_ids = (flagged.groupBy("cmd_id").agg(F.max(F.col("_neg").cast("int")).alias("_u"))
                      .filter(F.col("_u") == 1).select("cmd_id"))
     residue = (flagged.join(uncertain_ids, on="cmd_id", how="left_semi")
                .select("warehouse_id", "grain_id", "seq", "cmd_id", "line_no",
                        to_cents("delta").alias("delta_c"), to_cents("aa_after").alias("aa_c"),
-                       "guarded"))
+                       "guarded", "no_row"))
     folded = (residue.repartition(partitions, "warehouse_id")
               .sortWithinPartitions("warehouse_id", "seq", "cmd_id", "line_no")
               .mapInPandas(_fold_site, FOLD_OUT))

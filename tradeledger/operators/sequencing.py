@@ -68,33 +68,35 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: Column
 def running_last(df: DataFrame, keys: list[str], order: list[str], value: Column | str,
                  out: str, seq_col: str = "seq", width: int | None = None,
                  inclusive: bool = True) -> DataFrame:
-    """``out`` = the last non-null ``value`` of the same keys up to this row.
+    """``out`` = the last non-null ``value`` of the same keys up to this row."""
+    return running_lasts(df, keys, order, {out: value}, seq_col, width, inclusive)
+
+
+def running_lasts(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Column | str],
+                  seq_col: str = "seq", width: int | None = None, inclusive: bool = True) -> DataFrame:
+    """For each name in ``values``, the last non-null value of the same keys up to this row.
 
     Two levels as in ``running_sum``: the last value inside the row's bucket,
     else the last value of the latest earlier bucket that has one.
     """
     if width is None:
         width = seq_bucket_width(df, seq_col)
-    v = F.col(value) if isinstance(value, str) else value
     b = "_bucket"
-    staged = (df.withColumn(b, bucket_of(F.col(seq_col), width)).withColumn("_v", v)
-              .withColumn("_ord", F.struct(*order)))
+    names = {out: (f"_v{i}", f"_carry{i}") for i, out in enumerate(values)}
+    staged = df.select("*", bucket_of(F.col(seq_col), width).alias(b), F.struct(*order).alias("_ord"),
+                       *[(F.col(v) if isinstance(v, str) else v).alias(names[out][0]) for out, v in values.items()])
     upto = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(*keys, b).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, upto))
-    local = staged.withColumn("_local", F.last("_v", ignorenulls=True).over(local_w))
-    lasts = (staged.filter(F.col("_v").isNotNull()).groupBy(*keys, b)
-             .agg(F.max_by("_v", "_ord").alias("_bl")))
-    # Buckets without a non-null value need the carry of the latest earlier
-    # bucket that has one: take it from every bucket of the key (small).
-    bucket_keys = staged.select(*keys, b).distinct()
-    cw = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    with_last = (bucket_keys.join(lasts, on=[*keys, b], how="left")
-                 .withColumn("_carry", F.last("_bl", ignorenulls=True).over(cw))
-                 .select(*keys, b, "_carry"))
-    joined = local.join(with_last, on=[*keys, b], how="inner")
-    return joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))) \
-        .drop(b, "_v", "_local", "_carry", "_ord")
+    lasts = staged.groupBy(*keys, b).agg(*[
+        F.max_by(v, F.when(F.col(v).isNotNull(), F.col("_ord"))).alias(v) for v, _ in names.values()])
+    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(*keys, b, *[F.last(v, ignorenulls=True).over(before).alias(carry)
+                                       for v, carry in names.values()])
+    local = staged.withColumns({v: F.last(v, ignorenulls=True).over(local_w) for v, _ in names.values()})
+    kept = [c for c in df.columns if c not in values]
+    return local.join(carried, on=[*keys, b]).select(
+        *kept, *[F.coalesce(v, carry).alias(out) for out, (v, carry) in names.items()])
 
 
 def number_rows(df: DataFrame, order: list[str], out: str, start: Column | int = 0,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.operators.ingest import ingest_orders, number_documents
 from tradeledger.operators.sides import Side
+from tradeledger.session import exists
 from tradeledger.sources.books import Books
 
 
@@ -32,6 +33,15 @@ def append_new(table: DataFrame, rows: DataFrame, key: str = "id") -> DataFrame:
                                             for c in cols]))
 
 
+def append_rows(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Add to the table at ``path`` the rows whose key it lacks, and return all of it."""
+    spark = rows.sparkSession
+    if exists(spark, path):
+        rows = rows.join(spark.read.parquet(path).select(*key), key, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_snapshot(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write tables under ``folder`` (one sub-folder each), manifest last."""
     spark = next(iter(tables.values())).sparkSession
@@ -69,7 +79,7 @@ def publish_ingest(books: Books, side: Side, folder: str) -> DataFrame:
                            f"{side.orders}_quarantine": quarantine}, folder)
 
 
-__all__ = ["append_new", "write_snapshot", "publish_ingest", "publish_posting"]
+__all__ = ["append_new", "append_rows", "write_snapshot", "publish_ingest", "publish_posting"]
 
 
 def publish_posting(books: Books, folder: str) -> DataFrame:

@@ -78,3 +78,11 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, *parts)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system it names."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)

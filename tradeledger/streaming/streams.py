@@ -30,17 +30,11 @@ from pyspark.sql import functions as F
 from tradeledger.functions.money import line_subtotal
 from tradeledger.operators import ingest, posting, settlement
 from tradeledger.operators.sides import PURCHASE, SALE, SIDES
+from tradeledger.session import exists
 from tradeledger.sources.books import Books
 from tradeledger.sources.schemas import SUM_MONEY, TABLE_SCHEMAS
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
 
@@ -66,7 +60,7 @@ def _new_rows(batch: DataFrame, log_dir: str, key: str, batch_id: int) -> DataFr
     """Rows of a micro-batch not seen in an earlier batch, each once."""
     spark = batch.sparkSession
     fresh = batch.dropDuplicates([key])
-    if _exists(spark, log_dir):
+    if exists(spark, log_dir):
         seen = spark.read.parquet(log_dir).filter(F.col("batch") < batch_id).select(key)
         fresh = fresh.join(seen, on=key, how="left_anti")
     return fresh
@@ -104,7 +98,7 @@ def stream_order_totals(spark: SparkSession, sources: dict[str, str], state: str
             reader = reader.option("maxFilesPerTrigger", max_files)
         _run(reader.parquet(sources[side.name]), handle,
              os.path.join(state, f"{side.name}_checkpoint"))
-        if _exists(spark, delta_dir):
+        if exists(spark, delta_dir):
             results.append(spark.read.parquet(delta_dir).groupBy("order_id").agg(
                 F.sum("delta").cast(SUM_MONEY).alias("total_amount"),
                 F.sum("lines").cast("long").alias("line_count"))
@@ -209,11 +203,11 @@ def stream_stock_ledger(spark: SparkSession, books: Books, source: str, state: s
         affected = (log.join(starts, log._site.eqNullSafe(starts._s))
                     .filter(F.col("seq") >= F.col("_from")).drop("_site", "_s", "_from"))
         opening = posting.opening_stock(books)
-        if _exists(spark, mov_dir):
+        if exists(spark, mov_dir):
             current = latest_per_key(spark.read.parquet(mov_dir).filter(F.col("batch") < batch_id),
                                      ["cmd_id", "line_no"])
             before = (current.join(starts, current.warehouse_id == starts._s)
-                      .filter(F.col("seq") < F.col("_from"))
+                      .filter(F.col("accepted") & (F.col("seq") < F.col("_from")))
                       .groupBy(*posting.KEY).agg(F.sum("delta").alias("_before")))
             opening = (opening.join(before, on=posting.KEY, how="full_outer")
                        .select(*posting.KEY, (F.coalesce("opening", F.lit(0))
@@ -224,7 +218,7 @@ def stream_stock_ledger(spark: SparkSession, books: Books, source: str, state: s
         p = posting.post_stock(b, cmds, opening)
         decided = p.decisions.select("cmd_id", "accepted")
         moves = p.commands.join(decided, on="cmd_id").select(
-            "cmd_id", "line_no", "warehouse_id", "grain_id", "seq",
+            "cmd_id", "line_no", "warehouse_id", "grain_id", "seq", "accepted",
             F.when(F.col("accepted"), F.col("delta")).otherwise(F.lit(0))
             .cast(SUM_MONEY).alias("delta"))
         _write_batch(moves, mov_dir, batch_id)
