@@ -3,16 +3,18 @@
 import datetime as dt
 import decimal
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tradeledger.operators import changes, figures, ingest, margins, posting, rankings, settlement, statements
+from tradeledger.operators import changes, figures, ingest, margins, masters, posting, rankings, settlement, statements
 from tradeledger.operators.listings import staff_roster
 from tradeledger.operators.sides import SALE
 from tradeledger.plans import publish
 from tradeledger.sources.books import Books
 from tradeledger.sources.schemas import TABLE_SCHEMAS
+from tradeledger.streaming import streams
 
 D = decimal.Decimal
 NOW = dt.datetime(2026, 1, 5, 12)
@@ -52,6 +54,62 @@ def test_payments_are_compared_before_rounding(make):
                    (True, D("100.00"), "completed"), (False, None, None)]
 
 
+def test_payments_are_published_once(make, tmp_path):
+    pays = [("pay_sale", 9, {"amount": a}) for a in (30, 80, 70)]
+    books = make(pays, payments=[dict(id=1, amount=D(1))])
+    for run in range(2):
+        got = publish.publish_payments(books, SALE, str(tmp_path / str(run))).orderBy("seq").collect()
+        assert [r.accepted for r in got] == ([True, False, True] if run == 0 else [False])
+        books = Books(books.spark, str(tmp_path / str(run))).with_tables(requests=books.requests)
+        assert [tuple(r) for r in books.payments.orderBy("reference").select("reference", "amount", "party_id").collect()] == [
+            (None, 1, None), ("PAY-2026-0002", 30, 1), ("PAY-2026-0003", 70, 1)]
+        order = books.sale_orders.first()
+        assert (order.amount_paid, order.status, order.notes) == (100, "completed", "old")
+        assert books.buyers.first().credit_balance == -100
+
+
+def test_streamed_payments_are_numbered_in_order(make, spark, tmp_path):
+    books = make([("pay_sale", 9, {"amount": 60}), ("pay_sale", 9, {"amount": 50}), ("pay_purchase", 5, {"amount": 7}),
+                  ("pay_sale", 9, {"amount": 40}), ("pay_sale", None, {"amount": 1})],
+                 purchases=[dict(id=5, supplier_id=2, total_amount=D(9), amount_paid=D(0))], payments=[dict(id=1)])
+    for seq in (4, 2, 3, 5, 1, 4):  # late ones and a copy, one file each
+        books.requests.where(F.col("seq") == seq).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    got = streams.stream_payment_ledger(spark, books, str(tmp_path / "in"), str(tmp_path / "state"), max_files=2)
+    assert [(r.request_id, r.reference, r.direction, r.amount) for r in got.orderBy("seq").collect()] == [
+        (1, "PAY-2026-0002", "inflow", 60), (3, "PAY-2026-0003", "outflow", 7), (4, "PAY-2026-0004", "inflow", 40)]
+
+
+def test_master_changes_equal_one_after_the_other(make, spark):
+    rng = random.Random(5)
+    kinds = ["create_grain", "patch_grain", "patch_grain", "create_warehouse", "patch_warehouse"]
+    rows = [(100 + i, i, NOW, rng.choice(kinds), rng.choice([1, 2, 3]), rng.choice([1, 2]),
+             rng.choice(["Maize", "Rice", "Rye", "Oats", "", None]), rng.choice([None, None, "", "bags", "sack"]))
+            for i in range(60)]
+    names, units, sites, expected = {1: "Maize", 2: "Rice"}, {1: None, 2: None}, {1: "North"}, {}
+    for change, _, _, kind, grain, site, name, unit in rows:
+        table, row = (names, grain) if "grain" in kind else (sites, site)
+        if kind.startswith("create"):
+            row, ok, unit = change, bool(name), unit or None
+        else:
+            ok = row in table
+        if table is names:
+            ok = ok and unit in (None, "bags") and not any(n == name and g != row for g, n in names.items())
+            if ok:
+                units[row] = unit or units.get(row, "kg")
+        if ok and name is not None:
+            table[row] = name
+        expected[change] = (ok, table[row] if ok else None, units[row] if ok and table is names else None)
+    changes_ = spark.createDataFrame(rows + rows[:9], "change_id long, seq long, received_at timestamp, kind string, grain_id long,"
+                                     " warehouse_id long, name string, default_unit string")
+    for c in ("variety", "description", "location", "region", "manager_name", "phone"):
+        changes_ = changes_.withColumn(c, F.lit(None).cast("string"))
+    changes_ = changes_.withColumns({"capacity_kg": F.lit(None).cast("decimal(15,2)"), "is_active": F.lit(None).cast("boolean")})
+    done = masters.apply_master_changes(make(), changes_)
+    assert {r.change_id: (r.accepted, r.name, r.default_unit) for r in done.verdicts.collect()} == expected
+    assert {r.id: (r.name, r.default_unit) for r in done.tables["grains"].collect()} == {g: (n, units[g]) for g, n in names.items()}
+    assert {r.id: r.name for r in done.tables["warehouses"].collect()} == sites
+
+
 def test_amendments_tell_absent_from_unreadable(make):
     books = make([("amend_sale", 9, {"buyer_id": "abc", "notes": "lost"})])
     assert changes.amend_sales(books).first().notes == "old"

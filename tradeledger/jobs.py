@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions import formatting as fmt
 from tradeledger.operators import (
-    changes, documents, figures, ingest, ledger, listings, margins, posting, quality, rankings, reports,
+    changes, documents, figures, ingest, ledger, listings, margins, masters, posting, quality, rankings, reports,
     settlement, statements, views)
 from tradeledger.operators.sides import PURCHASE, SALE
 from tradeledger.plans import dashboard, publish
@@ -289,12 +289,18 @@ def set_reorder_levels(spark, folder):
     return posting.set_reorder_levels(books_of(spark, folder))
 
 
+def _published_payments(spark, folder, side):
+    """Publishes the books with the accepted payments and returns the verdicts."""
+    outcomes = publish.publish_payments(books_of(spark, folder), side, _out_dir(spark, f"{side.name}_payments"))
+    return outcomes.select(settlement.VERDICT)
+
+
 def apply_supplier_payments(spark, folder):
-    return settlement.apply_supplier_payments(books_of(spark, folder))
+    return _published_payments(spark, folder, PURCHASE)
 
 
 def apply_buyer_payments(spark, folder):
-    return settlement.apply_buyer_payments(books_of(spark, folder))
+    return _published_payments(spark, folder, SALE)
 
 
 def payment_ledger(spark, folder):
@@ -333,6 +339,14 @@ def deactivate_masters(spark, folder):
     return changes.deactivate_masters(books_of(spark, folder))
 
 
+def apply_master_changes(spark, folder):
+    """Publishes the new grains and warehouses with the rejects and returns the verdicts."""
+    requested = spark.read.parquet(os.path.join(folder, "master_changes.parquet"))
+    done = masters.apply_master_changes(books_of(spark, folder), requested)
+    publish.write_snapshot({**done.tables, "rejected_changes": done.rejects}, _out_dir(spark, "masters"))
+    return done.verdicts
+
+
 def retire_warehouses(spark, folder):
     return changes.retire_warehouses(books_of(spark, folder))
 
@@ -516,6 +530,13 @@ def stream_settlement(spark, folder):
                                      max_files=1)
 
 
+def stream_payment_ledger(spark, folder):
+    b = books_of(spark, folder)
+    state = _stream_state(spark, "payments")
+    return streams.stream_payment_ledger(spark, b, _inbox(b, "requests", state), state,
+                                         max_files=1)
+
+
 def stream_stock_ledger(spark, folder):
     b = books_of(spark, folder)
     state = _stream_state(spark, "stock")

@@ -15,10 +15,12 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeledger.operators import settlement
 from tradeledger.operators.ingest import ingest_orders, number_documents
-from tradeledger.operators.sides import Side
+from tradeledger.operators.sides import SALE, Side
 from tradeledger.session import exists
 from tradeledger.sources.books import Books
+from tradeledger.sources.schemas import MONEY
 
 
 def append_new(table: DataFrame, rows: DataFrame, key: str = "id") -> DataFrame:
@@ -79,7 +81,7 @@ def publish_ingest(books: Books, side: Side, folder: str) -> DataFrame:
                            f"{side.orders}_quarantine": quarantine}, folder)
 
 
-__all__ = ["append_new", "append_rows", "write_snapshot", "publish_ingest", "publish_posting"]
+__all__ = ["append_new", "append_rows", "write_snapshot", "publish_ingest", "publish_posting", "publish_payments"]
 
 
 def publish_posting(books: Books, folder: str) -> DataFrame:
@@ -92,7 +94,7 @@ def publish_posting(books: Books, folder: str) -> DataFrame:
     sales with available and requested kilograms.
     """
     from tradeledger.operators import posting
-    from tradeledger.operators.sides import PURCHASE, SALE
+    from tradeledger.operators.sides import PURCHASE
 
     cmds, adj = posting.stock_commands(books)
     p = posting.post_stock(books, cmds, posting.opening_stock(books))
@@ -135,3 +137,42 @@ def publish_posting(books: Books, folder: str) -> DataFrame:
     tables["rejected_adjustments"] = adj.filter(F.col("reason").isNotNull()).select(
         "request_id", "seq", "reason")
     return write_snapshot(tables, folder)
+
+
+def publish_payments(books: Books, side: Side, folder: str) -> DataFrame:
+    """Settle a side's payment requests, publish the changed books, return every outcome.
+
+    The snapshot holds the payments with the new ones, the orders with what is paid and
+    their status, for sales the buyers' credit balances, and the rejected attempts
+    with a reason.  Requests whose payment is already in the books are left out, so a
+    rerun over published books adds nothing.
+    """
+    payment_id = F.xxhash64(F.lit("payment"), "request_id")
+    open_requests = books.requests.filter(F.col("kind") == side.pay_kind).join(
+        books.payments.select(F.col("id").alias("_booked")), payment_id == F.col("_booked"), "left_anti")
+    path = os.path.join(folder, "payment_outcomes")
+    settlement.settle(books.with_tables(requests=open_requests), side).outcomes.write.parquet(path)
+    outcomes = books.spark.read.parquet(path)
+    accepted = outcomes.filter("accepted")
+
+    rows = settlement.number_payments(books, settlement.payment_rows(accepted, side))
+    last = accepted.groupBy(F.col("target_id").alias("id")).agg(F.max_by(
+        F.struct("amount_paid_after", "status_after", "received_at"), F.struct("seq", "request_id")).alias("_l"))
+    orders = books.table(side.orders)
+    new_values = {"amount_paid": "_l.amount_paid_after", "status": "_l.status_after", "updated_at": "_l.received_at"}
+    paid = orders.join(last, "id", "left").select(*[
+        F.coalesce(new_values[c], c).cast(orders.schema[c].dataType).alias(c) if c in new_values else F.col(c)
+        for c in orders.columns])
+    tables = {"payments": append_new(books.payments, rows.withColumn("id", payment_id)
+                                     .withColumn("created_at", F.col("received_at"))),
+              side.orders: paid, "rejected_payments": outcomes.filter("not accepted").select(
+                  "request_id", "seq", "target_id", "amount", "reason")}
+    if side is SALE:
+        credit = settlement.buyer_credit_balances(books, accepted)
+        buyers = books.buyers
+        changed = accepted.select(F.col("party_id").alias("id")).distinct()
+        credit = credit.join(changed, "id", "left_semi").withColumnRenamed("credit_balance", "_credit")
+        tables["buyers"] = buyers.join(credit, "id", "left").withColumn(
+            "credit_balance", F.coalesce("_credit", "credit_balance").cast(MONEY)).select(buyers.columns)
+    write_snapshot(tables, folder)
+    return outcomes

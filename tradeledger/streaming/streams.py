@@ -140,11 +140,10 @@ def stream_ingest_orders(spark: SparkSession, books: Books, source: str, state:
 
 # ---------------------------------------------------------------- settlement
 
-def stream_settlement(spark: SparkSession, books: Books, source: str, state: str,
-                      max_files: int | None = None) -> DataFrame:
-    """Payment attempts settled as they arrive, in seq order per order."""
+def _settled(spark: SparkSession, books: Books, source: str, state: str, max_files: int | None) -> DataFrame:
+    """Runs the payment stream; every batch writes the outcomes of the orders it names."""
     log_dir = os.path.join(state, "log")
-    out_dir = os.path.join(state, "verdicts")
+    out_dir = os.path.join(state, "outcomes")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_rows(batch, log_dir, "request_id", batch_id)
@@ -154,19 +153,38 @@ def stream_settlement(spark: SparkSession, books: Books, source: str, state: str
         parts = []
         for side in SIDES:
             touched = new.filter(F.col("kind") == side.pay_kind).select("target_id").distinct()
-            affected = log.join(touched, on="target_id", how="left_semi")
-            v = settlement.settle(books.with_tables(requests=affected), side).verdicts
-            parts.append(v.withColumn("side", F.lit(side.name)))
+            affected = log.join(touched, log.target_id.eqNullSafe(touched.target_id), how="left_semi")
+            done = settlement.settle(books.with_tables(requests=affected), side).outcomes
+            parts.append(done.withColumn("side", F.lit(side.name)))
         _write_batch(parts[0].unionByName(parts[1]), out_dir, batch_id)
 
     kinds = [PURCHASE.pay_kind, SALE.pay_kind]
     _run(request_stream(spark, source, kinds, max_files), handle,
          os.path.join(state, "checkpoint"))
-    return latest_per_key(spark.read.parquet(out_dir), ["request_id"]).select(
+    return latest_per_key(spark.read.parquet(out_dir), ["request_id"])
+
+
+def stream_settlement(spark: SparkSession, books: Books, source: str, state: str,
+                      max_files: int | None = None) -> DataFrame:
+    """Payment attempts settled as they arrive, in seq order per order."""
+    return _settled(spark, books, source, state, max_files).select(
         "request_id", "seq", "side", "target_id", "accepted", "amount_paid_after",
         "status_after")
 
 
+def stream_payment_ledger(spark: SparkSession, books: Books, source: str, state: str,
+                          max_files: int | None = None) -> DataFrame:
+    """Payments booked as they arrive, with references that continue the stored ones.
+
+    Batches write payments and rejected attempts with their reason.  A late request
+    can move the numbers after it, so references are given when the ledger is read.
+    """
+    done = _settled(spark, books, source, state, max_files).filter("accepted")
+    rows = [settlement.payment_rows(done.filter(F.col("side") == s.name), s) for s in SIDES]
+    numbered = settlement.number_payments(books, rows[0].unionByName(rows[1]))
+    return numbered.select("request_id", "seq", "reference", *settlement.PAYMENT[2:])
+
+
 # ---------------------------------------------------------------- stock ledger
 
 STOCK_KINDS = ["create_purchase", "create_sale", "adjust_stock"]
