@@ -65,7 +65,7 @@ def _searched(rows: pd.DataFrame, queries: pd.DataFrame, k: int, pivots: int, sh
 
 def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
                     vector_col: str = "embedding", pivots: int = 256, posted: int = 24, seen: int = 64,
-                    share: float = 0.4, part_rows: int = 4096) -> DataFrame:
+                    share: float = 0.6, part_rows: int = 4096) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` rows with the largest inner product found.
 
     ``is_query`` marks the queries among the rows; a query is never its own
