@@ -1,46 +1,122 @@
-"""Publishing ingested orders is idempotent: a rerun appends nothing."""
+"""Published snapshots hold exactly what the requests changed, and a rerun adds nothing."""
 
-import os
-import tempfile
+from decimal import Decimal as D
+
+import pytest
+from books_fixture import make_books, request
 
 from tradeledger.operators.sides import PURCHASE
-from tradeledger.plans.publish import publish_ingest
+from tradeledger.plans import publish
 from tradeledger.sources.books import Books
+from tradeledger.sources.schemas import TABLE_SCHEMAS
+
+
+def order(party, **item):
+    return {"buyer_id": party, "supplier_id": party, "warehouse_id": 1,
+            "items": [{"grain_id": 1, "quantity": 10, "unit": "kg", "price_per_kg": 2, **item}]}
+
+
+@pytest.fixture(scope="module")
+def make(spark):
+    def books(requests, **tables):
+        made = make_books(spark, requests=[request(i, i, kind, body, target) for i, (kind, target, body) in enumerate(requests, 1)],
+                          **tables)
+        empty = {n: made.spark.createDataFrame([], s) for n, s in TABLE_SCHEMAS.items() if n not in made._cache}
+        return made.with_tables(**empty)
+    return books
+
+
+def reread(books, folder, *names):
+    snapshot = Books(books.spark, str(folder))
+    return books.with_tables(**{n: snapshot.table(n) for n in names})
+
+
+def values(df, *columns):
+    return [tuple(r) for r in df.orderBy(columns[0]).select(*columns).collect()]
+
+
+def test_orders_are_booked_once_and_the_rest_quarantined(make, tmp_path):
+    books = make([("create_purchase", None, order(20)), ("create_purchase", None, order(99)),
+                  ("create_purchase", None, order(20, quantity=10_000_000, unit="tonnes", price_per_kg=5000)),
+                  ("create_purchase", None, order(20, quantity=1))],
+                 purchases=[dict(id=1, reference="PUR-2026-0001", seq=0)])
+    for run in "ab":
+        verdicts = publish.publish_ingest(books, PURCHASE, str(tmp_path / run))
+        assert values(verdicts, "request_id", "accepted") == [(1, True), (2, False), (3, True), (4, True)]
+        refused = books.spark.read.parquet(str(tmp_path / run / "purchases_quarantine.parquet"))
+        assert values(refused, "request_id", "reason") == [(2, "unknown supplier"), (3, "total too large to book")]
+        books = reread(books, tmp_path / run, "purchases", "purchase_items")
+        assert values(books.purchases, "reference", "total_amount", "status") == [
+            ("PUR-2026-0001", None, None), ("PUR-2026-0002", 20, "pending"), ("PUR-2026-0003", 2, "pending")]
+        lines = books.purchase_items.join(books.purchases.selectExpr("id purchase_id", "reference"), "purchase_id")
+        assert values(lines, "reference", "quantity_kg") == [("PUR-2026-0002", 10), ("PUR-2026-0003", 1)]
+
+
+def test_posted_stock_is_logged_with_references_and_notes(make, tmp_path):
+    books = make([("create_purchase", None, order(20)), ("create_sale", None, order(10, quantity=12)),
+                  ("create_sale", None, order(10, quantity=4)),
+                  ("adjust_stock", None, {"grain_id": 1, "warehouse_id": 1, "quantity_kg": -7, "notes": "mice"}),
+                  ("adjust_stock", None, {"grain_id": 2, "warehouse_id": 2, "quantity_kg": 3, "notes": "found"})],
+                 inventory=[(1, 1, 1)])
+    posted = publish.publish_posting(books, str(tmp_path / "a"))
+    assert values(posted.movements, "seq", "quantity_kg", "balance_after", "reference_no", "notes") == [
+        (1, 10, 11, "PUR-2026-0001", None), (3, -4, 7, "SAL-2026-0001", None), (4, -7, 0, None, "mice"), (5, 3, 3, None, "found")]
+    refused = books.spark.read.parquet(str(tmp_path / "a" / "rejected_stock_requests.parquet"))
+    assert values(refused, "request_id", "available_kg", "requested_kg", "reason") == [(2, 11, 12, "not enough stock")]
+    changed = ["inventory", "stock_movements", "purchases", "purchase_items", "sale_orders", "sale_order_items"]
+    books = reread(books, tmp_path / "a", *changed)
+    assert values(books.inventory, "grain_id", "quantity_kg") == [(1, 0), (2, 3)]
+    sold = books.sale_orders.first()
+    assert books.stock_movements.where("movement_type = 'sale'").first().reference_id == sold.id
+    publish.publish_posting(books, str(tmp_path / "b"))
+    again = reread(books, tmp_path / "b", *changed)
+    assert [again.table(n).count() for n in changed] == [2, 4, 1, 1, 1, 1]
+    assert values(again.inventory, "grain_id", "quantity_kg") == [(1, 0), (2, 3)]
+
+
+def test_edited_stock_rows(make, tmp_path):
+    books = make([("recount_stock", 1, {"quantity_kg": 7}), ("recount_stock", 1, {"quantity_kg": 4, "reorder_level": 2}),
+                  ("recount_stock", 9, {"quantity_kg": 7}), ("recount_stock", 2, {"reorder_level": 1}),
+                  ("remove_stock", 1, {}), ("remove_stock", 3, {})], inventory=[(1, 1, 5), (2, 1, 6), (3, 1, 0)])
+    publish.publish_recounts(books, str(tmp_path / "a"))
+    after = reread(books, tmp_path / "a", "inventory", "stock_movements")
+    assert values(after.inventory, "id", "quantity_kg", "reorder_level") == [(1, 4, 2), (2, 6, 1), (3, 0, 0)]
+    assert values(after.stock_movements, "seq", "quantity_kg", "notes") == [
+        (1, 2, "Manual inventory edit"), (2, -3, "Manual inventory edit")]
+    publish.publish_removals(books, str(tmp_path / "b"))
+    after = reread(books, tmp_path / "b", "inventory", "stock_movements")
+    assert values(after.inventory, "id") == [(2,)]
+    assert values(after.stock_movements, "seq", "quantity_kg", "notes") == [(5, -5, "Inventory record deleted")]
+
+
+def test_changed_sales_and_parties(make, tmp_path):
+    sales = [dict(id=i, reference=f"S{i}", buyer_id=10, warehouse_id=1, notes="old", total_amount=D(5), seq=i) for i in (1, 2)]
+    books = make([("amend_sale", 1, {"buyer_id": 11}), ("amend_sale", 2, {"buyer_id": 12}), ("delete_sale", 2, {}),
+                  ("create_buyer", None, {"full_name": "Esi", "phone": "5", "rating": 3}), ("create_buyer", None, {"phone": "5"}),
+                  ("create_supplier", None, {"full_name": "Yaw", "phone": "6"}), ("retire_warehouse", 2, {})], sales=sales)
+    publish.publish_amended_sales(books, str(tmp_path / "a"))
+    amended = reread(books, tmp_path / "a", "sale_orders").sale_orders
+    assert values(amended, "id", "buyer_id", "notes", "reference", "total_amount") == [(1, 11, None, "S1", 5), (2, 10, "old", "S2", 5)]
+    refused = books.spark.read.parquet(str(tmp_path / "a" / "rejected_amendments.parquet"))
+    assert values(refused, "request_id", "reason") == [(2, "unknown buyer")]
+    publish.publish_deleted_sales(books, str(tmp_path / "b"))
+    assert values(reread(books, tmp_path / "b", "sale_orders").sale_orders, "id") == [(1,)]
+    publish.publish_parties(books, str(tmp_path / "c"))
+    after = reread(books, tmp_path / "c", "buyers", "suppliers")
+    assert values(after.buyers.where("code is not null"), "code", "full_name", "rating", "is_active", "credit_limit", "credit_balance") == [
+        ("BUY-0003", "Esi", 3, True, 0, 0)]
+    assert values(after.suppliers.where("code is not null"), "code", "full_name") == [("SUP-0002", "Yaw")]
+    assert (after.buyers.count(), after.suppliers.count()) == (3, 2)
+    publish.publish_retired_warehouses(books, str(tmp_path / "d"))
+    assert values(reread(books, tmp_path / "d", "warehouses").warehouses, "id", "is_active") == [(1, True), (2, False)]
 
 
-def test_rerun_appends_nothing_twice(spark, small_folder):
-    books = Books(spark, small_folder)
-    first_dir = tempfile.mkdtemp(prefix="snap-")
-    first = {r["table_name"]: r["row_count"] for r in publish_ingest(books, PURCHASE, first_dir).collect()}
-    accepted = books.requests.filter("kind = 'create_purchase'").dropDuplicates(["request_id"]).count()
-    assert first["purchases"] > books.purchases.count()
-    assert first["purchases"] - books.purchases.count() <= accepted
-    again = Books(spark, first_dir).table("purchases")
-    books2 = books.with_tables(purchases=again,
-                               purchase_items=Books(spark, first_dir).table("purchase_items"))
-    second = {r["table_name"]: r["row_count"]
-              for r in publish_ingest(books2, PURCHASE, tempfile.mkdtemp(prefix="snap-")).collect()}
-    assert second["purchases"] == first["purchases"]
-    assert second["purchase_items"] == first["purchase_items"]
-
-
-def test_posting_snapshot_is_consistent(spark, small_folder):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from tradeledger.plans.publish import publish_posting
-
-    books = Books(spark, small_folder)
-    folder = tempfile.mkdtemp(prefix="snap-")
-    publish_posting(books, folder)
-    snap = Books(spark, folder)                   # declared schemas hold
-    inv = snap.inventory
-    assert inv.filter(F.col("quantity_kg") < 0).count() == 0
-    # The newest posted movement of a pair carries the pair's new stock.
-    posted = spark.read.parquet(os.path.join(folder, "posted_movements.parquet"))
-    assert snap.stock_movements.count() == books.stock_movements.count() + posted.count()
-    w = Window.partitionBy("grain_id", "warehouse_id").orderBy(F.desc("seq"), F.desc("line_no"))
-    last = posted.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-    mismatched = last.join(inv, on=["grain_id", "warehouse_id"]).filter(
-        F.col("balance_after") != inv.quantity_kg)
-    assert mismatched.count() == 0
+def test_faulty_rows_are_set_apart(make, tmp_path):
+    sales = [dict(id=i, reference=r, buyer_id=b, seq=s) for i, r, b, s in (
+        (1, "A", 10, 2), (2, "A", 10, 1), (3, None, 10, 3), (4, None, 10, 4), (5, "B", 99, 5), (6, "C", 10, 6), (6, "C", 10, 6))]
+    books = make([], sales=sales)
+    publish.publish_checked(books, str(tmp_path / "a"), ["unique", "reference"])
+    rows = books.spark.read.parquet(str(tmp_path / "a" / "sale_orders.parquet"))
+    assert values(rows.where("state = 'valid'"), "id") == [(2,), (3,), (4,), (6,)]
+    assert values(rows.where("state = 'faulty'"), "id", "faults") == [
+        (1, ["unique: reference"]), (5, ["reference: buyer_id"]), (6, ["unique: id", "unique: reference"])]

@@ -242,11 +242,11 @@ def payment_progress(spark, folder):
 # ---------------------------------------------------------------- request log
 
 def ingest_purchase_requests(spark, folder):
-    return ingest.ingest_purchase_requests(books_of(spark, folder))
+    return publish.publish_ingest(books_of(spark, folder), PURCHASE, _out_dir(spark, "purchases"))
 
 
 def ingest_sale_requests(spark, folder):
-    return ingest.ingest_sale_requests(books_of(spark, folder))
+    return publish.publish_ingest(books_of(spark, folder), SALE, _out_dir(spark, "sales"))
 
 
 def normalize_quantities(spark, folder):
@@ -266,23 +266,33 @@ def number_documents(spark, folder):
 
 
 def post_purchases(spark, folder):
-    return posting.post_purchases(books_of(spark, folder))
+    """Publishes the books with the purchased stock and returns the stock per pair."""
+    posted = publish.publish_posting(books_of(spark, folder), _out_dir(spark, "posted_purchases"), ["purchase"])
+    return posted.stock.select("grain_id", "warehouse_id", "quantity_kg", "reorder_level", "added_kg")
 
 
 def post_sales(spark, folder):
-    return posting.post_sales(books_of(spark, folder))
+    """Publishes the books after purchases and sales and returns the verdict of every sale."""
+    posted = publish.publish_posting(books_of(spark, folder), _out_dir(spark, "posted_sales"), ["purchase", "sale"])
+    return posted.decisions.where("kind = 'sale'").select(
+        F.col("cmd_id").alias("request_id"), "seq", "accepted", "short_grain_id", "available_kg", "requested_kg")
 
 
 def adjust_stock(spark, folder):
-    return posting.adjust_stock(books_of(spark, folder))
+    """Publishes the books after manual adjustments and returns every verdict."""
+    books = books_of(spark, folder)
+    posted = publish.publish_posting(books, _out_dir(spark, "adjustments"), ["adjust"])
+    return posting.adjustment_requests(books).select("request_id", "seq").join(
+        posted.movements.select("request_id", "balance_after"), "request_id", "left").select(
+        "request_id", "seq", F.col("balance_after").isNotNull().alias("accepted"), "balance_after")
 
 
 def recount_stock(spark, folder):
-    return posting.recount_stock(books_of(spark, folder))
+    return publish.publish_recounts(books_of(spark, folder), _out_dir(spark, "recounts"))
 
 
 def remove_stock(spark, folder):
-    return posting.remove_stock(books_of(spark, folder))
+    return publish.publish_removals(books_of(spark, folder), _out_dir(spark, "removals"))
 
 
 def set_reorder_levels(spark, folder):
@@ -316,15 +326,15 @@ def set_order_status(spark, folder):
 
 
 def amend_sales(spark, folder):
-    return changes.amend_sales(books_of(spark, folder)).drop("updated_at")
+    return publish.publish_amended_sales(books_of(spark, folder), _out_dir(spark, "amended_sales")).drop("updated_at")
 
 
 def delete_sales(spark, folder):
-    return changes.delete_sales(books_of(spark, folder))
+    return publish.publish_deleted_sales(books_of(spark, folder), _out_dir(spark, "deleted_sales"))
 
 
 def register_parties(spark, folder):
-    return changes.register_parties(books_of(spark, folder))
+    return publish.publish_parties(books_of(spark, folder), _out_dir(spark, "parties"))
 
 
 def assign_party_codes(spark, folder):
@@ -348,7 +358,7 @@ def apply_master_changes(spark, folder):
 
 
 def retire_warehouses(spark, folder):
-    return changes.retire_warehouses(books_of(spark, folder))
+    return publish.publish_retired_warehouses(books_of(spark, folder), _out_dir(spark, "retired_warehouses"))
 
 
 # ---------------------------------------------------------------- formatting
@@ -391,7 +401,10 @@ def check_domains(spark, folder):
 
 
 def check_unique(spark, folder):
-    return quality.check_unique(books_of(spark, folder))
+    """Sets repeated rows apart from the earliest row of their key and returns the repeated keys."""
+    books = books_of(spark, folder)
+    publish.publish_checked(books, _out_dir(spark, "unique_rows"), ["unique"])
+    return quality.check_unique(books)
 
 
 def check_references(spark, folder):
@@ -399,7 +412,10 @@ def check_references(spark, folder):
 
 
 def validate_books(spark, folder):
-    return quality.validate_books(books_of(spark, folder))
+    """Writes valid and faulty rows of every table apart and returns the number of violations."""
+    books = books_of(spark, folder)
+    publish.publish_checked(books, _out_dir(spark, "checked_books"))
+    return quality.validate_books(books)
 
 
 # ---------------------------------------------------------------- sources and sinks

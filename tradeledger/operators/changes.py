@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions.money import to_input_number
 from tradeledger.operators.sequencing import number_rows, party_code, running_last
-from tradeledger.operators.sides import SIDES
+from tradeledger.operators.sides import SALE, SIDES, Side
 from tradeledger.sources.books import Books
 from tradeledger.sources.requests import as_date, as_id, empty_to_null, requests_of
 from tradeledger.sources.schemas import MONEY, ORDER_STATUSES, PARTY_FIELDS
@@ -108,6 +108,14 @@ def amend_sales(books: Books) -> DataFrame:
         F.when(amended, F.col("_l.received_at")).otherwise(F.col("updated_at")).alias("updated_at"))
 
 
+def amended_sales_table(books: Books, amended: DataFrame) -> DataFrame:
+    """The sales with the fields that ``amend_sales`` returns; the books have no columns for fees."""
+    sales = books.sale_orders
+    new = [c for c in sales.columns if c in amended.columns]
+    return sales.select("id", *[c for c in sales.columns if c not in new]).join(
+        amended.select(new).dropDuplicates(["id"]), "id").select(sales.columns)
+
+
 def delete_sales(books: Books) -> DataFrame:
     """Deletion of sales with their lines and inflow payments.
 
@@ -119,10 +127,11 @@ def delete_sales(books: Books) -> DataFrame:
     first = (r.join(sales, r.target_id == sales._sid, "left_semi")
              .groupBy("target_id").agg(F.min(F.struct("seq", "request_id")).alias("_f"))
              .select(F.col("_f.request_id").alias("_rid")))
-    lines = books.sale_order_items.groupBy(F.col("sale_id").alias("_ls")).agg(
-        F.count(F.lit(1)).alias("_nl"))
+    # Only rows of the named sales are grouped, not the whole tables.
+    lines = (books.sale_order_items.join(r, F.col("sale_id") == r.target_id, "left_semi")
+             .groupBy(F.col("sale_id").alias("_ls")).agg(F.count(F.lit(1)).alias("_nl")))
     pays = (books.payments.filter(F.col("direction") == "inflow")
-            .groupBy(F.col("transaction_id").alias("_pt")).agg(F.count(F.lit(1)).alias("_np")))
+            .join(r, F.col("transaction_id") == r.target_id, "left_semi").groupBy(F.col("transaction_id").alias("_pt")).agg(F.count(F.lit(1)).alias("_np")))
     j = (r.join(first, r.request_id == first._rid, "left")
          .join(lines, r.target_id == lines._ls, "left")
          .join(pays, r.target_id == pays._pt, "left"))
@@ -132,9 +141,9 @@ def delete_sales(books: Books) -> DataFrame:
                     F.when(ok, F.coalesce("_np", F.lit(0))).otherwise(0).cast("long").alias("payments_removed"))
 
 
-def deleted_sales_tables(books: Books) -> dict[str, DataFrame]:
+def deleted_sales_tables(books: Books, deletions: DataFrame) -> dict[str, DataFrame]:
     """New sale_orders, sale_order_items and payments without deleted sales."""
-    gone = delete_sales(books).filter("accepted").select(F.col("target_id").alias("_gone"))
+    gone = deletions.filter("accepted").select(F.col("target_id").alias("_gone"))
     s = books.sale_orders.join(gone, F.col("id") == gone._gone, "left_anti")
     li = books.sale_order_items.join(gone, F.col("sale_id") == gone._gone, "left_anti")
     p = books.payments
@@ -178,6 +187,18 @@ def register_parties(books: Books) -> DataFrame:
                     "code"))
 
 
+def new_parties(books: Books, side: Side, registered: DataFrame) -> DataFrame:
+    """Accepted suppliers or buyers as rows of their table: active, and buyers with no credit used."""
+    kind = f"create_{side.party_type}"
+    given = {f: patched(f) for f in books.table(side.parties).columns if f in PARTY_FIELDS}
+    given |= {"code": F.col("code"), "is_active": F.lit(True)}
+    if side is SALE:
+        given |= {"credit_limit": F.coalesce(patched("credit_limit"), F.lit(0)), "credit_balance": F.lit(0)}
+    return (requests_of(books.requests, [kind]).join(registered.filter("accepted").select("request_id", "code"), "request_id")
+            .select(F.xxhash64(F.lit(kind), "request_id").alias("id"), *[v.alias(f) for f, v in given.items()],
+                    F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at")))
+
+
 def assign_party_codes(books: Books) -> DataFrame:
     """BUY- codes of accepted new buyers, continuing the count of buyers."""
     df = party_requests(books)
@@ -304,9 +325,9 @@ def retire_warehouses(books: Books) -> DataFrame:
                     reason.alias("reason"))
 
 
-def retired_warehouses_table(books: Books) -> DataFrame:
+def retired_warehouses_table(books: Books, retirements: DataFrame) -> DataFrame:
     """The warehouses table with retired sites inactive."""
-    done = retire_warehouses(books).filter("accepted").select(F.col("target_id").alias("_t"))
+    done = retirements.filter("accepted").select(F.col("target_id").alias("_t"))
     w = books.warehouses
     j = w.join(done, w.id == done._t, "left")
     return j.select(*[F.when(F.col("_t").isNotNull(), F.lit(False)).otherwise(F.col(c)).alias(c)

@@ -97,15 +97,18 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def ingest_orders(books: Books, side: Side, id_base: int = 0) -> Ingested:
+def ingest_orders(books: Books, side: Side) -> Ingested:
     """Validate create requests of one side and build headers and lines.
 
     A request is rejected whole when its party or site is absent or names
     no row (inactive rows count as present), when it has no items, or when
     any item lacks a known grain, has a quantity or price that is absent or
     not above zero, or names a unit outside kg, tonnes, bags and crates.
+    New orders get hashed ids, which stay the same when the job is repeated and do
+    not meet the numbers of orders in the books.
     """
     kind = side.create_kind
+    order_id = F.xxhash64(F.lit(kind), "request_id")
     req = requests_of(books.requests, [kind])
     heads = req.select(
         *[c for c in ("request_id", "seq", "received_at", "recorded_by")],
@@ -182,7 +185,7 @@ def ingest_orders(books: Books, side: Side, id_base: int = 0) -> Ingested:
 
     ok = v.filter(F.col("accepted"))
     headers = ok.select(
-        (F.col("request_id") + F.lit(id_base)).alias("id"), "request_id", "seq", "received_at",
+        order_id.alias("id"), "request_id", "seq", "received_at",
         F.col("party_id").alias(side.party_fk), "warehouse_id", "recorded_by",
         side.date_col, side.second_date,
         F.lit("pending").alias("status"),
@@ -192,7 +195,7 @@ def ingest_orders(books: Books, side: Side, id_base: int = 0) -> Ingested:
     ok_ids = ok.select(F.col("request_id").alias("_ok"))
     acc_lines = (lines.join(ok_ids, lines.request_id == ok_ids._ok, "left_semi")
                  .select(F.xxhash64(F.lit(side.name), "request_id", "line_no").alias("id"),
-                         (F.col("request_id") + F.lit(id_base)).alias(side.line_fk),
+                         order_id.alias(side.line_fk),
                          "request_id", "seq", "warehouse_id", "line_no", "grain_id", "quantity",
                          "unit", "quantity_kg", "price_per_kg", "subtotal",
                          *(["quality_grade"] if side is PURCHASE else []), "notes"))

@@ -32,7 +32,7 @@ from dataclasses import dataclass
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +42,7 @@ from tradeledger.operators.sequencing import running_sum, seq_bucket_width
 from tradeledger.operators.sides import PURCHASE, SALE
 from tradeledger.session import checkpoint_dir
 from tradeledger.sources.books import Books
-from tradeledger.sources.requests import as_id, requests_of
+from tradeledger.sources.requests import as_id, distinct_requests, requests_of
 from tradeledger.sources.schemas import MONEY, MOVEMENT_TYPES, SUM_MONEY
 
 KEY = ["warehouse_id", "grain_id"]
@@ -173,17 +173,14 @@ def _fold_site(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out_rows, columns=[f.name for f in FOLD_OUT.fields])
 
 
-def post_stock(spark_books: Books, commands: DataFrame, opening: DataFrame,
-               partitions: int | None = None) -> Posting:
-    """Post mixed stock commands in ``seq`` order against opening stock."""
-    spark = spark_books.spark
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The commands feed several steps; write them once to the shared
-    # checkpoint folder so upstream parsing runs once and lineage is cut.
-    checkpoint_dir(spark)
-    commands = commands.checkpoint(eager=True)
-    width = seq_bucket_width(commands)
+def _accepted(ids: DataFrame) -> DataFrame:
+    missing = F.lit(None).cast("long")
+    return ids.select("cmd_id", F.lit(True).alias("accepted"), missing.alias("short_grain_id"),
+                      missing.alias("available_c"), missing.alias("requested_c"))
+
+
+def _decide(commands: DataFrame, opening: DataFrame, width: int, partitions: int) -> DataFrame:
+    """Which commands are accepted: the certain ones at once, the rest by the fold."""
     aa = running_sum(commands, KEY, LEDGER_ORDER, "delta", "cum", width=width)
     added_first = (commands.filter(~F.col("guarded")).groupBy(*KEY)
                    .agg(F.min(F.struct("seq", "cmd_id")).alias("_added")))
@@ -201,16 +198,28 @@ def post_stock(spark_books: Books, commands: DataFrame, opening: DataFrame,
     folded = (residue.repartition(partitions, "warehouse_id")
               .sortWithinPartitions("warehouse_id", "seq", "cmd_id", "line_no")
               .mapInPandas(_fold_site, FOLD_OUT))
-    certain = (commands.select("cmd_id").distinct()
-               .join(uncertain_ids, on="cmd_id", how="left_anti")
-               .select("cmd_id", F.lit(True).alias("accepted"),
-                       F.lit(None).cast("long").alias("short_grain_id"),
-                       F.lit(None).cast("long").alias("available_c"),
-                       F.lit(None).cast("long").alias("requested_c")))
-    decisions = certain.unionByName(folded).select(
-        "cmd_id", "accepted", "short_grain_id",
-        from_cents("available_c").alias("available_kg"),
-        from_cents("requested_c").alias("requested_kg"))
+    return _accepted(commands.select("cmd_id").distinct().join(uncertain_ids, on="cmd_id", how="left_anti")).unionByName(folded)
+
+
+def post_stock(spark_books: Books, commands: DataFrame, opening: DataFrame,
+               partitions: int | None = None, guarded: bool = True) -> Posting:
+    """Post mixed stock commands in ``seq`` order against opening stock.
+
+    With ``guarded=False`` the commands only add stock and are all accepted.
+    """
+    spark = spark_books.spark
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The commands feed several steps; write them once to the shared
+    # checkpoint folder so upstream parsing runs once and lineage is cut.
+    checkpoint_dir(spark)
+    commands = commands.checkpoint(eager=True)
+    width = seq_bucket_width(commands)
+    # Movements, stock and rejects all need the decisions: make them once.
+    decisions = (_decide(commands, opening, width, partitions) if guarded else
+                 _accepted(commands.select("cmd_id").distinct())).select(
+        "cmd_id", "accepted", "short_grain_id", from_cents("available_c").alias("available_kg"),
+        from_cents("requested_c").alias("requested_kg")).checkpoint()
 
     decided = commands.join(decisions.select("cmd_id", "accepted"), on="cmd_id")
     accepted = decided.filter("accepted")
@@ -355,46 +364,41 @@ MANUAL_EDIT_NOTE = "Manual inventory edit"
 REMOVED_NOTE = "Inventory record deleted"
 
 
-def recount_movements(books: Books) -> DataFrame:
-    """Adjustment movements logged by recounts that changed the stock."""
-    rec = recount_stock(books).filter(F.col("accepted") & (F.col("difference_kg") != 0))
-    req = books.requests.select("request_id", "target_id", "received_at", "recorded_by",
-                                "seq").dropDuplicates(["request_id"])
-    inv = books.inventory.select(F.col("id").alias("target_id"), "grain_id", "warehouse_id")
-    return (rec.join(req.drop("seq"), on="request_id").join(inv, on="target_id")
-            .select(F.xxhash64(F.lit("recount"), "request_id").alias("id"), "grain_id",
-                    "warehouse_id", F.lit("adjustment").alias("movement_type"),
-                    F.lit(None).cast("long").alias("reference_id"),
-                    F.lit(None).cast("string").alias("reference_no"),
-                    F.col("difference_kg").cast(MONEY).alias("quantity_kg"),
-                    F.col("quantity_kg").cast(MONEY).alias("balance_after"),
-                    F.lit(MANUAL_EDIT_NOTE).alias("notes"), "recorded_by",
-                    F.col("received_at").alias("created_at"), "seq",
-                    F.lit(1).alias("line_no")))
-
-
-def remove_movements(books: Books) -> DataFrame:
-    """Negating adjustments logged before non-empty inventory rows are deleted."""
-    rem = remove_stock(books).filter(F.col("accepted") & (F.col("removed_kg") != 0))
-    req = books.requests.select("request_id", "target_id", "received_at",
-                                "recorded_by").dropDuplicates(["request_id"])
-    inv = books.inventory.select(F.col("id").alias("target_id"), "grain_id", "warehouse_id")
-    return (rem.join(req, on="request_id").join(inv, on="target_id")
-            .select(F.xxhash64(F.lit("remove"), "request_id").alias("id"), "grain_id",
-                    "warehouse_id", F.lit("adjustment").alias("movement_type"),
-                    F.lit(None).cast("long").alias("reference_id"),
-                    F.lit(None).cast("string").alias("reference_no"),
-                    (-F.col("removed_kg")).cast(MONEY).alias("quantity_kg"),
-                    F.lit(0).cast(MONEY).alias("balance_after"),
-                    F.lit(REMOVED_NOTE).alias("notes"), "recorded_by",
-                    F.col("received_at").alias("created_at"), "seq",
-                    F.lit(1).alias("line_no")))
-
-
-def inventory_after_removal(books: Books) -> DataFrame:
-    """The inventory table without the rows removed by requests."""
-    gone = (remove_stock(books).filter("accepted")
-            .join(books.requests.select("request_id", "target_id").dropDuplicates(["request_id"]),
-                  on="request_id").select(F.col("target_id").alias("_gone")))
+def _edited_rows(books: Books, verdicts: DataFrame) -> DataFrame:
+    """Accepted edits of inventory rows, with the row's pair and who asked when."""
+    asked = distinct_requests(books.requests, ["recount_stock", "remove_stock"]).select(
+        "request_id", F.col("target_id").alias("row_id"), "recorded_by", F.col("received_at").alias("created_at"))
+    pairs = books.inventory.select(F.col("id").alias("row_id"), "grain_id", "warehouse_id")
+    return verdicts.filter("accepted").join(asked, "request_id").join(pairs, "row_id")
+
+
+def edit_movements(books: Books, verdicts: DataFrame, change: Column, balance: Column, notes: str) -> DataFrame:
+    """The adjustments logged for edits of inventory rows that changed their stock."""
+    return _edited_rows(books, verdicts).select(
+        F.xxhash64(F.lit("edit"), "request_id").alias("id"), "grain_id", "warehouse_id",
+        F.lit("adjustment").alias("movement_type"), change.alias("quantity_kg"), balance.alias("balance_after"),
+        F.lit(notes).alias("notes"), "recorded_by", "created_at", "seq", F.lit(1).alias("line_no")).filter("quantity_kg <> 0")
+
+
+def recount_movements(books: Books, recounts: DataFrame) -> DataFrame:
+    return edit_movements(books, recounts, F.col("difference_kg"), F.col("quantity_kg"), MANUAL_EDIT_NOTE)
+
+
+def remove_movements(books: Books, removals: DataFrame) -> DataFrame:
+    return edit_movements(books, removals, -F.col("removed_kg"), F.lit(0).cast(MONEY), REMOVED_NOTE)
+
+
+def inventory_after_recounts(books: Books, recounts: DataFrame) -> DataFrame:
+    """The inventory with each recounted row as its last recount left it."""
+    last = _edited_rows(books, recounts).groupBy(F.col("row_id").alias("id")).agg(F.max_by(
+        F.struct("quantity_kg", "reorder_level", F.col("created_at").alias("last_updated")),
+        F.struct("seq", "request_id")).alias("_l"))
     inv = books.inventory
-    return inv.join(gone, inv.id == gone._gone, "left_anti")
+    return inv.join(last, "id", "left").select("id", "grain_id", "warehouse_id", *[
+        F.when(F.col("_l").isNotNull(), F.col(f"_l.{c}")).otherwise(inv[c]).cast(inv.schema[c].dataType).alias(c)
+        for c in ("quantity_kg", "reorder_level", "last_updated")])
+
+
+def inventory_after_removal(books: Books, removals: DataFrame) -> DataFrame:
+    """The inventory table without the rows removed by requests."""
+    return books.inventory.join(_edited_rows(books, removals).select(F.col("row_id").alias("id")), "id", "left_anti")

@@ -9,7 +9,9 @@ against the parent ids (distinct ids only, so a hot parent costs nothing).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeledger.sources.books import Books
@@ -197,21 +199,34 @@ def validate_books(books: Books) -> DataFrame:
     return rows.unionByName(refs).unionByName(uniq)
 
 
-def quarantine_duplicates(df: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Keep the earliest row of each key (by seq, else created_at, else id).
+RULES = ("required", "domain", "unique", "reference")
+
+
+def with_faults(books: Books, table: str, rules=RULES) -> DataFrame:
+    """The table's rows with ``faults``, an array of 'rule: column' that is empty for valid rows.
 
-    Returns (valid, quarantined).  Rows with a null key are always valid.
+    Of the rows that share a unique key the earliest (by seq, else created_at, else id)
+    is valid.  Copies of a row are numbered first, so that exactly one of them is.
+    Rows without a key are each their own group, so they do not meet in one task.
     """
-    order = [c for c in ("seq", "created_at", "id") if c in df.columns]
-    nonnull = F.lit(True)
-    for k in key:
-        nonnull = nonnull & F.col(k).isNotNull()
-    keyed = df.filter(nonnull)
-    first = keyed.groupBy(*key).agg(F.min(F.struct(*order)).alias("_first"))
-    tagged = keyed.join(first, on=key).withColumn(
-        "_keep", F.struct(*order) == F.col("_first"))
-    # Exact repeats of the first row are still repeats: keep one of them.
-    valid = tagged.filter("_keep").dropDuplicates(key).drop("_first", "_keep")
-    valid = valid.unionByName(df.filter(~nonnull))
-    dup = df.exceptAll(valid)
-    return valid, dup
+    df = books.table(table)
+    columns = df.columns
+    checks = [("required", c, v) for c, v in required_rules(table)] + [
+        ("domain", c, v) for c, v in domain_rules(df, table)]
+    if "unique" in rules:
+        order = [F.col(c) for c in ("seq", "created_at", "id") if c in columns]
+        rest = [F.col(c) for c in columns]
+        for i, key in enumerate(UNIQUE_KEYS[table]):
+            blank = reduce(Column.__or__, [F.col(k).isNull() for k in key])
+            group = Window.partitionBy(*key, F.when(blank, F.xxhash64("id", *columns))).orderBy(*order, *rest)
+            df = df.withColumn(f"_rank{i}", F.row_number().over(group))
+            rest = rest + [F.col(f"_rank{i}")]
+            checks.append(("unique", ",".join(key), ~blank & (F.col(f"_rank{i}") > 1)))
+    if "reference" in rules:
+        for child, column, parent in FOREIGN_KEYS:
+            if child == table:
+                known = books.table(parent).select(F.col("id").alias(f"_{column}")).distinct()
+                df = df.join(known, F.col(column) == F.col(f"_{column}"), "left")
+                checks.append(("reference", column, F.col(column).isNotNull() & F.col(f"_{column}").isNull()))
+    found = [F.when(fault, F.lit(f"{rule}: {name}")) for rule, name, fault in checks if rule in rules]
+    return df.select(*columns, F.array_compact(F.array(*found)).alias("faults"))

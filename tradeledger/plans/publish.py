@@ -11,16 +11,20 @@ requests adds nothing twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.operators import settlement
-from tradeledger.operators.ingest import ingest_orders, number_documents
-from tradeledger.operators.sides import SALE, Side
+from tradeledger.operators import changes, posting, quality, settlement
+from tradeledger.operators.ingest import Ingested, ingest_orders, number_documents
+from tradeledger.operators.sides import SALE, SIDES, Side
 from tradeledger.session import exists
 from tradeledger.sources.books import Books
-from tradeledger.sources.schemas import MONEY
+from tradeledger.sources.requests import distinct_requests
+from tradeledger.sources.schemas import BOOK_TABLES, MONEY
 
 
 def append_new(table: DataFrame, rows: DataFrame, key: str = "id") -> DataFrame:
@@ -44,99 +48,137 @@ def append_rows(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def written(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """A table written under ``folder``, as read back, so that what follows does not compute it again."""
+    path = os.path.join(folder, f"{name}.parquet")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_snapshot(tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write tables under ``folder`` (one sub-folder each), manifest last."""
-    spark = next(iter(tables.values())).sparkSession
-    counts = []
-    for name, df in tables.items():
-        path = os.path.join(folder, f"{name}.parquet")
-        df.write.mode("overwrite").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
-    manifest = counts[0]
-    for c in counts[1:]:
-        manifest = manifest.unionByName(c)
-    manifest.coalesce(1).write.mode("overwrite").json(os.path.join(folder, "_manifest"))
-    return spark.read.json(os.path.join(folder, "_manifest"))
+    """Write tables under ``folder`` (one sub-folder each), manifest last.
+
+    The folder must be a new one: tables that exist are an error, never replaced.
+    """
+    counts = [written(df, folder, name).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
+    manifest = reduce(DataFrame.unionByName, counts)
+    manifest.coalesce(1).write.json(os.path.join(folder, "_manifest"))
+    return manifest.sparkSession.read.json(os.path.join(folder, "_manifest"))
+
+
+def publish(results: DataFrame, folder: str, changed: Callable[[DataFrame], dict[str, DataFrame]]) -> DataFrame:
+    """Write a job's results and the tables that ``changed`` derives from them; return the results."""
+    results = written(results, folder, "results")
+    write_snapshot(changed(results), folder)
+    return results
+
+
+def new_orders(books: Books, side: Side, done: Ingested) -> DataFrame:
+    """Accepted orders that the books lack, with references that continue the count.
+
+    Totals beyond the stored column's range cannot be booked; see ``unstorable``.
+    """
+    fresh = done.headers.where(~unstorable()).join(books.table(side.orders).select("id"), "id", "left_anti")
+    return fresh.join(number_documents(books, side, accepted=fresh).select("request_id", "reference"), "request_id")
+
+
+def unstorable() -> Column:
+    return F.col("total_amount").try_cast(MONEY).isNull()
+
+
+def with_orders(books: Books, side: Side, done: Ingested, heads: DataFrame) -> dict[str, DataFrame]:
+    """The side's order and line tables with new orders appended."""
+    lines = done.lines.join(heads.select(F.col("id").alias(side.line_fk), "created_at"), side.line_fk)
+    return {side.orders: append_new(books.table(side.orders), heads),
+            side.lines: append_new(books.table(side.lines), lines)}
 
 
 def publish_ingest(books: Books, side: Side, folder: str) -> DataFrame:
-    """Append accepted orders and their lines, quarantine rejects, as a snapshot.
+    """Book accepted orders with their lines, quarantine the rest, return every verdict.
 
     Accepted headers get their PUR-/SAL- references in arrival order,
     continuing the count of existing orders; their date defaults to the day
-    the request was received, status pending and nothing paid.
+    the request was received, status pending and nothing paid.  A rerun over
+    the published books appends nothing.
     """
     done = ingest_orders(books, side)
-    refs = number_documents(books, side, accepted=done.headers)
-    headers = (done.headers.join(refs.select("request_id", "reference"), on="request_id")
-               .drop("request_id"))
-    stamps = headers.select(F.col("id").alias(side.line_fk), "created_at")
-    lines = (done.lines.drop("request_id", "seq", "warehouse_id", "subtotal")
-             .join(stamps, on=side.line_fk, how="left"))
-    orders = append_new(books.table(side.orders), headers)
-    items = append_new(books.table(side.lines), lines)
-    quarantine = done.rejects
-    return write_snapshot({side.orders: orders, side.lines: items,
-                           f"{side.orders}_quarantine": quarantine}, folder)
+    too_large = done.headers.where(unstorable()).select(
+        "request_id", "seq", F.lit(side.create_kind).alias("kind"), F.lit("total too large to book").alias("reason"))
+    return publish(done.verdicts, folder, lambda _: {
+        **with_orders(books, side, done, written(new_orders(books, side, done), folder, f"new_{side.orders}")),
+        f"{side.orders}_quarantine": done.rejects.unionByName(too_large)})
 
 
-__all__ = ["append_new", "append_rows", "write_snapshot", "publish_ingest", "publish_posting", "publish_payments"]
+@dataclass
+class Posted:
+    """What ``publish_posting`` wrote."""
+    decisions: DataFrame   # cmd_id, seq, kind, accepted, short_grain_id, available_kg, requested_kg
+    movements: DataFrame   # the new movements with request_id and balance_after
+    stock: DataFrame       # stock per pair with the kilograms added
 
 
-def publish_posting(books: Books, folder: str) -> DataFrame:
-    """Post order and adjustment requests and publish the changed books.
+STOCK_KINDS = ("purchase", "sale", "adjust")
+
+
+def publish_posting(books: Books, folder: str, kinds: Sequence[str] = STOCK_KINDS) -> Posted:
+    """Post order and adjustment requests of some kinds and publish the changed books.
 
     Writes a snapshot with: the new inventory (changed rows stamped with the
     time of their last movement), the stock ledger with one movement per
-    accepted line or adjustment and its balance after, accepted purchases
+    accepted line or adjustment, accepted purchases
     and sales with their lines and references appended, and the rejected
-    sales with available and requested kilograms.
+    requests.  Requests whose movements are in the ledger are not posted again; refused
+    ones have none, so a rerun judges them by the stock of that time.
     """
-    from tradeledger.operators import posting
-    from tradeledger.operators.sides import PURCHASE
-
-    cmds, adj = posting.stock_commands(books)
-    p = posting.post_stock(books, cmds, posting.opening_stock(books))
-    stamps = books.requests.select(F.col("request_id").alias("cmd_id"), "received_at",
-                                   "recorded_by").dropDuplicates(["cmd_id"])
-    moves = p.movements.join(stamps, on="cmd_id", how="left")
-    movements = moves.select(
-        F.xxhash64(F.lit("posting"), "cmd_id", "line_no").alias("id"), "grain_id",
-        "warehouse_id", "movement_type",
-        F.when(F.col("kind") != "adjust", F.col("cmd_id")).alias("reference_id"),
-        F.lit(None).cast("string").alias("reference_no"),
-        F.col("delta").alias("quantity_kg"), "balance_after",
-        F.lit(None).cast("string").alias("notes"), "recorded_by",
-        F.col("received_at").alias("created_at"), "seq", "line_no")
-    last_move = moves.groupBy(*posting.KEY).agg(F.max("received_at").alias("_moved"))
-    inventory = (p.inventory.join(last_move, on=posting.KEY, how="left")
-                 .select(F.coalesce("id", F.xxhash64(*posting.KEY)).alias("id"),
-                         "grain_id", "warehouse_id",
-                         F.col("quantity_kg").cast("decimal(15,2)").alias("quantity_kg"),
-                         "reorder_level",
-                         F.coalesce("_moved", "last_updated").alias("last_updated")))
-    accepted = p.decisions.filter("accepted").select(F.col("cmd_id").alias("request_id"))
-    # The stored ledger has no balance column; the posted movements are also
-    # written on their own with the balance after each of them.
-    tables = {"inventory": inventory,
-              "stock_movements": append_new(books.stock_movements, movements),
-              "posted_movements": movements}
-    for side in (PURCHASE, SALE):
-        done = ingest_orders(books, side)
-        heads = done.headers.join(accepted, on="request_id", how="left_semi")
-        refs = number_documents(books, side, accepted=heads)
-        heads = heads.join(refs.select("request_id", "reference"), on="request_id")
-        stamps_h = heads.select(F.col("id").alias(side.line_fk), "created_at")
-        lines = (done.lines.join(accepted, on="request_id", how="left_semi")
-                 .drop("request_id", "seq", "warehouse_id", "subtotal")
-                 .join(stamps_h, on=side.line_fk, how="left"))
-        tables[side.orders] = append_new(books.table(side.orders), heads.drop("request_id"))
-        tables[side.lines] = append_new(books.table(side.lines), lines)
-    tables["rejected_stock_requests"] = p.decisions.filter(~F.col("accepted"))
-    tables["rejected_adjustments"] = adj.filter(F.col("reason").isNotNull()).select(
-        "request_id", "seq", "reason")
-    return write_snapshot(tables, folder)
+    adjustments = posting.adjustment_requests(books)
+    commands = {"purchase": lambda: posting.purchase_commands(books), "sale": lambda: posting.sale_commands(books),
+                "adjust": lambda: posting.adjustment_commands(adjustments)}
+    movement_id = F.xxhash64(F.lit("posting"), "cmd_id", "line_no")
+    todo = (reduce(DataFrame.unionByName, [commands[k]() for k in kinds]).withColumn("id", movement_id)
+            .join(books.stock_movements.select("id"), "id", "left_anti").drop("id"))
+    done = posting.post_stock(books, todo, posting.opening_stock(books), guarded=set(kinds) != {"purchase"})
+    decisions = written(done.commands.select("cmd_id", "seq", "kind").distinct().join(done.decisions, "cmd_id"),
+                        folder, "decisions")
+    accepted = decisions.filter("accepted").select(F.col("cmd_id").alias("request_id"))
+
+    # The order or note that a movement names.
+    named = adjustments.select("request_id", F.lit(None).cast("long").alias("reference_id"),
+                               F.lit(None).cast("string").alias("reference_no"), "notes")
+    tables = {}
+    for side in SIDES:
+        if side.name in kinds:
+            orders = ingest_orders(books, side)
+            orders.headers = orders.headers.join(accepted, "request_id", "left_semi")
+            heads = written(new_orders(books, side, orders), folder, f"new_{side.orders}")
+            tables |= with_orders(books, side, orders, heads)
+            booked = append_new(books.table(side.orders), heads).select(F.col("id").alias("reference_id"), "reference")
+            named = named.unionByName(orders.headers.select("request_id", F.col("id").alias("reference_id"))
+                                      .join(booked, "reference_id", "left")
+                                      .select("request_id", "reference_id", F.col("reference").alias("reference_no"),
+                                              F.lit(None).cast("string").alias("notes")))
+    stamps = distinct_requests(books.requests).select("request_id", "recorded_by", F.col("received_at").alias("created_at"))
+    # The stored ledger has no balance column, so the new movements are also kept on their own with it.
+    movements = written(
+        done.movements.withColumn("id", movement_id).withColumnRenamed("cmd_id", "request_id")
+        .join(stamps, "request_id").join(named, "request_id", "left")
+        .select("id", "request_id", "grain_id", "warehouse_id", "movement_type", "reference_id", "reference_no",
+                F.col("delta").alias("quantity_kg"), "balance_after", "notes", "recorded_by", "created_at", "seq", "line_no"),
+        folder, "posted_movements")
+    stock = written(done.inventory, folder, "posted_stock")
+    last_move = movements.groupBy(*posting.KEY).agg(F.max("created_at").alias("_moved"))
+    inventory = stock.join(last_move, posting.KEY, "left").select(
+        F.coalesce("id", F.xxhash64(*posting.KEY)).alias("id"), *reversed(posting.KEY),
+        F.col("quantity_kg").cast(MONEY).alias("quantity_kg"), "reorder_level",
+        F.coalesce("_moved", "last_updated").alias("last_updated"))
+    rejected = decisions.filter("not accepted").withColumnRenamed("cmd_id", "request_id").withColumn(
+        "reason", F.lit("not enough stock"))
+    if "adjust" in kinds:
+        rejected = rejected.unionByName(adjustments.where("reason is not null").select(
+            "request_id", "seq", F.lit("adjust").alias("kind"), F.lit(False).alias("accepted"), "reason"), True)
+    write_snapshot({"inventory": inventory, "stock_movements": append_new(books.stock_movements, movements), **tables,
+                    "rejected_stock_requests": rejected}, folder)
+    return Posted(decisions, movements, stock)
 
 
 def publish_payments(books: Books, side: Side, folder: str) -> DataFrame:
@@ -176,3 +218,60 @@ def publish_payments(books: Books, side: Side, folder: str) -> DataFrame:
             "credit_balance", F.coalesce("_credit", "credit_balance").cast(MONEY)).select(buyers.columns)
     write_snapshot(tables, folder)
     return outcomes
+
+
+def _refused(verdicts: DataFrame, reason: str) -> DataFrame:
+    return verdicts.filter("not accepted").select("request_id", "seq", F.lit(reason).alias("reason"))
+
+
+def publish_recounts(books: Books, folder: str) -> DataFrame:
+    """Apply stock recounts, log what they changed, return every verdict."""
+    return publish(posting.recount_stock(books), folder, lambda done: {
+        "inventory": posting.inventory_after_recounts(books, done),
+        "stock_movements": append_new(books.stock_movements, posting.recount_movements(books, done)),
+        "rejected_recounts": _refused(done, "unknown stock row or negative quantity")})
+
+
+def publish_removals(books: Books, folder: str) -> DataFrame:
+    """Remove stock rows, log what they still held, return every verdict."""
+    return publish(posting.remove_stock(books), folder, lambda done: {
+        "inventory": posting.inventory_after_removal(books, done),
+        "stock_movements": append_new(books.stock_movements, posting.remove_movements(books, done)),
+        "rejected_removals": _refused(done, "no such stock row")})
+
+
+def publish_deleted_sales(books: Books, folder: str) -> DataFrame:
+    """Delete sales with their lines and payments; stock, ledger and credit stay."""
+    return publish(changes.delete_sales(books), folder, lambda done: changes.deleted_sales_tables(books, done))
+
+
+def publish_retired_warehouses(books: Books, folder: str) -> DataFrame:
+    return publish(changes.retire_warehouses(books), folder, lambda done: {
+        "warehouses": changes.retired_warehouses_table(books, done)})
+
+
+def publish_amended_sales(books: Books, folder: str) -> DataFrame:
+    """Amend sales, keep the refused amendments with their reasons, return every sale."""
+    return publish(changes.amend_sales(books), folder, lambda done: {
+        "sale_orders": changes.amended_sales_table(books, done),
+        "rejected_amendments": changes.amend_requests(books).where("reason is not null").select(
+            "request_id", "seq", "target_id", "reason")})
+
+
+def publish_parties(books: Books, folder: str) -> DataFrame:
+    """Add accepted suppliers and buyers to the books, return every verdict."""
+    return publish(changes.register_parties(books), folder, lambda done: {
+        **{s.parties: append_new(books.table(s.parties), changes.new_parties(books, s, done)) for s in SIDES},
+        "rejected_parties": changes.party_requests(books).where("reason is not null").select(
+            "request_id", "seq", "kind", "reason")})
+
+
+def publish_checked(books: Books, folder: str, rules: Sequence[str] = quality.RULES) -> None:
+    """Write every book table with its valid rows and its faulty rows, with their reasons, apart.
+
+    Each table is written once, in the folders ``state=valid`` and ``state=faulty``.
+    """
+    for name in BOOK_TABLES:
+        (quality.with_faults(books, name, rules).withColumn(
+            "state", F.when(F.size("faults") == 0, "valid").otherwise("faulty"))
+         .write.partitionBy("state").parquet(os.path.join(folder, f"{name}.parquet")))
