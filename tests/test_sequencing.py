@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tradeledger.operators.sequencing import (
-    document_number, number_rows, party_code, running_last, running_sum)
+    document_number, in_ranges, number_rows, party_code, running_last, running_sum, seq_ranges)
 
 
 def _frame(spark, n=3000, seed=3):
@@ -23,16 +23,24 @@ def test_running_sum_matches_window(spark):
     df = _frame(spark)
     w = Window.partitionBy("k").orderBy("seq", "id").rowsBetween(Window.unboundedPreceding, 0)
     expected = {r["id"]: r["s"] for r in df.withColumn("s", F.coalesce(F.sum("v").over(w), F.lit(0))).collect()}
-    for width in (1, 997, 50_000, 20_000_000):
-        got = {r["id"]: r["s"] for r in running_sum(df, ["k"], ["seq", "id"], "v", "s", width=width).collect()}
+    for rows in (30, 700, 5000):
+        ranges = seq_ranges(df, rows=rows)
+        got = {r["id"]: r["s"] for r in running_sum(df.union(df), ["k"], ["seq", "id"], "v", "s", ranges=ranges,
+                                                    copies_of="id").collect()}
         assert got == expected
 
 
+def test_one_far_off_number_leaves_the_rest_spread(spark):
+    df = spark.range(1000).selectExpr("id + 170000000000000000 AS seq").union(spark.sql("SELECT 9000000000000000000L"))
+    sizes = [r["count"] for r in in_ranges(df, seq_ranges(df, rows=100)).groupBy("_bucket").count().collect()]
+    assert len(sizes) >= 9 and max(sizes) <= 200
+
+
 def test_running_last_matches_window(spark):
     df = _frame(spark)
     w = Window.partitionBy("k").orderBy("seq", "id").rowsBetween(Window.unboundedPreceding, -1)
     expected = {r["id"]: r["l"] for r in df.withColumn("l", F.last("v", ignorenulls=True).over(w)).collect()}
-    got = {r["id"]: r["l"] for r in running_last(df, ["k"], ["seq", "id"], "v", "l", width=4099,
+    got = {r["id"]: r["l"] for r in running_last(df, ["k"], ["seq", "id"], "v", "l", ranges=seq_ranges(df, rows=200),
                                                  inclusive=False).collect()}
     assert got == expected
 

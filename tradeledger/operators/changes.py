@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.functions.money import to_input_number
-from tradeledger.operators.sequencing import number_rows, party_code, running_last
+from tradeledger.operators.sequencing import number_rows, party_code, running_last, seq_ranges
 from tradeledger.operators.sides import SALE, SIDES, Side
 from tradeledger.sources.books import Books
 from tradeledger.sources.requests import as_date, as_id, empty_to_null, requests_of
@@ -175,9 +175,10 @@ def register_parties(books: Books) -> DataFrame:
     for kind, table, prefix in (("create_supplier", "suppliers", "SUP"),
                                 ("create_buyer", "buyers", "BUY")):
         existing = books.table(table).agg(F.count(F.lit(1)).alias("_existing"))
+        ranges = seq_ranges(books.requests.filter(F.col("kind") == kind))
         ok = df.filter((F.col("kind") == kind) & F.col("reason").isNull()).select(
             "request_id", "seq")
-        numbered = number_rows(ok, ["seq", "request_id"], "_i").crossJoin(existing)
+        numbered = number_rows(ok, ["seq", "request_id"], "_i", ranges=ranges).crossJoin(existing)
         parts.append(numbered.select("request_id", party_code(
             prefix, F.col("_i") + F.col("_existing")).alias("code"),
             (F.col("_i") + F.col("_existing")).alias("n")))
@@ -205,7 +206,8 @@ def assign_party_codes(books: Books) -> DataFrame:
     existing = books.buyers.agg(F.count(F.lit(1)).alias("_existing"))
     ok = df.filter((F.col("kind") == "create_buyer") & F.col("reason").isNull()).select(
         "request_id", "seq")
-    numbered = number_rows(ok, ["seq", "request_id"], "_i").crossJoin(existing)
+    ranges = seq_ranges(books.requests.filter(F.col("kind") == "create_buyer"))
+    numbered = number_rows(ok, ["seq", "request_id"], "_i", ranges=ranges).crossJoin(existing)
     n = (F.col("_i") + F.col("_existing")).cast("long")
     return numbered.select("request_id", "seq", n.alias("n"), party_code("BUY", n).alias("code"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions.money import (
     is_known_unit, line_subtotal, quantity_kg, stored_price, stored_quantity, to_input_number)
-from tradeledger.operators.sequencing import document_number, number_rows
+from tradeledger.operators.sequencing import document_number, number_rows, seq_ranges
 from tradeledger.operators.sides import PURCHASE, SALE, Side
 from tradeledger.sources.books import Books
 from tradeledger.sources.requests import as_date, as_id, received_day, requests_of
@@ -222,7 +222,8 @@ def number_documents(books: Books, side: Side = PURCHASE, accepted: DataFrame |
     if accepted is None:
         accepted = ingest_orders(books, side).headers
     numbered = number_rows(accepted.select("request_id", "seq", "received_at"),
-                           ["seq", "request_id"], "n")
+                           ["seq", "request_id"], "n",
+                           ranges=seq_ranges(books.requests.filter(F.col("kind") == side.create_kind)))
     if existing is None:
         count = books.table(side.orders).agg(F.count(F.lit(1)).alias("_existing"))
         numbered = numbered.crossJoin(count).withColumn("n", F.col("n") + F.col("_existing"))

@@ -3,7 +3,7 @@
 The movement table is the largest table of the books and one
 (grain, warehouse) pair holds a large share of it, so balances use the
 skew-safe ``running_sum`` and snapshots use plain aggregates (map-side
-combined).  Repeated rows (same id) are dropped first; they are exact copies.
+combined).  Repeated rows (same id) count once; they are exact copies.
 """
 
 from __future__ import annotations
@@ -23,10 +23,9 @@ def distinct_movements(books: Books) -> DataFrame:
 
 def running_stock_balance(books: Books) -> DataFrame:
     """Balance after every movement per (grain, warehouse), from zero."""
-    m = distinct_movements(books).select("id", "grain_id", "warehouse_id", "seq", "line_no",
-                                         "quantity_kg")
+    m = books.stock_movements.select("id", "grain_id", "warehouse_id", "seq", "line_no", "quantity_kg")
     run = running_sum(m, ["grain_id", "warehouse_id"], ["seq", "line_no", "id"],
-                      "quantity_kg", "balance_after")
+                      "quantity_kg", "balance_after", copies_of="id")
     return run.select("id", "grain_id", "warehouse_id", "seq", "line_no", "quantity_kg",
                       F.col("balance_after").cast(SUM_MONEY).alias("balance_after"))
 

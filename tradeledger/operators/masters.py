@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.operators.sequencing import running_last, running_lasts, running_sum, seq_bucket_width
+from tradeledger.operators.sequencing import running_last, running_lasts, running_sum, seq_ranges
 from tradeledger.session import checkpoint_dir
 from tradeledger.sources.books import Books
 from tradeledger.sources.requests import empty_to_null
@@ -47,7 +47,7 @@ def _changes(books: Books, changes: DataFrame, what: str) -> DataFrame:
     return found.select(*ORDER, "received_at", "kind", "row_id", "reason", *FIELDS[what])
 
 
-def _names_taken(grains: DataFrame, naming: DataFrame, width: int) -> DataFrame:
+def _names_taken(grains: DataFrame, naming: DataFrame, ranges: list[float]) -> DataFrame:
     """Whether another grain holds the name that a change gives, at that moment.
 
     A change counts as made if its ``taken`` is false.  Whether it is depends on
@@ -61,13 +61,13 @@ def _names_taken(grains: DataFrame, naming: DataFrame, width: int) -> DataFrame:
     named = (naming.select(start.columns).unionByName(start).crossJoin(first)
              .select("change_id", F.coalesce("seq", F.col("first") - 1).alias("seq"), "row_id", "name", "taken"))
     named = running_last(named, ["row_id"], ORDER, F.when(~F.col("taken"), F.col("name")), "held",
-                         width=width, inclusive=False)
+                         ranges=ranges, inclusive=False)
     # The row leaves its old name and takes the new one; a question counts holders and changes none.
     steps = F.explode(F.array(
         F.struct(F.col("held").alias("at"), F.when(F.col("taken"), 0).otherwise(-1).alias("step"), F.lit(0).alias("part")),
         F.struct(F.col("name").alias("at"), F.when(F.col("taken"), 0).otherwise(1).alias("step"), F.lit(1).alias("part"))))
     counted = running_sum(named.select("*", steps.alias("s")).select(*ORDER, "held", "s.*").where("at is not null"),
-                          ["at"], [*ORDER, "part"], "step", "holders", width=width)
+                          ["at"], [*ORDER, "part"], "step", "holders", ranges=ranges)
     others = F.col("holders") - F.col("step") - F.when((F.col("held") == F.col("at")) & (F.col("step") == 0), 1).otherwise(0)
     return counted.where("part = 1 and change_id is not null").select("change_id", (others > 0).alias("taken"))
 
@@ -76,9 +76,9 @@ def _settled_names(grains: DataFrame, naming: DataFrame) -> DataFrame:
     """change_id and taken of all changes that give a grain a name."""
     checkpoint_dir(grains.sparkSession)
     naming = naming.select(*ORDER, "row_id", "name", F.lit(False).alias("taken")).checkpoint()
-    width = seq_bucket_width(naming)
+    ranges = seq_ranges(naming)
     while True:
-        found = _names_taken(grains, naming, width).withColumnRenamed("taken", "now")
+        found = _names_taken(grains, naming, ranges).withColumnRenamed("taken", "now")
         after = naming.join(found, "change_id").checkpoint()
         naming = after.drop("taken").withColumnRenamed("now", "taken")
         if after.where("taken <> now").isEmpty():

@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from tradeledger.functions.money import from_cents, to_cents, to_input_number
 from tradeledger.operators.ingest import ingest_orders
-from tradeledger.operators.sequencing import running_sum, seq_bucket_width
+from tradeledger.operators.sequencing import running_sum, seq_ranges
 from tradeledger.operators.sides import PURCHASE, SALE
 from tradeledger.session import checkpoint_dir
 from tradeledger.sources.books import Books
@@ -179,9 +179,9 @@ def _accepted(ids: DataFrame) -> DataFrame:
                       missing.alias("available_c"), missing.alias("requested_c"))
 
 
-def _decide(commands: DataFrame, opening: DataFrame, width: int, partitions: int) -> DataFrame:
+def _decide(commands: DataFrame, opening: DataFrame, ranges: list[float], partitions: int) -> DataFrame:
     """Which commands are accepted: the certain ones at once, the rest by the fold."""
-    aa = running_sum(commands, KEY, LEDGER_ORDER, "delta", "cum", width=width)
+    aa = running_sum(commands, KEY, LEDGER_ORDER, "delta", "cum", ranges=ranges)
     added_first = (commands.filter(~F.col("guarded")).groupBy(*KEY)
                    .agg(F.min(F.struct("seq", "cmd_id")).alias("_added")))
     before_row = F.coalesce(F.struct("seq", "cmd_id") < F.col("_added"), F.lit(True))
@@ -214,16 +214,16 @@ def post_stock(spark_books: Books, commands: DataFrame, opening: DataFrame,
     # checkpoint folder so upstream parsing runs once and lineage is cut.
     checkpoint_dir(spark)
     commands = commands.checkpoint(eager=True)
-    width = seq_bucket_width(commands)
+    ranges = seq_ranges(commands)
     # Movements, stock and rejects all need the decisions: make them once.
-    decisions = (_decide(commands, opening, width, partitions) if guarded else
+    decisions = (_decide(commands, opening, ranges, partitions) if guarded else
                  _accepted(commands.select("cmd_id").distinct())).select(
         "cmd_id", "accepted", "short_grain_id", from_cents("available_c").alias("available_kg"),
         from_cents("requested_c").alias("requested_kg")).checkpoint()
 
     decided = commands.join(decisions.select("cmd_id", "accepted"), on="cmd_id")
     accepted = decided.filter("accepted")
-    moved = running_sum(accepted, KEY, LEDGER_ORDER, "delta", "cum", width=width)
+    moved = running_sum(accepted, KEY, LEDGER_ORDER, "delta", "cum", ranges=ranges)
     movements = (moved.join(opening, on=KEY, how="left")
                  .withColumn("balance_after",
                              (F.coalesce("opening", F.lit(0)) + F.col("cum")).cast(SUM_MONEY))
@@ -311,10 +311,10 @@ def recount_stock(books: Books) -> DataFrame:
     df = df.withColumn("accepted", F.col("inv_id").isNotNull()
                        & F.coalesce(F.col("q") >= 0, F.lit(True)))
     ok = df.filter("accepted")
-    width = seq_bucket_width(ok)
+    ranges = seq_ranges(ok)
     order = ["seq", "request_id"]
-    ok = running_last(ok, ["target_id"], order, "q", "_prev_q", width=width, inclusive=False)
-    ok = running_last(ok, ["target_id"], order, "lvl", "_prev_lvl", width=width, inclusive=False)
+    ok = running_last(ok, ["target_id"], order, "q", "_prev_q", ranges=ranges, inclusive=False)
+    ok = running_last(ok, ["target_id"], order, "lvl", "_prev_lvl", ranges=ranges, inclusive=False)
     old_q = F.coalesce(F.col("_prev_q"), F.col("q0"))
     ok = ok.select("request_id",
                    F.coalesce(F.col("q"), old_q).cast(SUM_MONEY).alias("quantity_kg"),

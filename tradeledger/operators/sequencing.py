@@ -5,7 +5,7 @@ row of a key to one task; when one key holds a large share of the rows (one
 stock pair holds a tenth of the ledger), that task becomes the job.  Here a
 running total is computed in two levels:
 
-1. rows are cut into ``seq`` buckets; a window partitioned by
+1. rows are cut into ``seq`` ranges of about equal row counts (buckets); a window partitioned by
    (key, bucket) gives the total inside each bucket, so a hot key is spread
    over as many tasks as it has buckets;
 2. per-(key, bucket) sums (a map-side combined aggregate, tiny) get an
@@ -17,41 +17,55 @@ construction with a value of 1 and no key.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+ROWS_PER_RANGE = 1_000_000
+MAX_RANGES = 10_000
 
 
-def seq_bucket_width(df: DataFrame, seq_col: str = "seq", buckets: int = DEFAULT_BUCKETS) -> int:
-    """Width of ``seq`` buckets giving about ``buckets`` of them.
+def seq_ranges(df: DataFrame, seq_col: str = "seq", rows: int = ROWS_PER_RANGE) -> list[float]:
+    """Bounds that cut ``seq`` into ranges of about ``rows`` rows each.
 
-    One aggregate returning two numbers; nothing else reaches the driver.
+    They follow the rows, not the numbers, so one far-off ``seq`` costs one range.
+    Pass a stored table: it is read for this one column, and nothing else reaches
+    the driver.  Any bounds give right totals; these only spread the work.
     """
-    row = df.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(1, -(-span // max(1, buckets)))
+    seq = F.col(seq_col).cast("double")
+    n = min(MAX_RANGES, df.count() // rows + 1)
+    inner = [] if n == 1 else df.agg(F.percentile_approx(seq, [i / n for i in range(1, n)], 100 * n)).first()[0]
+    return [-math.inf, *sorted(set(inner or [])), math.inf]
 
 
-def bucket_of(seq: Column, width: int) -> Column:
-    return F.floor(seq / F.lit(width)).cast("long")
+def in_ranges(df: DataFrame, ranges: list[float], seq_col: str = "seq", out: str = "_bucket") -> DataFrame:
+    """The number of each row's range.  Doubles keep the order of ``seq``, which is all that is needed."""
+    if len(ranges) == 2:
+        return df.withColumn(out, F.lit(0.0))
+    cut = Bucketizer(splits=ranges, inputCol="_seq", outputCol=out, handleInvalid="keep")
+    return cut.transform(df.withColumn("_seq", F.col(seq_col).cast("double"))).drop("_seq")
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: Column | str,
-                out: str, seq_col: str = "seq", width: int | None = None,
-                inclusive: bool = True) -> DataFrame:
+                out: str, seq_col: str = "seq", ranges: list[float] | None = None,
+                inclusive: bool = True, copies_of: str | None = None) -> DataFrame:
     """``out`` = sum of ``value`` over rows of the same keys up to this row.
 
     ``order`` must start with ``seq_col`` and be a total order within a key.
-    With ``inclusive=False`` the current row is left out.
+    With ``inclusive=False`` the current row is left out.  If rows may be stored
+    more than once, ``copies_of`` names their id, which ``order`` must end with:
+    copies then lie side by side and only the first is kept, without another shuffle.
     """
-    if width is None:
-        width = seq_bucket_width(df, seq_col)
+    ranges = ranges or seq_ranges(df, seq_col)
     v = F.col(value) if isinstance(value, str) else value
     b = "_bucket"
-    staged = df.withColumn(b, bucket_of(F.col(seq_col), width)).withColumn("_v", v)
+    staged = in_ranges(df, ranges, seq_col, b)
+    if copies_of:
+        before = F.lag(copies_of).over(Window.partitionBy(*keys, b).orderBy(*order))
+        staged = staged.withColumn("_copy", F.col(copies_of).eqNullSafe(before)).where("not _copy").drop("_copy")
+    staged = staged.withColumn("_v", v)
     upto = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(*keys, b).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, upto))
@@ -66,24 +80,23 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: Column
 
 
 def running_last(df: DataFrame, keys: list[str], order: list[str], value: Column | str,
-                 out: str, seq_col: str = "seq", width: int | None = None,
+                 out: str, seq_col: str = "seq", ranges: list[float] | None = None,
                  inclusive: bool = True) -> DataFrame:
     """``out`` = the last non-null ``value`` of the same keys up to this row."""
-    return running_lasts(df, keys, order, {out: value}, seq_col, width, inclusive)
+    return running_lasts(df, keys, order, {out: value}, seq_col, ranges, inclusive)
 
 
 def running_lasts(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Column | str],
-                  seq_col: str = "seq", width: int | None = None, inclusive: bool = True) -> DataFrame:
+                  seq_col: str = "seq", ranges: list[float] | None = None, inclusive: bool = True) -> DataFrame:
     """For each name in ``values``, the last non-null value of the same keys up to this row.
 
     Two levels as in ``running_sum``: the last value inside the row's bucket,
     else the last value of the latest earlier bucket that has one.
     """
-    if width is None:
-        width = seq_bucket_width(df, seq_col)
+    ranges = ranges or seq_ranges(df, seq_col)
     b = "_bucket"
     names = {out: (f"_v{i}", f"_carry{i}") for i, out in enumerate(values)}
-    staged = df.select("*", bucket_of(F.col(seq_col), width).alias(b), F.struct(*order).alias("_ord"),
+    staged = in_ranges(df, ranges, seq_col, b).select("*", F.struct(*order).alias("_ord"),
                        *[(F.col(v) if isinstance(v, str) else v).alias(names[out][0]) for out, v in values.items()])
     upto = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(*keys, b).orderBy(*order)
@@ -100,9 +113,9 @@ def running_lasts(df: DataFrame, keys: list[str], order: list[str], values: dict
 
 
 def number_rows(df: DataFrame, order: list[str], out: str, start: Column | int = 0,
-                seq_col: str = "seq", keys: list[str] | None = None) -> DataFrame:
+                seq_col: str = "seq", keys: list[str] | None = None, ranges: list[float] | None = None) -> DataFrame:
     """Gap-free 1-based numbers in ``order`` (plus ``start``), per key if given."""
-    numbered = running_sum(df, keys or [], order, F.lit(1).cast("long"), out, seq_col)
+    numbered = running_sum(df, keys or [], order, F.lit(1).cast("long"), out, seq_col, ranges)
     s = F.lit(start) if isinstance(start, int) else start
     return numbered.withColumn(out, (F.col(out) + s).cast("long"))
 
