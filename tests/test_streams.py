@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tradeledger.operators import ingest, reports, settlement
+from tradeledger.operators import ingest, posting, reports, settlement
 from tradeledger.operators.sides import PURCHASE, SALE, SIDES
 from tradeledger.sources.books import Books
 from tradeledger.streaming import streams
@@ -66,3 +66,17 @@ def test_order_totals_stream_equals_batch(spark, books):
     expected = reports.order_totals(books).filter(F.col("line_count") > 0)
     assert _set(got.withColumnRenamed("order_id", "id"), ["side", "id", "total_amount", "line_count"]) \
         == _set(expected, ["side", "id", "total_amount", "line_count"])
+
+
+def test_stock_stream_keeps_balances_and_shortages(spark, books):
+    root = tempfile.mkdtemp(prefix="stream-")
+    streams.stream_stock_ledger(spark, books, _inbox(books, "requests", root), os.path.join(root, "s"), max_files=1)
+    lines = streams.stock_movements(spark, os.path.join(root, "s"))
+    cmds, _ = posting.stock_commands(books)
+    batch = posting.post_stock(books, cmds, posting.opening_stock(books))
+    columns = ["cmd_id", "line_no", "balance_after"]
+    assert sorted(map(tuple, lines.filter("accepted").select(columns).collect())) == sorted(
+        map(tuple, batch.movements.select(columns).collect()))
+    short = ["cmd_id", "short_grain_id", "available_kg", "requested_kg"]
+    assert sorted(map(tuple, lines.filter("not accepted").select(short).distinct().collect())) == sorted(
+        map(tuple, batch.decisions.filter("not accepted").select(short).collect()))

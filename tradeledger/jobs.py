@@ -515,46 +515,38 @@ def _stream_state(spark, name: str) -> str:
     return scratch_path(spark, "streams", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-STREAM_FILES = 4
-
-
-def _inbox(books: Books, table: str, state: str) -> str:
-    """Land a table in an inbox folder as several files, one micro-batch each."""
-    path = os.path.join(state, f"inbox_{table}")
-    books.table(table).repartition(STREAM_FILES).write.mode("overwrite").parquet(path)
-    return path
+def _source(books: Books, table: str) -> str:
+    """A stored table as a stream source.  As a pattern, a single file will do; a plain path must be a folder."""
+    folder, name = os.path.split(books.path(table))
+    return os.path.join(folder, f"{{{name}}}")
 
 
 def stream_order_totals(spark, folder):
     b = books_of(spark, folder)
     state = _stream_state(spark, "order_totals")
-    sources = {s.name: _inbox(b, s.lines, state) for s in (PURCHASE, SALE)}
-    return streams.stream_order_totals(spark, sources, state, max_files=1)
+    sources = {s.name: _source(b, s.lines) for s in (PURCHASE, SALE)}
+    return streams.stream_order_totals(spark, sources, state)
 
 
 def stream_ingest_orders(spark, folder):
     b = books_of(spark, folder)
     state = _stream_state(spark, "ingest")
-    return streams.stream_ingest_orders(spark, b, _inbox(b, "requests", state), state,
-                                        max_files=1)
+    return streams.stream_ingest_orders(spark, b, _source(b, "requests"), state)
 
 
 def stream_settlement(spark, folder):
     b = books_of(spark, folder)
     state = _stream_state(spark, "settlement")
-    return streams.stream_settlement(spark, b, _inbox(b, "requests", state), state,
-                                     max_files=1)
+    return streams.stream_settlement(spark, b, _source(b, "requests"), state)
 
 
 def stream_payment_ledger(spark, folder):
     b = books_of(spark, folder)
     state = _stream_state(spark, "payments")
-    return streams.stream_payment_ledger(spark, b, _inbox(b, "requests", state), state,
-                                         max_files=1)
+    return streams.stream_payment_ledger(spark, b, _source(b, "requests"), state)
 
 
 def stream_stock_ledger(spark, folder):
     b = books_of(spark, folder)
     state = _stream_state(spark, "stock")
-    return streams.stream_stock_ledger(spark, b, _inbox(b, "requests", state), state,
-                                       max_files=1)
+    return streams.stream_stock_ledger(spark, b, _source(b, "requests"), state)

@@ -5,8 +5,8 @@ may be delivered twice and may arrive after requests with a larger ``seq``.
 Every stream here gives the same final result as its batch job, whatever
 the batch sizes, and survives a stop and restart:
 
-* each micro-batch first appends its new, not yet seen rows to a **log**
-  folder keyed by the batch id (``foreachBatch``; a replayed batch
+* Spark's state drops rows that were delivered before; each micro-batch first
+  appends the rest to a **log** folder keyed by the batch id (``foreachBatch``; a replayed batch
   overwrites its own folder, so nothing is counted twice);
 * it then recomputes, with the batch job itself, the results that the new
   rows can change, and writes them to a **result** folder keyed by the batch
@@ -56,18 +56,16 @@ def request_stream(spark: SparkSession, source: str, kinds: list[str],
     return reader.parquet(source).filter(F.col("kind").isin(kinds))
 
 
-def _new_rows(batch: DataFrame, log_dir: str, key: str, batch_id: int) -> DataFrame:
-    """Rows of a micro-batch not seen in an earlier batch, each once."""
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
-    if exists(spark, log_dir):
-        seen = spark.read.parquet(log_dir).filter(F.col("batch") < batch_id).select(key)
-        fresh = fresh.join(seen, on=key, how="left_anti")
-    return fresh
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, key: str, handler, checkpoint: str) -> None:
+    """Hand every row to ``handler`` once, by its key.
+
+    Keys seen are Spark's state: they have no expiry, so they are kept on disk, not in memory.
+    """
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    q = (stream.dropDuplicates([key]).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -79,24 +77,17 @@ def stream_order_totals(spark: SparkSession, sources: dict[str, str], state: str
     """Order totals kept current from streams of inserted order lines."""
     results = []
     for side in SIDES:
-        log_dir = os.path.join(state, f"{side.name}_lines")
         delta_dir = os.path.join(state, f"{side.name}_deltas")
 
-        def handle(batch: DataFrame, batch_id: int, log_dir=log_dir, delta_dir=delta_dir,
-                   side=side) -> None:
-            fresh = _new_rows(batch, log_dir, "id", batch_id).select(
-                "id", F.col(side.line_fk).alias("order_id"),
-                line_subtotal().alias("subtotal"))
-            _write_batch(fresh, log_dir, batch_id)
-            logged = spark.read.parquet(os.path.join(log_dir, f"batch={batch_id}"))
-            _write_batch(logged.groupBy("order_id").agg(
-                F.sum("subtotal").alias("delta"), F.count(F.lit(1)).alias("lines")),
+        def handle(batch: DataFrame, batch_id: int, delta_dir=delta_dir, side=side) -> None:
+            _write_batch(batch.groupBy(F.col(side.line_fk).alias("order_id")).agg(
+                F.sum(line_subtotal()).alias("delta"), F.count(F.lit(1)).alias("lines")),
                 delta_dir, batch_id)
 
         reader = spark.readStream.schema(TABLE_SCHEMAS[side.lines])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        _run(reader.parquet(sources[side.name]), handle,
+        _run(reader.parquet(sources[side.name]), "id", handle,
              os.path.join(state, f"{side.name}_checkpoint"))
         if exists(spark, delta_dir):
             results.append(spark.read.parquet(delta_dir).groupBy("order_id").agg(
@@ -114,25 +105,33 @@ def stream_order_totals(spark: SparkSession, sources: dict[str, str], state: str
 
 def stream_ingest_orders(spark: SparkSession, books: Books, source: str, state: str,
                          max_files: int | None = None) -> DataFrame:
-    """Order requests validated as they arrive; accepted and rejected apart."""
+    """Order requests validated as they arrive.
+
+    Below ``state``, accepted orders and lines are written in folders named after their
+    tables, for posting, and rejected requests with their reasons in ``quarantine``.
+    """
     log_dir = os.path.join(state, "log")
     out_dir = os.path.join(state, "verdicts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_rows(batch, log_dir, "request_id", batch_id)
-        _write_batch(fresh, log_dir, batch_id)
+        _write_batch(batch, log_dir, batch_id)
         logged = spark.read.parquet(os.path.join(log_dir, f"batch={batch_id}")).drop("batch")
         b = books.with_tables(requests=logged)
         parts = []
         for side in SIDES:
             done = ingest.ingest_orders(b, side)
+            _write_batch(done.headers, os.path.join(state, side.orders), batch_id)
+            _write_batch(done.lines, os.path.join(state, side.lines), batch_id)
             parts.append(done.verdicts.select("request_id", "seq", F.lit(side.create_kind)
                                               .alias("kind"), "accepted", "total_amount",
                                               "reason"))
-        _write_batch(parts[0].unionByName(parts[1]), out_dir, batch_id)
+        verdicts = parts[0].unionByName(parts[1])
+        _write_batch(verdicts, out_dir, batch_id)
+        _write_batch(spark.read.parquet(os.path.join(out_dir, f"batch={batch_id}")).filter("not accepted"),
+                     os.path.join(state, "quarantine"), batch_id)
 
     kinds = [PURCHASE.create_kind, SALE.create_kind]
-    _run(request_stream(spark, source, kinds, max_files), handle,
+    _run(request_stream(spark, source, kinds, max_files), "request_id", handle,
          os.path.join(state, "checkpoint"))
     return latest_per_key(spark.read.parquet(out_dir), ["request_id"]).select(
         "request_id", "seq", "kind", "accepted", "total_amount")
@@ -146,8 +145,7 @@ def _settled(spark: SparkSession, books: Books, source: str, state: str, max_fil
     out_dir = os.path.join(state, "outcomes")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_rows(batch, log_dir, "request_id", batch_id)
-        _write_batch(fresh, log_dir, batch_id)
+        _write_batch(batch, log_dir, batch_id)
         log = spark.read.parquet(log_dir).filter(F.col("batch") <= batch_id).drop("batch")
         new = spark.read.parquet(os.path.join(log_dir, f"batch={batch_id}"))
         parts = []
@@ -159,7 +157,7 @@ def _settled(spark: SparkSession, books: Books, source: str, state: str, max_fil
         _write_batch(parts[0].unionByName(parts[1]), out_dir, batch_id)
 
     kinds = [PURCHASE.pay_kind, SALE.pay_kind]
-    _run(request_stream(spark, source, kinds, max_files), handle,
+    _run(request_stream(spark, source, kinds, max_files), "request_id", handle,
          os.path.join(state, "checkpoint"))
     return latest_per_key(spark.read.parquet(out_dir), ["request_id"])
 
@@ -205,15 +203,15 @@ def stream_stock_ledger(spark: SparkSession, books: Books, source: str, state: s
     accepted movements before it (kept in the movement log), and only the
     site's commands from that point on are posted again.  Commands that
     arrive in order therefore cost only their own posting; a late command
-    re-posts its site from its own ``seq``.
+    re-posts its site from its own ``seq``.  ``stock_movements`` reads the
+    movements and refusals that the stream wrote.
     """
     log_dir = os.path.join(state, "log")
     out_dir = os.path.join(state, "verdicts")
     mov_dir = os.path.join(state, "movements")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_rows(batch, log_dir, "request_id", batch_id)
-        _write_batch(fresh, log_dir, batch_id)
+        _write_batch(batch, log_dir, batch_id)
         log = _site_of(spark.read.parquet(log_dir).filter(F.col("batch") <= batch_id)
                        .drop("batch"))
         new = _site_of(spark.read.parquet(os.path.join(log_dir, f"batch={batch_id}")))
@@ -235,8 +233,10 @@ def stream_stock_ledger(spark: SparkSession, books: Books, source: str, state: s
         cmds, _adj = posting.stock_commands(b)
         p = posting.post_stock(b, cmds, opening)
         decided = p.decisions.select("cmd_id", "accepted")
-        moves = p.commands.join(decided, on="cmd_id").select(
-            "cmd_id", "line_no", "warehouse_id", "grain_id", "seq", "accepted",
+        balances = p.movements.select("cmd_id", "line_no", "balance_after")
+        moves = p.commands.join(p.decisions, on="cmd_id").join(balances, ["cmd_id", "line_no"], "left").select(
+            "cmd_id", "line_no", "kind", "movement_type", "warehouse_id", "grain_id", "seq", "accepted",
+            "balance_after", "short_grain_id", "available_kg", "requested_kg",
             F.when(F.col("accepted"), F.col("delta")).otherwise(F.lit(0))
             .cast(SUM_MONEY).alias("delta"))
         _write_batch(moves, mov_dir, batch_id)
@@ -246,12 +246,18 @@ def stream_stock_ledger(spark: SparkSession, books: Books, source: str, state: s
                                    (F.col("valid") & F.coalesce(F.col("accepted"), F.lit(False)))
                                    .alias("accepted")), out_dir, batch_id)
 
-    _run(request_stream(spark, source, STOCK_KINDS, max_files), handle,
+    _run(request_stream(spark, source, STOCK_KINDS, max_files), "request_id", handle,
          os.path.join(state, "checkpoint"))
     return latest_per_key(spark.read.parquet(out_dir), ["request_id"]).select(
         "request_id", "seq", "kind", "accepted")
 
 
+def stock_movements(spark: SparkSession, state: str) -> DataFrame:
+    """Every posted line of a stock stream: accepted ones with the balance after them,
+    refused ones with the grain that was short and its available and requested kilograms."""
+    return latest_per_key(spark.read.parquet(os.path.join(state, "movements")), ["cmd_id", "line_no"])
+
+
 def ingest_verdicts(books: Books) -> DataFrame:
     """Validation verdict of every stock request: request_id, seq, kind, valid."""
     parts = [ingest.ingest_orders(books, s).verdicts.select(
