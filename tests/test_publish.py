@@ -3,7 +3,7 @@
 from decimal import Decimal as D
 
 import pytest
-from books_fixture import make_books, request
+from books_fixture import frame, make_books, request
 
 from tradeledger.operators.sides import PURCHASE
 from tradeledger.plans import publish
@@ -120,3 +120,19 @@ def test_faulty_rows_are_set_apart(make, tmp_path):
     assert values(rows.where("state = 'valid'"), "id") == [(2,), (3,), (4,), (6,)]
     assert values(rows.where("state = 'faulty'"), "id", "faults") == [
         (1, ["unique: reference"]), (5, ["reference: buyer_id"]), (6, ["unique: id", "unique: reference"])]
+
+
+def test_merged_parties_hand_over_orders_payments_and_credit(make, tmp_path):
+    books = make([], sales=[dict(id=i, buyer_id=b, seq=i) for i, b in ((1, 1), (2, 2), (3, 3), (4, None))],
+                 purchases=[dict(id=1, supplier_id=20, seq=1)])
+    buyers = [dict(id=i, full_name=n, phone=p, is_active=True, credit_balance=c) for i, n, p, c in (
+        (1, "Ama  Osei", "024 1", None), (2, "ama osei", "+23324-1", D(5)), (3, "Esi", "9", D(7)))]
+    pays = [dict(id=i, party_type=t, party_id=2, amount=D(1)) for i, t in ((1, "buyer"), (2, "supplier"))]
+    books = books.with_tables(buyers=frame(books.spark, "buyers", buyers), payments=frame(books.spark, "payments", pays))
+    for run in "ab":
+        publish.publish_merged_parties(books, str(tmp_path / run))
+        books = reread(books, tmp_path / run, "buyers", "suppliers", "sale_orders", "purchases", "payments")
+        assert values(books.sale_orders, "id", "buyer_id") == [(1, 1), (2, 1), (3, 3), (4, None)]
+        assert values(books.payments, "id", "party_id") == [(1, 1), (2, 2)]
+        assert values(books.buyers, "id", "is_active", "credit_balance") == [(1, True, 5), (2, False, 0), (3, True, 7)]
+        assert values(books.purchases, "id", "supplier_id") == [(1, 20)]

@@ -499,7 +499,7 @@ def party_statements(spark, folder):
 
 
 def duplicate_parties(spark, folder):
-    return statements.duplicate_parties(books_of(spark, folder))
+    return publish.publish_merged_parties(books_of(spark, folder), _out_dir(spark, "merged_parties"))
 
 
 def price_history(spark, folder):

@@ -244,16 +244,6 @@ def post_stock(spark_books: Books, commands: DataFrame, opening: DataFrame,
 
 # ---------------------------------------------------------------- jobs
 
-def post_purchases(books: Books) -> DataFrame:
-    """Inventory after adding every accepted purchase line (no guard)."""
-    added = (purchase_commands(books).groupBy(*KEY).agg(F.sum("delta").alias("added_kg")))
-    none = F.lit(0).cast(MONEY)
-    return books.inventory.join(added, KEY, "full_outer").select(
-        *KEY, (F.coalesce("quantity_kg", none) + F.coalesce("added_kg", none)).cast(SUM_MONEY).alias("quantity_kg"),
-        F.when(F.col("id").isNull(), none).otherwise(F.col("reorder_level")).alias("reorder_level"),
-        F.coalesce("added_kg", none).cast(SUM_MONEY).alias("added_kg"))
-
-
 def post_sales_posting(books: Books) -> Posting:
     cmds = purchase_commands(books).unionByName(sale_commands(books))
     return post_stock(books, cmds, opening_stock(books))

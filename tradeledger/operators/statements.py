@@ -127,3 +127,28 @@ def duplicate_parties(books: Books) -> DataFrame:
             F.lit(side.party_type).alias("side"), "id", "kept_id", "group_size",
             F.coalesce("orders_moved", F.lit(0)).cast("long").alias("orders_moved")))
     return _union(parts)
+
+
+def merged_party_tables(books: Books, duplicates: DataFrame) -> dict[str, DataFrame]:
+    """The books with each group of ``duplicate_parties`` merged into its kept record.
+
+    Orders, payments and buyers' credit move there; the other records stay, inactive.
+    """
+    tables, payments = {}, books.payments
+    for side in SIDES:
+        moved = duplicates.where((F.col("side") == side.party_type) & (F.col("id") != F.col("kept_id"))).select(
+            F.col("id").alias("_from"), F.col("kept_id").alias("_to")).dropDuplicates(["_from"])
+        orders, parties = books.table(side.orders), books.table(side.parties)
+        tables[side.orders] = orders.join(moved, F.col(side.party_fk) == F.col("_from"), "left").withColumn(
+            side.party_fk, F.coalesce("_to", side.party_fk)).select(orders.columns)
+        payments = payments.join(moved, (F.col("party_type") == side.party_type) & (F.col("party_id") == F.col("_from")),
+                                 "left").withColumn("party_id", F.coalesce("_to", "party_id")).drop("_from", "_to")
+        merged = parties.join(moved, F.col("id") == F.col("_from"), "left")
+        if "credit_balance" in parties.columns:
+            credit = merged.where("_to is not null").groupBy(F.col("_to").alias("id")).agg(
+                F.sum("credit_balance").alias("_credit"))
+            merged = merged.join(credit, "id", "left").withColumn("credit_balance", F.when(
+                F.col("_to").isNotNull(), F.lit(0)).when(F.col("_credit").isNotNull(), F.coalesce(
+                    "credit_balance", F.lit(0)) + F.col("_credit")).otherwise(F.col("credit_balance")).cast(MONEY))
+        tables[side.parties] = merged.withColumn("is_active", F.col("is_active") & F.col("_to").isNull()).select(parties.columns)
+    return {**tables, "payments": payments}

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.operators import changes, posting, quality, settlement
+from tradeledger.operators import changes, posting, quality, settlement, statements
 from tradeledger.operators.ingest import Ingested, ingest_orders, number_documents
 from tradeledger.operators.sides import SALE, SIDES, Side
 from tradeledger.session import exists
@@ -266,6 +266,11 @@ def publish_parties(books: Books, folder: str) -> DataFrame:
             "request_id", "seq", "kind", "reason")})
 
 
+def publish_merged_parties(books: Books, folder: str) -> DataFrame:
+    """Merge parties that were registered more than once; return the record kept for each."""
+    return publish(statements.duplicate_parties(books), folder, lambda done: statements.merged_party_tables(books, done))
+
+
 def publish_checked(books: Books, folder: str, rules: Sequence[str] = quality.RULES) -> None:
     """Write every book table with its valid rows and its faulty rows, with their reasons, apart.
 
