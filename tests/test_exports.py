@@ -19,7 +19,7 @@ def _tiny(spark):
 def test_json_documents_round_trip(spark):
     books = _tiny(spark)
     docs = documents.sale_detail(books)
-    out = tempfile.mkdtemp(prefix="json-")
+    out = os.path.join(tempfile.mkdtemp(prefix="json-"), "documents")
     exports.export_json(docs, out)
     written = [json.loads(line) for line in spark.read.text(out).toPandas()["value"]]
     by_id = {d["id"]: d for d in written}

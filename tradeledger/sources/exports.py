@@ -121,7 +121,7 @@ def export_report(df: DataFrame, layout: str, folder: str, as_of=None,
     path = os.path.join(folder, dated_name(name or layout, as_of))
     seen = Observation()
     (report_as_text(df, layout).observe(seen, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path))
+     .write.option("header", True).option("emptyValue", "").csv(path))
     return path, seen.get["rows"]
 
 
@@ -139,7 +139,7 @@ def export_bundle(reports: dict[str, tuple[DataFrame, str]], folder: str, as_of=
         _, count = export_report(df, layout, bundle, as_of, name)
         rows.append((name, count, dated_name(name, as_of)))
     manifest = spark.createDataFrame(rows, "report string, row_count long, file_name string")
-    manifest.coalesce(1).write.mode("overwrite").json(os.path.join(bundle, "_manifest"))
+    manifest.coalesce(1).write.json(os.path.join(bundle, "_manifest"))
     return spark.read.json(os.path.join(bundle, "_manifest")).select(
         "report", F.col("row_count").cast("long"), "file_name")
 
@@ -172,7 +172,7 @@ def to_json_documents(df: DataFrame, key: str = "id") -> DataFrame:
 
 def export_json(df: DataFrame, folder: str, key: str = "id") -> DataFrame:
     """Write documents as JSON lines and return (key, doc) read back."""
-    to_json_documents(df, key).select("doc").write.mode("overwrite").text(folder)
+    to_json_documents(df, key).select("doc").write.text(folder)
     kind = df.schema[key].dataType
     return df.sparkSession.read.text(folder).select(
         F.get_json_object("value", f"$.{key}").cast(kind).alias(key), F.col("value").alias("doc"))
