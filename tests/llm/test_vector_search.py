@@ -29,3 +29,20 @@ def test_recall_scores_and_ties(spark):
     few = nearest_vectors(df.where("vec_id >= 5000"), F.lit(True)).collect()
     assert sorted((r.query_id, r.vec_id, r.score) for r in few) == [(5004, 5005, 5.0), (5005, 5004, 5.0)]
     assert nearest_vectors(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_one_huge_vector_hides_no_others(spark):
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((1500, 32)).astype("f4")
+    x[7] *= 1e9  # made up for the test
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    out = nearest_vectors(df, F.col("vec_id") % 20 == 0, k=10).toPandas()
+    found = 0
+    for query in range(0, 1500, 20):
+        exact = x.astype("f8") @ x[query].astype("f8")
+        exact[query] = -np.inf
+        best, got = set(np.argsort(-exact)[:10]), set(out.vec_id[out.query_id == query])
+        assert (7 in best) == (7 in got)
+        assert len(best & got) >= 5
+        found += len(best & got)
+    assert found >= 0.9 * 10 * 75
