@@ -1,8 +1,10 @@
 """Vector search against brute force on random rows."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from tradeledger.llm import vector_search
 from tradeledger.llm.vector_search import nearest_vectors
 
 
@@ -46,3 +48,16 @@ def test_one_huge_vector_hides_no_others(spark):
         assert len(best & got) >= 5
         found += len(best & got)
     assert found >= 0.9 * 10 * 75
+
+
+def test_queries_near_one_pivot_are_dealt_out(spark, monkeypatch):
+    def counted(rows, queries, *_):
+        return pd.DataFrame({"query_id": [len(queries)], "id": [len(rows)], "score": [0.0]})
+
+    monkeypatch.setattr(vector_search, "_searched", counted)
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((1500, 8))
+    x[:750] = x[0] + 0.01 * x[:750]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    groups = nearest_vectors(df, F.lit(True), pivots=16, posted=4, part_rows=100).toPandas()
+    assert 0 < groups.query_id.max() < 500

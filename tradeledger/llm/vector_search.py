@@ -44,10 +44,10 @@ def _posted(frames, bands: dict[tuple, tuple], seen: int):
             yield part[["vector", "ids"]].assign(band=number, near=near)
 
 
-def _asked(frames, bands: dict[tuple, tuple], seen: int):
-    """Every query once for the small bands, and once for each other band with its nearest pivots there."""
+def _asked(frames, bands: dict[tuple, tuple], small: set[int], seen: int):
+    """Every query once for all small bands, and once for each other band with its nearest pivots there."""
     for frame in frames:
-        yield frame.assign(band=SMALL, near=None)
+        yield frame[frame["vector"].map(len).isin(small)].assign(band=SMALL, near=None)
         for size, part in frame.groupby(frame["vector"].map(len)):
             x = matrix(part["vector"])
             x /= np.abs(x).max(axis=1, keepdims=True)
@@ -84,6 +84,18 @@ def _searched(rows: pd.DataFrame, queries: pd.DataFrame, k: int, pivots: int, sh
     return pd.DataFrame(found, columns=["query_id", "id", "score"])
 
 
+def _dealt(rows: DataFrame, queries: DataFrame, parts: int, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of every file in ``parts`` and ``blocks``, such that each part meets each block once."""
+    def own(name: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    return (rows.withColumn("part", own("vector", parts)).withColumn("block", every(blocks)),
+            queries.withColumn("block", own("id", blocks)).withColumn("part", every(parts)))
+
+
 def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
                     vector_col: str = "embedding", pivots: int = 256, posted: int = 24, seen: int = 64,
                     share: float = 0.6, part_rows: int = 4096) -> DataFrame:
@@ -95,9 +107,10 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, id_col: str =
     their own length only.  Lengths in a band differ by a factor of two at most.  ``pivots`` vectors
     of each band, the bounded sample its index is fitted on, are chosen by a hash; every row is
     posted under ``posted`` of them.  Bands with no more rows than that have no index, and queries
-    are compared with all their rows.  ``share`` of an inverted file survives the footrule ranking.  Long files are dealt out in
-    parts of about ``part_rows``.  Of equal vectors only the ``k + 1`` smallest ids can be
-    answers, so a vector that is copied very often makes no file long.
+    are compared with all their rows.  ``share`` of an inverted file survives the footrule ranking.
+    Long files are dealt out in parts of about ``part_rows``, and so are their queries.  Of equal
+    vectors only the ``k + 1`` smallest ids can be answers, so a vector that is copied very often
+    makes no file long.
     """
     rows = df.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
@@ -116,20 +129,20 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, id_col: str =
     chosen = dict(list(chosen.groupby(["size", "band"])["vector"]))
     bands = {(f["size"], f["band"]): (i, f["longest"], _on_sphere(matrix(chosen[f["size"], f["band"]]), f["longest"]))
              for i, f in enumerate(facts) if f["n"] > pivots}
+    small = {f["size"] for f in facts if f["n"] <= pivots}
 
     kind, files = indexed.schema["vector"].dataType.simpleString(), {}
-    parts = max(1, round(sum(f["n"] for f in facts) * posted / pivots / part_rows))
-    asked = rows.where("asks").select("vector", "id").distinct()
-    for name, source, look, own in (("rows", indexed.select("vector", "ids", "band"), _posted, "ids array<long>"),
-                                    ("queries", asked, _asked, "id long")):
-        near = source.mapInPandas(lambda frames, look=look: look(frames, bands, seen),
-                                  f"vector {kind}, {own}, band int, near array<int>")
-        part = F.pmod(F.xxhash64("vector"), F.lit(parts)) if name == "rows" else \
-            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+    asked = written(rows.where("asks").select("vector", "id").distinct(), "queries")
+    parts, blocks = (max(1, round(n * posted / pivots / part_rows)) for n in (sum(f["n"] for f in facts), asked.count()))
+    for name, source, look, own in (
+            ("rows", indexed.select("vector", "ids", "band"), lambda frames: _posted(frames, bands, seen), "ids array<long>"),
+            ("queries", asked, lambda frames: _asked(frames, bands, small, seen), "id long")):
+        near = source.mapInPandas(look, f"vector {kind}, {own}, band int, near array<int>")
         under = F.when(F.col("near").isNull(), F.array(F.lit(SMALL))).otherwise(F.slice("near", 1, posted))
-        files[name] = near.select("*", F.explode(under).alias("pivot"), size).select("*", part.alias("part"))
-    keys = ["size", "band", "pivot", "part"]
-    found = (files["rows"].groupBy(*keys).cogroup(files["queries"].groupBy(*keys))
+        files[name] = near.select("*", F.explode(under).alias("pivot"), size)
+    keys = ["size", "band", "pivot", "part", "block"]
+    dealt_rows, dealt_queries = _dealt(files["rows"], files["queries"], parts, blocks)
+    found = (dealt_rows.groupBy(*keys).cogroup(dealt_queries.groupBy(*keys))
              .applyInPandas(lambda a, b: _searched(a, b, k, pivots, share), "query_id long, id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
