@@ -142,6 +142,14 @@ def test_profiles_share_the_orders_of_namesakes(books):
     assert suppliers == {1: [21], 2: [22]}
 
 
+def test_orders_without_party_or_site_take_no_place(make):
+    later = [dict(id=i, buyer_id=b, warehouse_id=w, sale_date=day("2025-08-01"), status="pending", total_amount=D(1),
+                  amount_paid=D(0), seq=i, **STAMPS) for i, b, w in [(17, 99, 1), (18, 3, 99)]]
+    books = make(sale_orders=BOOKS["sale_orders"] + later)
+    assert rows(rankings.recent_sales(books, 2), "id") == [(13,), (12,)]
+    assert {r.id: [s.id for s in r.recent_sales] for r in documents.buyer_profile(books, 1).collect()} == {1: [12], 2: [12], 3: [13]}
+
+
 def test_rankings_leave_out_cancelled_orders(books):
     assert rows(rankings.top_grains(books, dt.datetime(2025, 7, 2), 60)) == [("Barley", 75, 75), ("Maize", 75, 50)]
     assert rows(rankings.top_grains(books, dt.datetime(2025, 7, 2), 10)) == [("Barley", 50, 50)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions.money import line_subtotal
 from tradeledger.operators.sides import PURCHASE, SALE, Side
-from tradeledger.operators.views import order_summary
+from tradeledger.operators.views import at_known_sites, order_summary
 from tradeledger.sources.books import Books
 
 
@@ -112,14 +112,14 @@ def warehouse_detail(books: Books) -> DataFrame:
 def party_profile(books: Books, side: Side, n: int = 10) -> DataFrame:
     """Every party with the n newest orders of any party of the same name.
 
-    Each party's own n newest are kept before names are joined to them.
+    Each party's own n newest at existing sites are kept before names are joined to them.
 
     The filter ``row_number() <= n`` lets Spark keep only the first n rows
     per name inside each task before the shuffle (a window group limit), so
     a name with a large share of the orders sends at most n rows per task.
     """
     newest = Window.partitionBy(side.party_fk).orderBy(F.desc(side.date_col), F.asc("id"))
-    orders = (books.table(side.orders).withColumn("_own", F.row_number().over(newest))
+    orders = (at_known_sites(books, books.table(side.orders)).withColumn("_own", F.row_number().over(newest))
               .filter(F.col("_own") <= n).drop("_own"))
     summary = order_summary(books.with_tables(**{side.orders: orders}), side)
     w = Window.partitionBy(side.party).orderBy(F.desc(side.date_col), F.asc("id"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tradeledger.functions.money import balance_due, line_subtotal
 from tradeledger.functions.period import DEFAULT_DAYS, in_period, live
 from tradeledger.operators.sides import PURCHASE, SALE, Side
-from tradeledger.operators.views import order_summary
+from tradeledger.operators.views import at_known_sites, order_summary
 from tradeledger.sources.books import Books
 from tradeledger.sources.schemas import SUM_MONEY
 
@@ -67,11 +67,17 @@ def top_buyers(books: Books, k: int = 10) -> DataFrame:
 def recent_orders(books: Books, side: Side, k: int = 5) -> DataFrame:
     """The k newest orders by business date, any status, ties by id.
 
-    They are chosen first, so only k orders are joined to their party and site.
+    Orders whose party or site is missing take no place.  The k are chosen by
+    keys and dates alone; only they are joined to names.
     """
     newest = [F.desc(side.date_col), F.asc("id")]
-    chosen = books.with_tables(**{side.orders: books.table(side.orders).orderBy(*newest).limit(k)})
-    return order_summary(chosen, side).orderBy(*newest).limit(k)
+    orders = books.table(side.orders)
+    keys = at_known_sites(books, orders.select("id", side.date_col, side.party_fk, "warehouse_id"))
+    parties = books.table(side.parties).select(F.col("id").alias("p_id"))
+    first = (keys.join(parties, keys[side.party_fk] == parties.p_id, "left_semi")
+             .orderBy(*newest).limit(k).select(F.col("id").alias("o_id")))
+    chosen = orders.join(first, orders.id == first.o_id, "left_semi")
+    return order_summary(books.with_tables(**{side.orders: chosen}), side).orderBy(*newest).limit(k)
 
 
 def recent_sales(books: Books, k: int = 5) -> DataFrame:

@@ -62,6 +62,12 @@ def order_summary(books: Books, side: Side) -> DataFrame:
                     balance_due().alias("balance_due")))
 
 
+def at_known_sites(books: Books, orders: DataFrame) -> DataFrame:
+    """The orders whose site exists."""
+    sites = books.warehouses.select(F.col("id").alias("w_id"))
+    return orders.join(sites, orders.warehouse_id == sites.w_id, "left_semi")
+
+
 def purchases_summary(books: Books) -> DataFrame:
     return order_summary(books, PURCHASE)
 
