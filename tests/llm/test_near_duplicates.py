@@ -3,6 +3,7 @@
 import numpy as np
 import xxhash
 
+
 from tradeledger.llm.components import connected_components
 from tradeledger.llm.simhash import fingerprint, simhash_groups
 from tradeledger.llm.vector_dedup import vector_groups
@@ -86,3 +87,15 @@ def test_vector_links_match_brute_force(spark):
     assert got == {**{i: (degree[i], expected[i], expected[i] == i) for i in range(150)},
                    **{1000 + i: (0, 1000 + i, True) for i in range(len(odd))}}
     assert vector_groups(df.limit(0)).count() == 0
+
+
+def test_pairs_just_above_the_limit_are_found(spark):
+    rng = np.random.default_rng(11)
+    a, b = rng.standard_normal((2, 3000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    x = np.concatenate([a, 0.951 * a + np.sqrt(1 - 0.951**2) * b])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    missed = vector_groups(df).where("n_links = 0").count() // 2
+    assert missed <= 3

@@ -99,7 +99,7 @@ def _compared(frames, min_cosine: float):
 
 
 def vector_groups(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                  min_cosine: float = 0.95, recall: float = 0.99, cell_rows: int = 512,
+                  min_cosine: float = 0.95, recall: float = 0.9999, cell_rows: int = 512,
                   seed: int = 7) -> DataFrame:
     """One row per vector: id, n_links, component_id, kept.
 
