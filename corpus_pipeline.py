@@ -28,11 +28,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near copies the document with the smallest id, once.
 
-    Documents without an id cannot be told apart and are all kept.
+    Different texts are told apart even where they share an id.  Documents without an id are all kept.
     """
-    kept = simhash_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    one = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return one.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    named = docs.where("doc_id is not null").withColumn("text_key", F.xxhash64("doc_id", "text"))
+    groups = simhash_groups(named, "text_key").select("text_key", "component_id").distinct()
+    kept = (named.select("text_key", "doc_id").distinct().join(groups, "text_key")
+            .groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key"))["text_key"].alias("text_key")))
+    one = named.dropDuplicates(["text_key"]).join(kept, "text_key", "left_semi").drop("text_key")
+    return one.unionByName(docs.where("doc_id is null"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

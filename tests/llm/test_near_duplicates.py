@@ -3,7 +3,7 @@
 import numpy as np
 import xxhash
 
-
+from corpus_pipeline import drop_near_copies
 from tradeledger.llm.components import connected_components
 from tradeledger.llm.simhash import fingerprint, simhash_groups
 from tradeledger.llm.vector_dedup import vector_groups
@@ -99,3 +99,11 @@ def test_pairs_just_above_the_limit_are_found(spark):
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
     missed = vector_groups(df).where("n_links = 0").count() // 2
     assert missed <= 3
+
+
+def test_different_texts_with_one_id_are_both_kept(spark):
+    one, two, three, four = ("red tea " * 20, "blue sun and moon " * 20, "old grey stones " * 20, "a long way home " * 20)
+    rows = [(5, one), (5, two), (5, two), (3, two), (9, one), (7, three), (7, four), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((str(r.doc_id), r.text) for r in drop_near_copies(spark, docs, "").collect())
+    assert kept == sorted([("5", one), ("3", two), ("7", three), ("7", four), ("None", one)])
