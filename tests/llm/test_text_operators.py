@@ -181,3 +181,8 @@ def test_paths_are_shortest(pieces_file):
         assert math.isclose(sum(machine.costs[i] for i in machine.shortest_path(word)), least(word))
     library = sentencepiece.SentencePieceProcessor(model_proto=pieces_file)
     assert machine.encode("the house") == library.encode("the house")
+
+
+def test_a_notice_with_errors_before_the_same_one_without():
+    text = "gnu genral public licence gnu general public license"  # made-up errors
+    assert [(n["first_word"], n["last_word"], n["errors"]) for n in scan(text)["notices"] if n["label"] == "gpl"] == [(0, 3, 2), (4, 7, 0)]

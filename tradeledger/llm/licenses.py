@@ -63,6 +63,16 @@ def _seeds():
     return automaton, fuzzy
 
 
+def _matches(pattern, words: str, start: int, end: int, shortest: int):
+    """The best match of a stretch, then those before and behind it."""
+    stretches = [(start, end)]
+    while stretches:
+        a, b = stretches.pop()
+        if b - a >= shortest and (m := pattern.search(words, a, b)):
+            yield m
+            stretches += [(a, m.start()), (m.end(), b)]
+
+
 def find_notices(words: str) -> list[tuple[str, int, int, int]]:
     """(label, start, end, errors) of notices in a text of single-spaced words."""
     automaton, fuzzy = _seeds()
@@ -78,9 +88,9 @@ def find_notices(words: str) -> list[tuple[str, int, int, int]]:
                 window.append([start, end])
     found = []
     for number, spans in windows.items():
-        notice, _, pattern = fuzzy[number]
+        notice, errors, pattern = fuzzy[number]
         for start, end in spans:
-            for m in pattern.finditer(words, max(0, start), min(len(words), end)):
+            for m in _matches(pattern, words, max(0, start), min(len(words), end), len(notice) - errors):
                 found.append((NOTICES[notice], *m.span(), sum(m.fuzzy_counts)))
     return sorted(found, key=lambda f: (f[1], f[0]))
 
