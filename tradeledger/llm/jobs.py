@@ -18,6 +18,7 @@ from tradeledger.llm.token_files import token_file_contents, write_token_files
 from tradeledger.llm.toxicity import fit_toxicity, toxicity_score
 from tradeledger.llm.vector_dedup import vector_groups
 from tradeledger.llm.vector_search import nearest_vectors
+from tradeledger.llm.whitening import whitened_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,3 +110,8 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in their 32 largest principal components, scaled to unit variance."""
+    return whitened_vectors(_table(spark, folder, "embeddings"))
