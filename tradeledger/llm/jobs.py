@@ -11,6 +11,7 @@ from tradeledger.llm.language_model import score_texts
 from tradeledger.llm.licenses import licence_notices
 from tradeledger.llm.packing import pack_documents
 from tradeledger.llm.personal_data import fit_spans, personal_spans
+from tradeledger.llm.phrases import collocations
 from tradeledger.llm.sentence_pieces import decoded, encoded
 from tradeledger.llm.simhash import simhash_groups
 from tradeledger.llm.storage import new_folder
@@ -115,3 +116,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """All embeddings in their 32 largest principal components, scaled to unit variance."""
     return whitened_vectors(_table(spark, folder, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, of phrases that occur 100 times or more."""
+    return collocations(_table(spark, folder, "documents"))
