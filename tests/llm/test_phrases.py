@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tradeledger.llm import phrases
-from tradeledger.llm.phrases import collocations
+from tradeledger.llm.phrases import collocations, frequent_phrases
 from tradeledger.llm.quotient_filter import counted, gathered, merged, packed, scattered, unpacked
 
 
@@ -56,7 +56,7 @@ def plain(rows, least, longest, top):
     return sorted(out)
 
 
-def test_equals_plain_counting(spark, monkeypatch):
+def test_equals_plain_counting(spark):
     rng = random.Random(1)
     words = ["the", "The", "sea", "salt", "ÉTÉ", "ß", " ", "a\x00b", "x" * 300, "-", "日本"]
     made = []
@@ -78,3 +78,12 @@ def test_long_texts_are_cut_between_pieces(monkeypatch):
     data = b"one two three\xfffour\xfffive six seven eight nine ten\xffend"
     parts = list(phrases._pieces(data))
     assert b"".join(parts) == data and len(parts) == 3 and all(p.endswith(b"\xff") for p in parts[:-1])
+
+
+def test_small_blocks_give_the_same_counts(spark):
+    texts = [(f"l{i % 40}", "to be or not to be, " * (i % 7 + 1)) for i in range(400)]
+    df = spark.createDataFrame(texts, "lang string, text string").repartition(3)
+    whole, sizes = frequent_phrases(df, 10)
+    some, again = frequent_phrases(df, 10, block_words=50)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, some.collect()))
+    assert sorted(map(tuple, sizes.collect())) == sorted(map(tuple, again.collect())) and sizes.count() == 40

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -22,9 +23,9 @@ from tradeledger.llm.quotient_filter import counted, gathered, merged, packed, u
 from tradeledger.llm.storage import written
 
 #: Most places that a block of text holds, but for one piece without any break.
-BLOCK_WORDS = 2_000_000
-#: About how many pairs the filters of one range hold together.
-RANGE_PAIRS = 2_000_000
+BLOCK_WORDS = 1_000_000
+#: About how many words or pairs all blocks have together in one range.
+RANGE_KEYS = 1_000_000
 _READ = 4_000_000  # bytes split into words at a time
 _BREAK = b"\xff"  # stands for what ends a piece; UTF-8 never has this byte
 _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + _BREAK * 10)
@@ -49,13 +50,11 @@ class _Block:
         self.parts.append(np.fromiter(map(self.codes.__getitem__, words), "u4", len(words)))
         self.words += len(words)
 
-    def rows(self, block: int, lang: str) -> pd.DataFrame:
-        places = np.concatenate(self.parts)
-        counts = np.bincount(places, minlength=len(self.codes))
-        frame = pd.DataFrame({"block": block, "lang": lang, "word": list(self.codes), "code": np.arange(len(self.codes)),
-                              "a": counts, "places": None})
-        frame.at[0, "word"], frame.at[0, "places"] = None, places.tobytes()
-        return frame
+    def row(self, block: int, lang: str) -> pd.DataFrame:
+        places, words = np.concatenate(self.parts), list(self.codes)[1:]
+        counts = np.bincount(places, minlength=len(words) + 1)[1:]
+        return pd.DataFrame([(block, lang, places.tobytes(), b" ".join(words), counts.tobytes(), len(words), int(counts.sum()))],
+                            columns=["block", "lang", "places", "words", "counts", "distinct", "n"])
 
 
 def _pieces(data: bytes) -> Iterator[bytes]:
@@ -67,53 +66,108 @@ def _pieces(data: bytes) -> Iterator[bytes]:
         at = end
 
 
-def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per block one row with its places, and one row for each of its words."""
+def _blocks(size: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every block with its places, its words in the order of their codes, and how often each stands there."""
     first, made, open_ = TaskContext.get().partitionId() << 32, 0, {}
+
+    def closed(least):
+        nonlocal made
+        for lang, block in open_.items():
+            if block.words >= least:
+                yield block.row(first + made, lang)
+                made, open_[lang] = made + 1, _Block()
+
     for frame in frames:
         for lang, texts in frame.groupby("lang")["text"]:
             block = open_.setdefault(lang, _Block())
             for piece in _pieces(_BREAK.join([*texts, b""]).translate(_BYTES)):
                 block.add(piece)
-                if block.words >= BLOCK_WORDS:
-                    yield block.rows(first + made, lang)
-                    made, block = made + 1, _Block()
-                    open_[lang] = block
-        if sum(b.words for b in open_.values()) >= 2 * BLOCK_WORDS:  # many languages, none of them full
-            for lang, block in open_.items():
-                yield block.rows(first + made, lang)
-                made += 1
-            open_ = {}
-    for lang, block in open_.items():
-        if block.parts:
-            yield block.rows(first + made, lang)
-            made += 1
+                if block.words >= size:
+                    yield from closed(size)
+                    block = open_[lang]
+        if sum(b.words for b in open_.values()) >= 2 * size:  # many languages, none of them full
+            yield from closed(1)
+            open_.clear()
+    yield from closed(1)
+
+
+def _split(words: bytes) -> list[bytes]:
+    return words.split(b" ") if words else []
+
+
+def _word_ranges(bits: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The words of every block, dealt into 2^bits ranges by their checksums."""
+    for frame in frames:
+        for row in frame.itertuples():
+            words = _split(row.words)
+            ranges = np.fromiter(map(crc32, words), "u4", len(words)) >> np.uint32(32 - bits)
+            order = np.argsort(ranges, kind="stable")
+            counts, cuts = np.frombuffer(row.counts, "i8")[order], np.searchsorted(ranges[order], np.arange((1 << bits) + 1))
+            parts = [(i, row.block, row.lang, b" ".join([words[k] for k in order[x:y]]), (order[x:y] + 1).astype("u4").tobytes(),
+                      counts[x:y].tobytes()) for i, (x, y) in enumerate(zip(cuts, cuts[1:])) if x < y]
+            yield pd.DataFrame(parts, columns=["range", "block", "lang", "words", "codes", "counts"])
+
+
+_WORDS = "block bigint, lang string, words binary, codes binary, ids binary, counts binary"
+
+
+def _frequent_words(bits: int, least: int, key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+    """Merges a range of words: the frequent ones, and for each block their codes there and everywhere.
+
+    The rows without a block list the frequent words of a language with their counts.
+    """
+    totals: dict[str, dict] = {}
+    for row in frame.itertuples():
+        found = totals.setdefault(row.lang, {})
+        for word, count in zip(_split(row.words), np.frombuffer(row.counts, "i8").tolist()):
+            found[word] = found.get(word, 0) + count
+    rows, ids, made = [], {}, 0
+    for lang, found in totals.items():
+        words = sorted(w for w, a in found.items() if a >= least)
+        new = ((np.arange(len(words), dtype="u8") + np.uint64(made)) << np.uint64(bits)) + np.uint64(int(key[0]) + 1)
+        ids[lang], made = dict(zip(words, new.tolist())), made + len(words)
+        if words:
+            rows.append((None, lang, b" ".join(words), None, new.astype("u4").tobytes(),
+                         np.array([found[w] for w in words], "i8").tobytes()))
+    for row in frame.itertuples():
+        known = np.array([ids[row.lang].get(w, 0) for w in _split(row.words)], "u4")
+        if known.any():
+            rows.append((row.block, None, None, np.frombuffer(row.codes, "u4")[known > 0].tobytes(),
+                         known[known > 0].tobytes(), None))
+    return pd.DataFrame(rows, columns=["block", "lang", "words", "codes", "ids", "counts"]).astype({"block": "Int64"})
+
+
+def _listed_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each frequent word."""
+    for frame in frames:
+        for row in frame.itertuples():
+            yield pd.DataFrame({"id": np.frombuffer(row.ids, "u4").astype("i8"), "lang": row.lang,
+                                "word": _split(row.words), "a": np.frombuffer(row.counts, "i8")})
 
 
 def _recoded(key: tuple, blocks: pd.DataFrame, codes: pd.DataFrame) -> pd.DataFrame:
     """The places of frequent words in a block, with the words' final codes."""
     if blocks.empty or codes.empty:
-        return _places(0, *np.zeros((3, 0)))
+        return pd.DataFrame(columns=_PLACE)
     places = np.frombuffer(blocks["places"].iloc[0], "u4")
     table = np.zeros(int(places.max()) + 1, "u4")
-    table[codes["code"].to_numpy()] = codes["id"].to_numpy()
-    found = table[places]
-    at = np.flatnonzero(found)
-    return _places(key[0], at, found[at], found[at])
+    table[np.frombuffer(b"".join(codes["codes"]), "u4")] = np.frombuffer(b"".join(codes["ids"]), "u4")
+    return pd.DataFrame([(key[0], None, table[places].tobytes(), None, len(places))], columns=_PLACE)
 
 
+#: Where frequent phrases start in a block, their codes, and the codes of their last words.  For single words
+#: only ``code``: one for every place, 0 where no frequent word stands.
+_PLACE = ["block", "at", "code", "tail", "places"]
 _PLACES = "block bigint, at binary, code binary, tail binary, places bigint"
 
 
-def _places(block: int, at: np.ndarray, code: np.ndarray, tail: np.ndarray) -> pd.DataFrame:
-    """Where frequent phrases start in a block, their codes, and the codes of their last words."""
-    rows = [(block, *(x.astype("u4").tobytes() for x in (at, code, tail)), len(at))] if len(at) else []
-    return pd.DataFrame(rows, columns=["block", "at", "code", "tail", "places"])
-
-
-def _pairs(at: bytes, code: bytes, tail: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pairs(at: bytes | None, code: bytes, tail: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, pair, last word) of each place where two frequent phrases overlap."""
-    at, code, tail = (np.frombuffer(x, "u4") for x in (at, code, tail))
+    code = np.frombuffer(code, "u4")
+    if at is None:
+        here = np.flatnonzero((code[1:] > 0) & (code[:-1] > 0))
+        return here.astype("u4"), code[here].astype("u8") << np.uint64(32) | code[here + 1], code[here + 1]
+    at, tail = np.frombuffer(at, "u4"), np.frombuffer(tail, "u4")
     here = np.flatnonzero(at[1:] == at[:-1] + 1)
     return at[here], code[here].astype("u8") << np.uint64(32) | tail[here + 1], tail[here + 1]
 
@@ -160,7 +214,7 @@ def _frequent(bits: int, least: int, key: tuple, filters: pd.DataFrame) -> pd.Da
 def _extended(key: tuple, blocks: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
     """The places of a block where the next longer phrase is frequent too."""
     if blocks.empty or found.empty:
-        return _places(0, *np.zeros((3, 0)))
+        return pd.DataFrame(columns=_PLACE)
     at, pairs, tail = _pairs(*blocks[["at", "code", "tail"]].iloc[0])
     known = np.frombuffer(b"".join(found["pairs"]), "u8")
     ids = np.frombuffer(b"".join(found["ids"]), "u4")
@@ -168,7 +222,8 @@ def _extended(key: tuple, blocks: pd.DataFrame, found: pd.DataFrame) -> pd.DataF
     known, ids = known[order], ids[order]
     place = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
     here = known[place] == pairs
-    return _places(key[0], at[here], ids[place[here]], tail[here])
+    columns = [x.tobytes() for x in (at[here], ids[place[here]], tail[here])]
+    return pd.DataFrame([(key[0], *columns, int(here.sum()))], columns=_PLACE)
 
 
 def _listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,7 +237,7 @@ def _listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_col: str = "text",
-                     lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
+                     lang_col: str = "lang", block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """Every phrase of up to ``longest`` words that occurs ``least`` times in its language, and the languages' sizes.
 
     Returns (lang, phrase, size, a) with the phrase joined by spaces and the exact number
@@ -190,24 +245,21 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
     are what spaces and tabs part; a phrase does not reach over punctuation or line ends.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    coded = written(texts.mapInPandas(_blocks, "block bigint, lang string, word binary, code int, a bigint, places binary"), "blocks")
-    words = coded.where("word is not null")
-    sizes = words.groupBy("lang").agg(F.sum("a").alias("n"))
-    # Numbered within 1024 hashed parts, so that no task sees all words and numbers stay small.
-    part = F.pmod(F.hash("lang", "word"), F.lit(1024))
-    place = F.row_number().over(Window.partitionBy("part").orderBy("lang", "word"))
-    frequent = written(words.groupBy("lang", "word").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
-                       .withColumn("part", part).withColumn("id", place * 1024 + F.col("part"))
-                       .select("lang", F.col("word").cast("string").alias("phrase"), "word", "a", "id"), "words")
-    codes = words.join(frequent.select("lang", "word", "id"), ["lang", "word"]).select(
-        F.col("block").alias("block"), "code", "id")
-    blocks = coded.where("word is null").select("block", "places")
-    places = written(blocks.groupBy("block").cogroup(codes.groupBy("block")).applyInPandas(_recoded, _PLACES), "places")
+    blocks = written(texts.mapInPandas(partial(_blocks, block_words), "block bigint, lang string, places binary, "
+                                       "words binary, counts binary, distinct bigint, n bigint"), "blocks")
+    bits = _range_bits(blocks, "distinct")
+    ranges = blocks.select("block", "lang", "words", "counts").mapInPandas(
+        partial(_word_ranges, bits), "range int, block bigint, lang string, words binary, codes binary, counts binary")
+    words = written(ranges.groupBy("range").applyInPandas(partial(_frequent_words, bits, least), _WORDS), "words")
+    frequent = (words.where("block is null").mapInPandas(_listed_words, "id bigint, lang string, word binary, a bigint")
+                .select("id", "lang", F.col("word").cast("string").alias("phrase"), "a"))
+    codes = words.where("block is not null").select("block", "codes", "ids")
+    places = written(blocks.select("block", "places").groupBy("block").cogroup(codes.groupBy("block"))
+                     .applyInPandas(_recoded, _PLACES), "places")
     tails = frequent.select(F.col("id").alias("tail"), F.col("phrase").alias("last"))
-    phrases = [frequent.select("id", "lang", "phrase", "a")]
+    phrases = [frequent]
     for size in range(2, longest + 1):
-        total = places.agg(F.sum("places")).first()[0] or 0
-        bits = max((total // RANGE_PAIRS).bit_length(), 3)
+        bits = _range_bits(places, "places")
         filters = places.mapInPandas(partial(_filters, bits), "range int, block bigint, filter binary")
         found = written(filters.groupBy("range").applyInPandas(partial(_frequent, bits, least), _FOUND), "pairs")
         pairs = found.where("block is null").mapInPandas(_listed, "id bigint, head bigint, tail bigint, a bigint")
@@ -218,7 +270,12 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
             places = written(places.groupBy("block").cogroup(found.where("block is not null").groupBy("block"))
                              .applyInPandas(_extended, _PLACES), "places")
     listed = [p.select("lang", "phrase", F.lit(i + 1).alias("size"), "a") for i, p in enumerate(phrases)]
-    return reduce(DataFrame.unionByName, listed), sizes
+    return reduce(DataFrame.unionByName, listed), blocks.groupBy("lang").agg(F.sum("n").alias("n"))
+
+
+def _range_bits(blocks: DataFrame, column: str) -> int:
+    """So many bits that no range of keys gets much more than ``RANGE_KEYS`` of them."""
+    return max(((blocks.agg(F.sum(column)).first()[0] or 0) // RANGE_KEYS).bit_length(), 3)
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, covered: int = 100,
