@@ -105,8 +105,11 @@ def test_matches_serial_model_on_random_logs(spark):
     expected, stock = serial_model(opening, commands)
     books = make_books(spark, inventory=inventory, requests=requests)
     p = posting.post_sales_posting(books)
-    got = {r["cmd_id"]: r["accepted"] for r in p.decisions.collect()}
-    assert got == expected
+    found = {r["cmd_id"]: r for r in p.decisions.collect()}
+    assert {k: r["accepted"] for k, r in found.items()} == expected
+    # Bounds on the stock settle the same commands as the fold.
+    narrowed = posting.post_stock(books, p.commands, posting.opening_stock(books), fold_lines=3)
+    assert {r["cmd_id"]: r for r in narrowed.decisions.collect()} == found
     final = {(r["warehouse_id"], r["grain_id"]): r["quantity_kg"] for r in p.inventory.collect()}
     for key, q in stock.items():
         assert final.get(key, Decimal(0)) == Decimal(q)
@@ -121,14 +124,23 @@ def test_recount_keeps_unset_fields_and_logs_difference(spark):
         request(3, 3, "recount_stock", {"quantity_kg": 80.5}, target=1),
         request(4, 4, "recount_stock", {"quantity_kg": -1}, target=1),
         request(5, 5, "recount_stock", {"quantity_kg": 5}, target=99),
+        request(6, 6, "recount_stock", {"quantity_kg": -0.001}, target=1),
     ])
     v = verdicts(posting.recount_stock(books))
     assert v[1]["difference_kg"] == Decimal("0.00")
     assert v[2]["reorder_level"] == Decimal("30.00") and v[2]["quantity_kg"] == Decimal("100.00")
     assert v[3]["difference_kg"] == Decimal("-19.50") and v[3]["reorder_level"] == Decimal("30.00")
-    assert v[4]["accepted"] is False and v[5]["accepted"] is False
+    assert not any(v[i]["accepted"] for i in (4, 5, 6))
     assert v[4]["quantity_kg"] is None
 
 
+def test_a_sale_of_any_size_is_judged(spark):
+    huge = sale(1, 1, 1, [(1, 1)] * 12)
+    huge["body"] = huge["body"].replace('"quantity": 1, "unit": "kg"', '"quantity": 9999999999999, "unit": "tonnes"')
+    v = verdicts(posting.post_sales(make_books(spark, inventory=[(1, 1, 100)], requests=[huge, sale(2, 2, 1, [(1, 100)])])))
+    assert (v[1]["accepted"], v[1]["available_kg"], v[1]["requested_kg"]) == (False, 100, Decimal("9999999999999000.00"))
+    assert v[2]["accepted"]
+
+
 def test_dec_helper():
     assert dec(1.5) == Decimal("1.5")

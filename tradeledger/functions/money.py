@@ -82,16 +82,6 @@ def balance_due(total: str | Column = "total_amount", paid: str | Column = "amou
     return col_(total) - col_(paid)
 
 
-def to_cents(c: str | Column) -> Column:
-    """A 2-place decimal as whole cents, for exact integer folds."""
-    return (col_(c) * 100).cast("long")
-
-
-def from_cents(c: str | Column) -> Column:
-    """Whole cents back to a 2-place decimal."""
-    return (col_(c).cast("decimal(23,0)") / 100).cast(SUM_MONEY)
-
-
 def bags(kg: str | Column) -> Column:
     """Kilograms in 50 kg bags, exact to 4 places; null counts as 0."""
     return (F.coalesce(col_(kg), F.lit(0).cast(MONEY)) / BAG_KG).cast("decimal(19,4)")

@@ -13,32 +13,39 @@ here in three distributed steps:
    above zero in the all-accept run is therefore accepted for certain.
    A guarded line also fails while its pair has no stock row: rows exist from
    the start or from the first addition, and additions are never refused.
-2. **Repair the rest.**  Only the remaining *uncertain* commands need the
-   serial rule.  For them the true balance after a line is its all-accept
-   balance plus the stock given back by earlier rejections of the same
-   pair.  They are hash-partitioned by warehouse (an order has one site, so
-   no decision crosses sites), sorted by ``seq`` inside each task and folded
-   by ``mapInPandas``.  The fold streams: it keeps one number per grain of
-   the current site and never holds a site's rows in memory.
-3. **True balances.**  With every command decided, balances are the running
+2. **Settle the rest from both sides.**  The other commands are *open*.  While a site
+   has more open lines than one task should fold, repeated passes compare them
+   with the highest possible stock too, as if every open command before them
+   were refused: what does not fit even then is refused for certain, which
+   raises the lowest possible stock of all that follow.
+3. **Fold what is left.**  The last open commands need the serial rule.  They are
+   hash-partitioned by warehouse (an order has one site, so no decision crosses
+   sites), sorted by ``seq`` inside each task and folded by ``mapInPandas``.  The
+   fold streams: it keeps one number per stock row of the current site and never
+   holds a site's lines in memory.
+4. **True balances.**  With every command decided, balances are the running
    sum of accepted deltas (``running_sum`` again) plus the opening stock.
 
-All amounts are exact: the fold works in integer cents.
+Stock that is counted anew or removed in between starts a new *epoch* of its
+(warehouse, grain) pair: commands carry the number of their epoch, and each epoch has
+an opening stock of its own.
+
+All amounts are exact: the fold works in whole cents of any size.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tradeledger.functions.money import from_cents, to_cents, to_input_number
+from tradeledger.functions.money import to_input_number
 from tradeledger.operators.ingest import ingest_orders
-from tradeledger.operators.sequencing import running_sum, seq_ranges
+from tradeledger.operators.sequencing import running_last, running_sum, seq_ranges
 from tradeledger.operators.sides import PURCHASE, SALE
 from tradeledger.session import checkpoint_dir
 from tradeledger.sources.books import Books
@@ -46,15 +53,16 @@ from tradeledger.sources.requests import as_id, distinct_requests, requests_of
 from tradeledger.sources.schemas import MONEY, MOVEMENT_TYPES, SUM_MONEY
 
 KEY = ["warehouse_id", "grain_id"]
+STOCK_KEY = [*KEY, "epoch"]
 LEDGER_ORDER = ["seq", "cmd_id", "line_no"]
 
 COMMAND_COLUMNS = ["cmd_id", "seq", "line_no", "kind", "movement_type", "warehouse_id",
                    "grain_id", "delta", "guarded"]
 
-FOLD_OUT = T.StructType([
-    T.StructField("cmd_id", T.LongType()), T.StructField("accepted", T.BooleanType()),
-    T.StructField("short_grain_id", T.LongType()), T.StructField("available_c", T.LongType()),
-    T.StructField("requested_c", T.LongType())])
+#: Most open lines of one site that are left to a single task.
+FOLD_LINES = 500_000
+
+FOLD_OUT = "cmd_id bigint, accepted boolean"
 
 
 @dataclass
@@ -127,109 +135,148 @@ def opening_stock(books: Books) -> DataFrame:
 # ---------------------------------------------------------------- the fold
 
 def _fold_site(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Serial acceptance of uncertain commands, sorted by site then seq.
+    """Serial acceptance of open commands, sorted by site then seq.
 
-    State: stock given back per grain of the current site by earlier
-    rejections.  A command is judged once all its lines have been read, so
+    State: stock given back per stock row of the current site by earlier
+    refusals.  A command is judged once all its lines have been read, so
     a command split across Arrow batches is handled.
     """
-    site = None
+    site = command = None
     returned: dict = {}
-    cur_cmd = None
-    cur_lines: list = []
-    out_rows: list = []
-
-    def decide(lines):
-        fail = None
-        for grain, delta, aa_after, guarded, no_row in lines:
-            if guarded:
-                after = aa_after + returned.get(grain, 0)
-                if after < 0 or no_row:
-                    fail = (grain, after - delta, -delta)
-                    break
-        if fail is None:
-            return (cur_cmd, True, None, None, None)
-        for grain, delta, *_ in lines:
-            returned[grain] = returned.get(grain, 0) - delta
-        return (cur_cmd, False, int(fail[0]), int(fail[1]), int(fail[2]))
+    lines: list = []
+
+    def decide():
+        ok = all(low + returned.get(key, 0) >= 0 and not no_row for key, _, low, no_row in lines)
+        if not ok:
+            for key, delta, *_ in lines:
+                returned[key] = returned.get(key, 0) - delta
+        return command, ok
 
     for pdf in batches:
-        for w, g, cmd, delta, aa_after, guarded, no_row in zip(
-                pdf["warehouse_id"], pdf["grain_id"], pdf["cmd_id"], pdf["delta_c"],
-                pdf["aa_c"], pdf["guarded"], pdf["no_row"]):
-            if cmd != cur_cmd:
-                if cur_cmd is not None:
-                    out_rows.append(decide(cur_lines))
-                cur_cmd, cur_lines = cmd, []
+        out = []
+        for w, g, e, cmd, delta, low, no_row in zip(*(pdf[c] for c in (
+                "warehouse_id", "grain_id", "epoch", "cmd_id", "delta_c", "low_c", "no_row"))):
+            if cmd != command:
+                if lines:
+                    out.append(decide())
+                command, lines = cmd, []
                 if w != site:
                     site, returned = w, {}
-            cur_lines.append((g, int(delta), int(aa_after), bool(guarded), bool(no_row)))
-        if out_rows:
-            yield pd.DataFrame(out_rows, columns=[f.name for f in FOLD_OUT.fields])
-            out_rows = []
-    if cur_cmd is not None:
-        out_rows.append(decide(cur_lines))
-    if out_rows:
-        yield pd.DataFrame(out_rows, columns=[f.name for f in FOLD_OUT.fields])
-
-
-def _accepted(ids: DataFrame) -> DataFrame:
-    missing = F.lit(None).cast("long")
-    return ids.select("cmd_id", F.lit(True).alias("accepted"), missing.alias("short_grain_id"),
-                      missing.alias("available_c"), missing.alias("requested_c"))
-
-
-def _decide(commands: DataFrame, opening: DataFrame, ranges: list[float], partitions: int) -> DataFrame:
-    """Which commands are accepted: the certain ones at once, the rest by the fold."""
-    aa = running_sum(commands, KEY, LEDGER_ORDER, "delta", "cum", ranges=ranges)
-    added_first = (commands.filter(~F.col("guarded")).groupBy(*KEY)
+            lines.append(((g, e), int(delta), int(low), no_row))
+        yield pd.DataFrame(out, columns=["cmd_id", "accepted"])
+    if lines:
+        yield pd.DataFrame([decide()], columns=["cmd_id", "accepted"])
+
+
+def _judged(lines: DataFrame, fails: Column) -> DataFrame:
+    """The commands of which some line fails."""
+    return lines.groupBy("cmd_id").agg(F.max(fails).alias("_f")).where("_f").select("cmd_id")
+
+
+def _narrowed(open_: DataFrame, ranges: list[float]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One pass over the open lines: (accepted, refused, still open).
+
+    ``low`` is the stock after a line if every open command is accepted.
+    """
+    given = running_sum(open_, STOCK_KEY, LEDGER_ORDER, -F.col("delta"), "_given", ranges=ranges)
+    own = F.sum("delta").over(Window.partitionBy("cmd_id", *STOCK_KEY).orderBy("line_no"))
+    high = F.col("low") + F.col("_given") + own
+    refused = _judged(given.withColumn("_high", high), F.col("no_row") | (F.col("_high") < 0)).checkpoint()
+    marked = open_.join(refused.withColumn("_refused", F.lit(True)), "cmd_id", "left")
+    back = F.when(F.col("_refused"), -F.col("delta")).otherwise(0)
+    raised = (running_sum(marked, STOCK_KEY, LEDGER_ORDER, back, "_back", ranges=ranges).where("_refused is null")
+              .withColumn("low", (F.col("low") + F.col("_back")).cast(SUM_MONEY)).select(open_.columns).checkpoint())
+    doubtful = _judged(raised, F.col("low") < 0)
+    return (raised.select("cmd_id").distinct().join(doubtful, "cmd_id", "left_anti"), refused,
+            raised.join(doubtful, "cmd_id", "left_semi").checkpoint())
+
+
+def _decide(commands: DataFrame, opening: DataFrame, ranges: list[float], partitions: int,
+            fold_lines: int) -> DataFrame:
+    """(cmd_id, accepted): most commands by bounds on the stock, the rest by the fold."""
+    low = running_sum(commands, STOCK_KEY, LEDGER_ORDER, "delta", "cum", ranges=ranges)
+    added_first = (commands.filter(~F.col("guarded")).groupBy(*STOCK_KEY)
                    .agg(F.min(F.struct("seq", "cmd_id")).alias("_added")))
     before_row = F.coalesce(F.struct("seq", "cmd_id") < F.col("_added"), F.lit(True))
-    aa = (aa.join(opening, on=KEY, how="left").join(added_first, on=KEY, how="left")
-          .withColumn("aa_after", F.coalesce("opening", F.lit(0)) + F.col("cum"))
-          .withColumn("no_row", F.col("opening").isNull() & before_row))
-    flagged = aa.withColumn("_neg", F.col("guarded") & ((F.col("aa_after") < 0) | F.col("no_row")))
-    uncertain_ids = (flagged.groupBy("cmd_id").agg(F.max(F.col("_neg").cast("int")).alias("_u"))
-                     .filter(F.col("_u") == 1).select("cmd_id"))
-    residue = (flagged.join(uncertain_ids, on="cmd_id", how="left_semi")
-               .select("warehouse_id", "grain_id", "seq", "cmd_id", "line_no",
-                       to_cents("delta").alias("delta_c"), to_cents("aa_after").alias("aa_c"),
-                       "guarded", "no_row"))
-    folded = (residue.repartition(partitions, "warehouse_id")
-              .sortWithinPartitions("warehouse_id", "seq", "cmd_id", "line_no")
-              .mapInPandas(_fold_site, FOLD_OUT))
-    return _accepted(commands.select("cmd_id").distinct().join(uncertain_ids, on="cmd_id", how="left_anti")).unionByName(folded)
-
-
-def post_stock(spark_books: Books, commands: DataFrame, opening: DataFrame,
-               partitions: int | None = None, guarded: bool = True) -> Posting:
-    """Post mixed stock commands in ``seq`` order against opening stock.
-
-    With ``guarded=False`` the commands only add stock and are all accepted.
+    low = (low.join(opening, STOCK_KEY, "left").join(added_first, STOCK_KEY, "left").where("guarded")
+           .select(*STOCK_KEY, *LEDGER_ORDER, "delta",
+                   (F.coalesce("opening", F.lit(0)) + F.col("cum")).cast(SUM_MONEY).alias("low"),
+                   (F.col("opening").isNull() & before_row).alias("no_row")))
+    open_ = low.join(_judged(low, F.col("no_row") | (F.col("low") < 0)), "cmd_id", "left_semi").checkpoint()
+    decided = []
+    while True:
+        most = open_.groupBy("warehouse_id").count().agg(F.max("count")).first()[0] or 0
+        if most <= fold_lines:
+            break
+        accepted, refused, rest = _narrowed(open_, ranges)
+        decided += [accepted.withColumn("accepted", F.lit(True)), refused.withColumn("accepted", F.lit(False))]
+        before, open_ = open_.count(), rest
+        if open_.count() > 0.9 * before:  # the bounds lie too far apart to settle much more
+            break
+    folded = (open_.select(*STOCK_KEY, *LEDGER_ORDER, "no_row", *[
+        (F.col(c) * 100).cast("decimal(38,0)").alias(f"{c}_c") for c in ("delta", "low")])
+              .repartition(partitions, "warehouse_id")
+              .sortWithinPartitions("warehouse_id", *LEDGER_ORDER).mapInPandas(_fold_site, FOLD_OUT))
+    known = reduce(DataFrame.unionByName, [folded, *decided])
+    return commands.select("cmd_id").distinct().join(known, "cmd_id", "left").withColumn(
+        "accepted", F.coalesce("accepted", F.lit(True)))
+
+
+@dataclass
+class Judged:
+    """Decided commands, before the stock they leave is written down."""
+    decisions: DataFrame   # cmd_id, accepted, short_grain_id, available_kg, requested_kg
+    movements: DataFrame   # accepted lines with balance_after
+    commands: DataFrame    # all commands as written to the checkpoint folder
+
+
+def judge(commands: DataFrame, opening: DataFrame, guarded: bool = True, fold_lines: int = FOLD_LINES) -> Judged:
+    """Accept or refuse stock commands in ``seq`` order against opening stock.
+
+    ``opening`` has (warehouse_id, grain_id, opening) for each stock row, and both may have
+    an ``epoch``.  With ``guarded=False`` the commands only add stock and are all accepted.
     """
-    spark = spark_books.spark
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark = commands.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if "epoch" not in commands.columns:
+        commands, opening = (df.withColumn("epoch", F.lit(0).cast("long")) for df in (commands, opening))
     # The commands feed several steps; write them once to the shared
     # checkpoint folder so upstream parsing runs once and lineage is cut.
     checkpoint_dir(spark)
     commands = commands.checkpoint(eager=True)
     ranges = seq_ranges(commands)
-    # Movements, stock and rejects all need the decisions: make them once.
-    decisions = (_decide(commands, opening, ranges, partitions) if guarded else
-                 _accepted(commands.select("cmd_id").distinct())).select(
-        "cmd_id", "accepted", "short_grain_id", from_cents("available_c").alias("available_kg"),
-        from_cents("requested_c").alias("requested_kg")).checkpoint()
-
-    decided = commands.join(decisions.select("cmd_id", "accepted"), on="cmd_id")
-    accepted = decided.filter("accepted")
-    moved = running_sum(accepted, KEY, LEDGER_ORDER, "delta", "cum", ranges=ranges)
-    movements = (moved.join(opening, on=KEY, how="left")
-                 .withColumn("balance_after",
-                             (F.coalesce("opening", F.lit(0)) + F.col("cum")).cast(SUM_MONEY))
-                 .drop("cum", "opening", "accepted"))
-
-    added = accepted.groupBy(*KEY).agg(F.sum("delta").alias("added_kg"))
+    verdicts = (_decide(commands, opening, ranges, partitions, fold_lines) if guarded else
+                commands.select("cmd_id", F.lit(True).alias("accepted")).distinct()).checkpoint()
+    moved = running_sum(commands.join(verdicts, "cmd_id"), STOCK_KEY, LEDGER_ORDER,
+                        F.when(F.col("accepted"), F.col("delta")).otherwise(0), "cum", ranges=ranges)
+    moved = moved.join(opening, STOCK_KEY, "left").withColumn(
+        "balance_after", (F.coalesce("opening", F.lit(0)) + F.col("cum")).cast(SUM_MONEY)).drop("cum")
+    movements = moved.where("accepted").drop("opening", "accepted")
+    if not guarded:
+        missing = [F.lit(None).cast(t).alias(c) for c, t in (
+            ("short_grain_id", "long"), ("available_kg", SUM_MONEY), ("requested_kg", SUM_MONEY))]
+        return Judged(verdicts.select("*", *missing), movements, commands)
+    # The first line that a refused command's stock did not cover, its own earlier lines deducted.
+    earlier = F.sum("delta").over(Window.partitionBy("cmd_id", *STOCK_KEY).orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, -1))
+    added = (commands.where("not guarded").groupBy(*STOCK_KEY).agg(F.min(F.struct("seq", "cmd_id")).alias("_added")))
+    short = (moved.where("not accepted").withColumn("available", F.col("balance_after") + F.coalesce(earlier, F.lit(0)))
+             .join(added, STOCK_KEY, "left")
+             .where((F.col("available") + F.col("delta") < 0) | (F.col("opening").isNull() & F.coalesce(
+                 F.struct("seq", "cmd_id") < F.col("_added"), F.lit(True))))
+             .groupBy("cmd_id").agg(F.min(F.struct("line_no", "grain_id", "available", "delta")).alias("_s")))
+    decisions = verdicts.join(short, "cmd_id", "left").select(
+        "cmd_id", "accepted", F.col("_s.grain_id").alias("short_grain_id"),
+        F.col("_s.available").cast(SUM_MONEY).alias("available_kg"), (-F.col("_s.delta")).cast(SUM_MONEY).alias("requested_kg"))
+    return Judged(decisions.checkpoint(), movements, commands)
+
+
+def post_stock(spark_books: Books, commands: DataFrame, opening: DataFrame, guarded: bool = True,
+               fold_lines: int = FOLD_LINES) -> Posting:
+    """Post mixed stock commands in ``seq`` order against opening stock; see ``judge``."""
+    done = judge(commands, opening, guarded, fold_lines)
+    movements = done.movements.drop("epoch")
+    added = movements.groupBy(*KEY).agg(F.sum("delta").alias("added_kg"))
     inv = spark_books.inventory
     new_inv = (inv.join(added, on=KEY, how="full_outer")
                .select(*KEY, "id",
@@ -239,7 +286,7 @@ def post_stock(spark_books: Books, commands: DataFrame, opening: DataFrame,
                        .otherwise(inv.reorder_level).alias("reorder_level"),
                        F.coalesce("added_kg", F.lit(0)).cast(SUM_MONEY).alias("added_kg"),
                        "last_updated"))
-    return Posting(decisions, movements, new_inv, commands)
+    return Posting(done.decisions, movements, new_inv, done.commands.drop("epoch"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -280,6 +327,18 @@ def stock_commands(books: Books) -> tuple[DataFrame, DataFrame]:
 
 # ---------------------------------------------------------------- row edits
 
+def recount_requests(books: Books) -> DataFrame:
+    """recount_stock requests with the stored row they name, the values they give and a reason to refuse them."""
+    given = to_input_number(F.col("b.quantity_kg"))
+    inv = books.inventory.select(F.col("id").alias("inv_id"), *KEY, F.col("quantity_kg").alias("q0"),
+                                 F.col("reorder_level").alias("r0"))
+    df = requests_of(books.requests, ["recount_stock"]).select(
+        "request_id", "seq", "target_id", given.alias("given"), F.round(given, 2).cast(SUM_MONEY).alias("q"),
+        F.round(to_input_number(F.col("b.reorder_level")), 2).cast(MONEY).alias("lvl"))
+    return df.join(inv, df.target_id == inv.inv_id, "left").withColumn("reason", F.when(
+        F.col("inv_id").isNull(), "unknown stock row").when(F.col("given") < 0, "negative quantity"))
+
+
 def recount_stock(books: Books) -> DataFrame:
     """Absolute recounts of stock and reorder level, in arrival order.
 
@@ -288,18 +347,7 @@ def recount_stock(books: Books) -> DataFrame:
     value left by earlier recounts of the row (a skew-safe running 'last
     value' per row, see ``running_last``).
     """
-    from tradeledger.operators.sequencing import running_last
-    r = requests_of(books.requests, ["recount_stock"])
-    inv = books.inventory.select(F.col("id").alias("inv_id"), F.col("quantity_kg").alias("q0"),
-                                 F.col("reorder_level").alias("r0"))
-    df = r.select("request_id", "seq", "target_id",
-                  F.round(to_input_number(F.col("b.quantity_kg")), 2)
-                  .cast(SUM_MONEY).alias("q"),
-                  F.round(to_input_number(F.col("b.reorder_level")), 2)
-                  .cast(MONEY).alias("lvl"))
-    df = df.join(inv, df.target_id == inv.inv_id, "left")
-    df = df.withColumn("accepted", F.col("inv_id").isNotNull()
-                       & F.coalesce(F.col("q") >= 0, F.lit(True)))
+    df = recount_requests(books).withColumn("accepted", F.col("reason").isNull())
     ok = df.filter("accepted")
     ranges = seq_ranges(ok)
     order = ["seq", "request_id"]
