@@ -26,7 +26,7 @@ def request(rid, seq, kind, body=None, target=None):
 
 
 def make_books(spark, inventory=(), requests=(), sales=(), purchases=(), grains=(1, 2, 3),
-               sites=(1, 2), buyers=(10, 11), suppliers=(20,)):
+               sites=(1, 2), buyers=(10, 11), suppliers=(20,), **more):
     tables = {
         "grains": frame(spark, "grains", [
             {"id": g, "name": f"G{g}", "default_unit": "kg", "is_active": True,
@@ -47,5 +47,7 @@ def make_books(spark, inventory=(), requests=(), sales=(), purchases=(), grains=
         "requests": frame(spark, "requests", list(requests)),
         "sale_orders": frame(spark, "sale_orders", list(sales)),
         "purchases": frame(spark, "purchases", list(purchases)),
+        **{name: frame(spark, name, list(more.get(name, ()))) for name in (
+            "purchase_items", "sale_order_items", "stock_movements", "payments")},
     }
     return Books(spark, "/nonexistent", overrides=tables)

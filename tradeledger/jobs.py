@@ -19,7 +19,7 @@ from tradeledger.operators import (
     changes, documents, figures, ingest, ledger, listings, margins, masters, posting, quality, rankings, reports,
     settlement, statements, views)
 from tradeledger.operators.sides import PURCHASE, SALE
-from tradeledger.plans import dashboard, publish
+from tradeledger.plans import dashboard, publish, request_log
 from tradeledger.session import ensure_utc, scratch_path
 from tradeledger.sources import exports
 from tradeledger.sources.books import Books, load_books as _load_books
@@ -295,6 +295,18 @@ def remove_stock(spark, folder):
     return publish.publish_removals(books_of(spark, folder), _out_dir(spark, "removals"))
 
 
+def apply_request_log(spark, folder):
+    """Publishes the books after the whole request log and returns every request with the reason for its refusal."""
+    out = _out_dir(spark, "request_log")
+    request_log.publish_request_log(books_of(spark, folder), out)
+    return spark.read.parquet(f"{out}/applied_requests.parquet")
+
+
+def request_log_totals(spark, folder):
+    """Publishes the books after the whole request log and returns each table's count and control total."""
+    return request_log.publish_request_log(books_of(spark, folder), _out_dir(spark, "request_log"))
+
+
 def set_reorder_levels(spark, folder):
     return posting.set_reorder_levels(books_of(spark, folder))
 

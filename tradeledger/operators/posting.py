@@ -46,7 +46,7 @@ from pyspark.sql import functions as F
 from tradeledger.functions.money import to_input_number
 from tradeledger.operators.ingest import ingest_orders
 from tradeledger.operators.sequencing import running_last, running_sum, seq_ranges
-from tradeledger.operators.sides import PURCHASE, SALE
+from tradeledger.operators.sides import PURCHASE, SALE, Side
 from tradeledger.session import checkpoint_dir
 from tradeledger.sources.books import Books
 from tradeledger.sources.requests import as_id, distinct_requests, requests_of
@@ -76,23 +76,22 @@ class Posting:
 
 # ---------------------------------------------------------------- commands
 
+def order_commands(lines: DataFrame, side: Side) -> DataFrame:
+    """Lines of new orders as stock commands: purchases add, sales deduct what must be there."""
+    kg = F.col("quantity_kg") if side is PURCHASE else -F.col("quantity_kg")
+    return lines.select(F.col("request_id").alias("cmd_id"), "seq", "line_no", F.lit(side.name).alias("kind"),
+                        F.lit(side.name).alias("movement_type"), "warehouse_id", "grain_id",
+                        kg.cast(SUM_MONEY).alias("delta"), F.lit(side is SALE).alias("guarded"))
+
+
 def purchase_commands(books: Books) -> DataFrame:
-    """Lines of accepted purchase requests: unguarded additions."""
-    lines = ingest_orders(books, PURCHASE).lines
-    return lines.select(F.col("request_id").alias("cmd_id"), "seq", "line_no",
-                        F.lit("purchase").alias("kind"), F.lit("purchase").alias("movement_type"),
-                        "warehouse_id", "grain_id", F.col("quantity_kg").cast(SUM_MONEY).alias("delta"),
-                        F.lit(False).alias("guarded"))
+    """Lines of accepted purchase requests."""
+    return order_commands(ingest_orders(books, PURCHASE).lines, PURCHASE)
 
 
 def sale_commands(books: Books) -> DataFrame:
-    """Lines of accepted sale requests: guarded deductions."""
-    lines = ingest_orders(books, SALE).lines
-    return lines.select(F.col("request_id").alias("cmd_id"), "seq", "line_no",
-                        F.lit("sale").alias("kind"), F.lit("sale").alias("movement_type"),
-                        "warehouse_id", "grain_id",
-                        (-F.col("quantity_kg")).cast(SUM_MONEY).alias("delta"),
-                        F.lit(True).alias("guarded"))
+    """Lines of accepted sale requests."""
+    return order_commands(ingest_orders(books, SALE).lines, SALE)
 
 
 def adjustment_requests(books: Books) -> DataFrame:
