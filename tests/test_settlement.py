@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from books_fixture import T0, make_books, request
 
-from tradeledger.operators import changes, settlement
+from tradeledger.operators import changes, reports, settlement
 
 
 def order(oid, total, paid="0", status="pending", buyer=10):
@@ -46,3 +46,19 @@ def test_status_changes_latest_valid_wins(spark):
     rows = {(r["side"], r["id"]): r["status"] for r in changes.set_order_status(books).collect()}
     assert rows[("sale", 1)] == "cancelled"
     assert rows[("sale", 2)] == "pending"
+
+
+def test_an_order_is_complete_only_when_paid_in_full(spark):
+    books = make_books(spark, sales=[order(1, "100.00")], requests=[
+        request(1, 1, "pay_sale", {"amount": 99.996}, target=1), request(2, 2, "pay_sale", {"amount": 0.005}, target=1),
+        request(3, 3, "pay_sale", {"amount": 0.004}, target=1)])
+    found = settlement.apply_buyer_payments(books).orderBy("seq").collect()
+    assert [r.status_after for r in found] == ["partial", None, "completed"]
+
+
+def test_lines_of_any_value_are_summed(spark):
+    line = {"sale_id": 1, "grain_id": 1, "quantity": Decimal(1), "unit": "kg", "quantity_kg": Decimal("9999999999999.99"),
+            "price_per_kg": Decimal("99999999.9999"), "created_at": T0}
+    books = make_books(spark, sales=[order(1, "0.00")], sale_order_items=[{**line, "id": i, "line_no": i} for i in (1, 2)])
+    value = (line["quantity_kg"] * line["price_per_kg"]).quantize(Decimal("0.01"))
+    assert {r.total_amount for r in reports.order_totals(books).collect()} == {2 * value}

@@ -25,7 +25,7 @@ def top_grains(books: Books, as_of=None, days: int = DEFAULT_DAYS, k: int = 5) -
     lines = books.sale_order_items
     per_grain = (lines.join(sales, lines.sale_id == sales.sid, "left_semi")
                  .groupBy("grain_id")
-                 .agg(F.sum(line_subtotal()).alias("rev"), F.sum("quantity_kg").alias("kg")))
+                 .agg(F.sum(line_subtotal(kind=SUM_MONEY)).alias("rev"), F.sum("quantity_kg").alias("kg")))
     g = books.grains.select(F.col("id").alias("gid"), F.col("name").alias("grain"))
     return (per_grain.join(g, per_grain.grain_id == g.gid)
             .groupBy("grain")

@@ -16,7 +16,7 @@ from tradeledger.functions.period import DEFAULT_DAYS, in_period, live
 from tradeledger.operators.sides import PURCHASE, SALE, SIDES, Side
 from tradeledger.operators.views import inventory_rows
 from tradeledger.sources.books import Books
-from tradeledger.sources.schemas import SUM_MONEY
+from tradeledger.sources.schemas import MONEY, SUM_MONEY
 
 
 def _sum_if(cond: Column, value: Column) -> Column:
@@ -210,9 +210,9 @@ def low_stock_count(books: Books) -> DataFrame:
 
 # ---------------------------------------------------------------- lines and orders
 
-def line_values(books: Books, side: Side) -> DataFrame:
+def line_values(books: Books, side: Side, kind=MONEY) -> DataFrame:
     """Lines of one side with their rounded subtotal."""
-    return books.table(side.lines).withColumn("subtotal", line_subtotal())
+    return books.table(side.lines).withColumn("subtotal", line_subtotal(kind=kind))
 
 
 def line_subtotals(books: Books) -> DataFrame:
@@ -224,7 +224,7 @@ def line_subtotals(books: Books) -> DataFrame:
 
 
 def _line_totals(books: Books, side: Side) -> DataFrame:
-    return (line_values(books, side).groupBy(F.col(side.line_fk).alias("order_id"))
+    return (line_values(books, side, SUM_MONEY).groupBy(F.col(side.line_fk).alias("order_id"))
             .agg(F.sum("subtotal").alias("line_sum"), F.count(F.lit(1)).alias("line_count")))
 
 
@@ -283,7 +283,7 @@ def profit_by_grain(books: Books, fan_out: bool = True) -> DataFrame:
     joined to another line.  ``fan_out=False`` gives the true sums.
     """
     def per_grain(side: Side, prefix: str) -> DataFrame:
-        return (line_values(books, side).groupBy(F.col("grain_id").alias(f"{prefix}_g"))
+        return (line_values(books, side, SUM_MONEY).groupBy(F.col("grain_id").alias(f"{prefix}_g"))
                 .agg(F.sum("subtotal").alias(f"{prefix}_sum"),
                      F.count(F.lit(1)).alias(f"{prefix}_n")))
 

@@ -81,7 +81,7 @@ def stream_order_totals(spark: SparkSession, sources: dict[str, str], state: str
 
         def handle(batch: DataFrame, batch_id: int, delta_dir=delta_dir, side=side) -> None:
             _write_batch(batch.groupBy(F.col(side.line_fk).alias("order_id")).agg(
-                F.sum(line_subtotal()).alias("delta"), F.count(F.lit(1)).alias("lines")),
+                F.sum(line_subtotal(kind=SUM_MONEY)).alias("delta"), F.count(F.lit(1)).alias("lines")),
                 delta_dir, batch_id)
 
         reader = spark.readStream.schema(TABLE_SCHEMAS[side.lines])
