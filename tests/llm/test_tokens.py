@@ -23,7 +23,6 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def whole(vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 

@@ -65,7 +65,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
     Columns: id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
     A document is its token ids and ``end_id``; it is cut every ``capacity``
-    ids, and only its last piece can be shorter.  Documents are dealt at random into
+    ids, and only its last piece can be shorter.  Pieces are dealt at random into
     groups of about ``group_docs``, each packed on its own by first-fit decreasing,
     so no task grows with the input.  Null and empty texts are a piece with
     only the end id.  Repeated rows and null ids are packed like any other.
@@ -74,7 +74,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     pieces = written(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
         .mapInPandas(lambda frames: _pieces(frames, spec, end_id, capacity), PIECES), "pieces")
-    groups = max(1, round(pieces.where("start = 0").count() / group_docs))
+    groups = max(1, round(pieces.count() / group_docs))
     # A very long document is spread too: its full pieces fill a sequence wherever they are.
     group = F.pmod(F.xxhash64("id", "salt", F.floor(F.col("start") / (64 * capacity)), F.lit(seed)), F.lit(groups))
     result = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
