@@ -26,6 +26,9 @@ def test_filters_lose_nothing(width):
 def test_scattering_is_undone_and_counts_merge():
     keys = np.random.default_rng(1).integers(0, 50, 1000).astype("u8") << np.uint64(58)
     assert (gathered(scattered(keys)) == keys).all()
+    for width in (3, 8, 33):
+        some = np.arange(2 ** min(width, 12), dtype="u8")
+        assert len(set(scattered(some, width).tolist())) == len(some) and (gathered(scattered(some, width), width) == some).all()
     found, counts = merged([counted(keys[:400]), counted(keys[400:]), counted(keys[:0])])
     assert dict(zip(gathered(found).tolist(), counts.tolist())) == Counter(keys.tolist())
 

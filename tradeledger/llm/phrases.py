@@ -152,44 +152,47 @@ def _recoded(key: tuple, blocks: pd.DataFrame, codes: pd.DataFrame) -> pd.DataFr
     places = np.frombuffer(blocks["places"].iloc[0], "u4")
     table = np.zeros(int(places.max()) + 1, "u4")
     table[np.frombuffer(b"".join(codes["codes"]), "u4")] = np.frombuffer(b"".join(codes["ids"]), "u4")
-    return pd.DataFrame([(key[0], None, table[places].tobytes(), None, len(places))], columns=_PLACE)
+    return pd.DataFrame([(key[0], None, table[places].tobytes(), None, len(places), int(table.max()))], columns=_PLACE)
 
 
 #: Where frequent phrases start in a block, their codes, and the codes of their last words.  For single words
-#: only ``code``: one for every place, 0 where no frequent word stands.
-_PLACE = ["block", "at", "code", "tail", "places"]
-_PLACES = "block bigint, at binary, code binary, tail binary, places bigint"
+#: only ``code``: one for every place, 0 where no frequent word stands.  ``top`` is the largest code.
+_PLACE = ["block", "at", "code", "tail", "places", "top"]
+_PLACES = "block bigint, at binary, code binary, tail binary, places bigint, top bigint"
 
 
-def _pairs(at: bytes | None, code: bytes, tail: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, pair, last word) of each place where two frequent phrases overlap."""
+def _pairs(tail_bits: int, at: bytes | None, code: bytes, tail: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, pair, last word) of each place where two frequent phrases overlap.
+
+    A pair packs the code of the first phrase and, in its lowest ``tail_bits``, that of the word behind it.
+    """
+    shift = np.uint64(tail_bits)
     code = np.frombuffer(code, "u4")
     if at is None:
         here = np.flatnonzero((code[1:] > 0) & (code[:-1] > 0))
-        return here.astype("u4"), code[here].astype("u8") << np.uint64(32) | code[here + 1], code[here + 1]
+        return here.astype("u4"), code[here].astype("u8") << shift | code[here + 1], code[here + 1]
     at, tail = np.frombuffer(at, "u4"), np.frombuffer(tail, "u4")
     here = np.flatnonzero(at[1:] == at[:-1] + 1)
-    return at[here], code[here].astype("u8") << np.uint64(32) | tail[here + 1], tail[here + 1]
+    return at[here], code[here].astype("u8") << shift | tail[here + 1], tail[here + 1]
 
 
-def _filters(bits: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _filters(bits: int, tail_bits: int, width: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The pairs of every block as one filter for each of 2^bits ranges of keys."""
     for frame in frames:
         for row in frame.itertuples():
-            keys, counts = counted(_pairs(row.at, row.code, row.tail)[1])
-            width = 64 - bits
-            ranges = (keys >> np.uint64(width)).astype("i8") if bits else np.zeros(len(keys), "i8")
-            cuts = np.searchsorted(ranges, np.arange((1 << bits) + 1))
-            low = keys & np.uint64((1 << width) - 1)
+            keys, counts = counted(_pairs(tail_bits, row.at, row.code, row.tail)[1], width)
+            low_bits = width - bits
+            cuts = np.searchsorted((keys >> np.uint64(low_bits)).astype("i8"), np.arange((1 << bits) + 1))
+            low = keys & np.uint64((1 << low_bits) - 1)
             some = np.flatnonzero(cuts[1:] > cuts[:-1])
             yield pd.DataFrame({"range": some, "block": row.block, "filter": [
-                packed(low[cuts[i]:cuts[i + 1]], counts[cuts[i]:cuts[i + 1]], width) for i in some]})
+                packed(low[cuts[i]:cuts[i + 1]], counts[cuts[i]:cuts[i + 1]], low_bits) for i in some]})
 
 
 _FOUND = "block bigint, pairs binary, ids binary, counts binary"
 
 
-def _frequent(bits: int, least: int, key: tuple, filters: pd.DataFrame) -> pd.DataFrame:
+def _frequent(bits: int, width: int, least: int, key: tuple, filters: pd.DataFrame) -> pd.DataFrame:
     """Merges the filters of a range: its frequent pairs, and for each block those that it holds.
 
     The row without a block lists all of them with their new codes and counts.
@@ -200,8 +203,7 @@ def _frequent(bits: int, least: int, key: tuple, filters: pd.DataFrame) -> pd.Da
     if not len(keys):
         return pd.DataFrame(columns=["block", "pairs", "ids", "counts"])
     ids = ((np.arange(len(keys), dtype="u8") << np.uint64(bits)) + np.uint64(int(key[0]) + 1)).astype("u4")
-    top = np.uint64(int(key[0]) << (64 - bits))
-    pairs = gathered(keys | top)
+    pairs = gathered(keys | np.uint64(int(key[0]) << (width - bits)), width)
     rows = [(None, pairs.tobytes(), ids.tobytes(), counts.tobytes())]
     for block, (own, _) in zip(filters["block"], parts):
         at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
@@ -211,11 +213,11 @@ def _frequent(bits: int, least: int, key: tuple, filters: pd.DataFrame) -> pd.Da
     return pd.DataFrame(rows, columns=["block", "pairs", "ids", "counts"]).astype({"block": "Int64"})
 
 
-def _extended(key: tuple, blocks: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+def _extended(tail_bits: int, key: tuple, blocks: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
     """The places of a block where the next longer phrase is frequent too."""
     if blocks.empty or found.empty:
         return pd.DataFrame(columns=_PLACE)
-    at, pairs, tail = _pairs(*blocks[["at", "code", "tail"]].iloc[0])
+    at, pairs, tail = _pairs(tail_bits, *blocks[["at", "code", "tail"]].iloc[0])
     known = np.frombuffer(b"".join(found["pairs"]), "u8")
     ids = np.frombuffer(b"".join(found["ids"]), "u4")
     order = np.argsort(known)
@@ -223,16 +225,16 @@ def _extended(key: tuple, blocks: pd.DataFrame, found: pd.DataFrame) -> pd.DataF
     place = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
     here = known[place] == pairs
     columns = [x.tobytes() for x in (at[here], ids[place[here]], tail[here])]
-    return pd.DataFrame([(key[0], *columns, int(here.sum()))], columns=_PLACE)
+    return pd.DataFrame([(key[0], *columns, int(here.sum()), int(ids.max()))], columns=_PLACE)
 
 
-def _listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _listed(tail_bits: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row for each frequent pair."""
     for frame in frames:
         for row in frame.itertuples():
             pairs = np.frombuffer(row.pairs, "u8")
-            yield pd.DataFrame({"id": np.frombuffer(row.ids, "u4").astype("i8"), "head": (pairs >> np.uint64(32)).astype("i8"),
-                                "tail": (pairs & np.uint64(0xFFFFFFFF)).astype("i8"),
+            yield pd.DataFrame({"id": np.frombuffer(row.ids, "u4").astype("i8"), "head": (pairs >> np.uint64(tail_bits)).astype("i8"),
+                                "tail": (pairs & np.uint64((1 << tail_bits) - 1)).astype("i8"),
                                 "a": np.frombuffer(row.counts, "i8")})
 
 
@@ -258,17 +260,20 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
                      .applyInPandas(_recoded, _PLACES), "places")
     tails = frequent.select(F.col("id").alias("tail"), F.col("phrase").alias("last"))
     phrases = [frequent]
+    tail_bits = 0
     for size in range(2, longest + 1):
-        bits = _range_bits(places, "places")
-        filters = places.mapInPandas(partial(_filters, bits), "range int, block bigint, filter binary")
-        found = written(filters.groupBy("range").applyInPandas(partial(_frequent, bits, least), _FOUND), "pairs")
-        pairs = found.where("block is null").mapInPandas(_listed, "id bigint, head bigint, tail bigint, a bigint")
+        bits, code_bits = _range_bits(places, "places"), (places.agg(F.max("top")).first()[0] or 0).bit_length()
+        tail_bits = tail_bits or code_bits
+        width = max(code_bits + tail_bits, bits + 1)
+        filters = places.mapInPandas(partial(_filters, bits, tail_bits, width), "range int, block bigint, filter binary")
+        found = written(filters.groupBy("range").applyInPandas(partial(_frequent, bits, width, least), _FOUND), "pairs")
+        pairs = found.where("block is null").mapInPandas(partial(_listed, tail_bits), "id bigint, head bigint, tail bigint, a bigint")
         heads = phrases[-1].select(F.col("id").alias("head"), "lang", "phrase")
         phrases.append(written(pairs.join(heads, "head").join(tails, "tail").select(
             "id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "a"), "phrases"))
         if size < longest:
             places = written(places.groupBy("block").cogroup(found.where("block is not null").groupBy("block"))
-                             .applyInPandas(_extended, _PLACES), "places")
+                             .applyInPandas(partial(_extended, tail_bits), _PLACES), "places")
     listed = [p.select("lang", "phrase", F.lit(i + 1).alias("size"), "a") for i, p in enumerate(phrases)]
     return reduce(DataFrame.unionByName, listed), blocks.groupBy("lang").agg(F.sum("n").alias("n"))
 

@@ -1,4 +1,4 @@
-"""Counting quotient filters: compact, lossless tables of how often 64-bit keys occur.
+"""Counting quotient filters: compact, lossless tables of how often keys of up to 64 bits occur.
 
 A key is scattered by an invertible permutation and split: its top bits, the
 quotient, say where in the table it belongs, the rest, the remainder, is stored there
@@ -11,26 +11,30 @@ from __future__ import annotations
 
 import numpy as np
 
-# An odd factor and its inverse modulo 2^64.
+# An odd factor and its inverse modulo 2^64, and so modulo any smaller power of two.
 _FACTOR = 0x9E3779B97F4A7C15
 _BACK = pow(_FACTOR, -1, 2 ** 64)
 
 
-def scattered(keys: np.ndarray) -> np.ndarray:
-    """The keys, permuted so that any set of them spreads evenly."""
-    keys = keys.astype("u8") * np.uint64(_FACTOR)
-    return (keys ^ (keys >> np.uint64(32))) * np.uint64(_FACTOR)
+def _mixed(keys: np.ndarray, factor: int, width: int) -> np.ndarray:
+    mask = np.uint64(2 ** width - 1)
+    keys = keys.astype("u8") * np.uint64(factor) & mask
+    return (keys ^ (keys >> np.uint64((width + 1) // 2))) * np.uint64(factor) & mask
 
 
-def gathered(keys: np.ndarray) -> np.ndarray:
+def scattered(keys: np.ndarray, width: int = 64) -> np.ndarray:
+    """The keys below 2^width, permuted so that any set of them spreads evenly."""
+    return _mixed(keys, _FACTOR, width)
+
+
+def gathered(keys: np.ndarray, width: int = 64) -> np.ndarray:
     """Undoes ``scattered``."""
-    keys = keys * np.uint64(_BACK)
-    return (keys ^ (keys >> np.uint64(32))) * np.uint64(_BACK)
+    return _mixed(keys, _BACK, width)
 
 
-def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def counted(keys: np.ndarray, width: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """Distinct scattered keys, rising, and how often each occurs."""
-    return merged([(np.sort(scattered(keys)), np.ones(len(keys), "i8"))])
+    return merged([(np.sort(scattered(keys, width)), np.ones(len(keys), "i8"))])
 
 
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
