@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,71 +24,73 @@ _SPLIT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+").findall
 
 @dataclass
 class PieceMachine:
-    """``arcs`` leads from a state over a character to (state, id, cost); id -1 ends no piece."""
+    """Pieces with their costs, and an automaton that reads a text and names each piece that ends at a character."""
 
     pieces: list[str]
     costs: list[float]
     byte_ids: list[int]
     unknown_cost: float
     prefix: bool = True
-    arcs: dict = field(default_factory=dict, repr=False)
     known: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
-        special = set(self.byte_ids)
+        from ahocorasick import Automaton
+        special, self._ends = set(self.byte_ids), Automaton()
+        self._joined = {pair for p in self.pieces for pair in zip(p, p[1:])}
+        self._single = set()
         for number, piece in enumerate(self.pieces):
             if piece and number not in special:
-                node = self.arcs
-                for char in piece[:-1]:
-                    node = node.setdefault(char, [{}, -1, 0.0])[0]
-                last = node.setdefault(piece[-1], [{}, -1, 0.0])
-                last[1:] = number, self.costs[number]
-        self._bytes = {number: value for value, number in enumerate(self.byte_ids)}
+                self._ends.add_word(piece, (len(piece), number, self.costs[number]))
+                if len(piece) == 1:
+                    self._single.add(piece)
+        self._ends.make_automaton()
+        self._spelt = [p.encode() for p in self.pieces]
+        for value, number in enumerate(self.byte_ids):
+            self._spelt[number] = bytes([value])
 
     def shortest_path(self, text: str) -> tuple[int, ...]:
         """Piece ids of least total cost; of equal paths the one whose last piece is longest."""
-        best = [0.0] + [float("inf")] * len(text)
-        back: list[tuple[int, int]] = [(0, -1)] * (len(text) + 1)
-        for start in range(len(text)):
-            cost, node, covered = best[start], self.arcs, False
-            for end in range(start, len(text)):
-                arc = node.get(text[end])
-                if arc is None:
-                    break
-                node, number, own = arc
-                if number >= 0:
-                    covered |= end == start
-                    if cost + own < best[end + 1]:
-                        best[end + 1], back[end + 1] = cost + own, (start, number)
-            if not covered and cost + self.unknown_cost < best[start + 1]:
-                best[start + 1], back[start + 1] = cost + self.unknown_cost, (start, -1)
-        out, end = [], len(text)
+        size = len(text)
+        best = [0.0] + [float("inf")] * size
+        came, piece = [0] * (size + 1), [-1] * (size + 1)
+        arcs = self._ends.iter(text)  # for each character the longest piece first
+        if not self._single.issuperset(text):
+            unknown = [(i, (1, -1, self.unknown_cost)) for i, char in enumerate(text) if char not in self._single]
+            arcs = sorted([*arcs, *unknown], key=lambda arc: arc[0])
+        for end, (length, number, own) in arcs:
+            start, end = end + 1 - length, end + 1
+            if best[start] + own < best[end]:
+                best[end], came[end], piece[end] = best[start] + own, start, number
+        out, end = [], size
         while end:
-            start, number = back[end]
+            start, number = came[end], piece[end]
             out += [number] if number >= 0 else [self.byte_ids[b] for b in reversed(text[start:end].encode())]
             end = start
         return tuple(reversed(out))
 
-    def encode(self, text: str | None) -> list[int]:
-        """No piece has a mark after another character, so words are solved one by one."""
+    def encode(self, text: str | None) -> np.ndarray:
+        """The text's piece ids.  No piece has a mark after another character, so words are solved one by one."""
         text = (text or "").replace(" ", MARK)
         if text and self.prefix:
             text = MARK + text
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        out: list[int] = []
-        for word in _SPLIT(text):
-            ids = self.known.get(word)
-            if ids is None:
-                ids = self.shortest_path(word)
-                if len(word) < 100:
-                    self.known[word] = ids
-            out += ids
-        return out
-
-    def decode(self, ids: list[int]) -> str:
+        known, learnt = self.known.get, self._learnt
+        return np.frombuffer(b"".join([known(word) or learnt(word) for word in _SPLIT(text)]), "i4")
+
+    def _learnt(self, word: str) -> bytes:
+        """A new word's path.  No piece crosses a pair of characters that no piece holds, so a mark at the end
+        is often solved on its own."""
+        if len(word) > 1 and (word[-2], word[-1]) not in self._joined:
+            return (self.known.get(word[:-1]) or self._learnt(word[:-1])) + (self.known.get(word[-1]) or self._learnt(word[-1]))
+        ids = np.array(self.shortest_path(word), "i4").tobytes()
+        if len(word) < 100:
+            self.known[word] = ids
+        return ids
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text of some piece ids; the mark that encoding put first is dropped."""
-        text = b"".join(bytes([self._bytes[i]]) if i in self._bytes else self.pieces[i].encode() for i in ids)
+        text = b"".join(map(self._spelt.__getitem__, ids.tolist()))
         plain = text.decode("utf-8", "replace").replace(MARK, " ")
         return plain[1:] if self.prefix and plain.startswith(" ") else plain
 
@@ -143,6 +146,6 @@ def decoded(ids: Column, model) -> Column:
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
         run = machine(model.value).decode
-        return pd.Series([run([] if r is None else list(r)) for r in rows], dtype="object")
+        return pd.Series([run(np.zeros(0, "i4") if r is None else r) for r in rows], dtype="object")
 
     return decode(ids)
