@@ -180,9 +180,15 @@ def test_paths_are_shortest(pieces_file):
     for word in ("▁the", "▁heating", "▁unfold", "▁réels", "▁ableness"):
         assert math.isclose(sum(machine.costs[i] for i in machine.shortest_path(word)), least(word))
     library = sentencepiece.SentencePieceProcessor(model_proto=pieces_file)
-    assert machine.encode("the house") == library.encode("the house")
+    assert machine.encode("the house").tolist() == library.encode("the house")
 
 
 def test_a_notice_with_errors_before_the_same_one_without():
     text = "gnu genral public licence gnu general public license"  # made-up errors
     assert [(n["first_word"], n["last_word"], n["errors"]) for n in scan(text)["notices"] if n["label"] == "gpl"] == [(0, 3, 2), (4, 7, 0)]
+
+
+def test_long_numbers_and_repeated_phrases_are_harmless():
+    assert firm_spans("x " + "0" * 5000 + ".1.2.3") == [("ip", 2, 5008)]
+    found = scan("cc by nc " * 20_000 + "mit license")
+    assert (found["n_phrases"], found["first_word"], found["last_word"], found["n_words"]) == (20_000, 0, 59_997, 60_002)

@@ -95,22 +95,34 @@ def find_notices(words: str) -> list[tuple[str, int, int, int]]:
     return sorted(found, key=lambda f: (f[1], f[0]))
 
 
+def _words_before(text: str | bytes, places: list[int]) -> dict[int, int]:
+    """How many spaces stand before each place; the text is read once."""
+    space, counts, n, last = " " if isinstance(text, str) else b" ", {}, 0, 0
+    for at in sorted(set(places)):
+        n += text.count(space, last, at)
+        counts[at], last = n, at
+    return counts
+
+
 def scan(text: str | None) -> dict:
     """All phrases and notices of one text."""
     tokens = (text or "").encode("utf-8", "replace").translate(_WORDS).split()
     words = b" %s " % b" ".join(tokens)
-    starts, phrase_labels = [], set()
+    found, phrase_labels = [], set()
     for phrase, label in PHRASES.items():
         sought = b" %s " % phrase.encode()
         at = words.find(sought)
         while at >= 0:
-            starts.append(words.count(b" ", 0, at))
+            found.append(at)
             phrase_labels.add(label)
             at = words.find(sought, at + 1)
+    before = _words_before(words, found)
+    starts = [before[at] for at in found]
     plain = words.decode("utf-8", "replace")
-    notices = [{"label": label, "first_word": plain.count(" ", 0, a + 1) - 1,
-                "last_word": plain.count(" ", 0, b) - 1, "errors": errors,
-                "fit": 1 - errors / max(1, b - a)} for label, a, b, errors in find_notices(plain)]
+    near = find_notices(plain)
+    before = _words_before(plain, [x for _, a, b, _ in near for x in (a + 1, b)])
+    notices = [{"label": label, "first_word": before[a + 1] - 1, "last_word": before[b] - 1, "errors": errors,
+                "fit": 1 - errors / max(1, b - a)} for label, a, b, errors in near]
     return {"n_words": len(tokens), "n_phrases": len(starts), "first_word": min(starts, default=None),
             "last_word": max(starts, default=None), "phrase_labels": sorted(phrase_labels),
             "labels": sorted(phrase_labels | {n["label"] for n in notices}),

@@ -71,7 +71,7 @@ def firm_spans(text: str) -> list[tuple[str, int, int]]:
             free = found.end()
             out.append(("email", start, free))
         at = text.find("@", max(at + 1, free))
-    out += [("ip", *m.span()) for m in _IP(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256
+    out += [("ip", *m.span()) for m in _IP(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256
                                                           for p in m.group().split("."))]
     for m in _CARD(text):
         if m.end() - m.start() >= 16 and 16 <= len(digits := _digits(m.group())) <= 19 and luhn(digits):
