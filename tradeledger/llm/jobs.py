@@ -12,7 +12,7 @@ from tradeledger.llm.licenses import licence_notices
 from tradeledger.llm.packing import pack_documents
 from tradeledger.llm.personal_data import fit_spans, personal_spans
 from tradeledger.llm.phrases import collocations
-from tradeledger.llm.sentence_pieces import decoded, encoded
+from tradeledger.llm.sentence_pieces import round_trips
 from tradeledger.llm.simhash import simhash_groups
 from tradeledger.llm.storage import new_folder
 from tradeledger.llm.token_files import token_file_contents, write_token_files
@@ -102,10 +102,8 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         model = spark.sparkContext.broadcast(f.read())
-    text = F.coalesce("text", F.lit(""))
-    return (_table(spark, folder, "documents").select("doc_id", text.alias("text"), encoded(text, model).alias("ids"))
-            .select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
-                    (decoded(F.col("ids"), model) == F.col("text")).alias("round_trip")))
+    found = _table(spark, folder, "documents").select("doc_id", round_trips(F.col("text"), model).alias("p"))
+    return found.select("doc_id", F.size("p.ids").cast("long").alias("n_pieces"), "p.ids", "p.round_trip")
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 _SPLIT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+").findall
 
 
@@ -149,3 +149,14 @@ def decoded(ids: Column, model) -> Column:
         return pd.Series([run(np.zeros(0, "i4") if r is None else r) for r in rows], dtype="object")
 
     return decode(ids)
+
+
+def round_trips(text: Column, model) -> Column:
+    """A struct of a text's piece ids and whether they decode to it; null counts as empty."""
+    @F.pandas_udf("ids array<int>, round_trip boolean")
+    def check(texts: pd.Series) -> pd.DataFrame:
+        run = machine(model.value)
+        ids = [run.encode(t) for t in texts]
+        return pd.DataFrame({"ids": ids, "round_trip": [run.decode(i) == (t or "") for i, t in zip(ids, texts)]})
+
+    return check(text)
