@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tradeledger.llm import language_model as lm
 from tradeledger.llm.licenses import PHRASES, licence_notices, scan
 from tradeledger.llm.personal_data import estimate_reliability, firm_spans, fit_spans, luhn, personal_spans, redacted
-from tradeledger.llm.sentence_pieces import compile_machine, decoded, encoded
+from tradeledger.llm.sentence_pieces import compile_machine, decoded, encoded, round_trips
 from tradeledger.llm.toxicity import GRAMMAR, fit_toxicity, toxicity_score
 
 # Invented contact details and fragments of them.
@@ -170,6 +170,16 @@ def test_pieces_decode_to_the_text(spark, pieces_file):
     assert [r.back for r in rows] == [(r.text or "").replace("▁", " ") for r in rows]
 
 
+def test_round_trips_keep_every_row(spark, pieces_file):
+    model = spark.sparkContext.broadcast(pieces_file)
+    rows = [(2 ** 62 + 1, "a b", 0), (None, None, 0), (5, "", 0), (5, "é, é.", 0), (6, "▁", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ids int").coalesce(1)
+    found = round_trips(docs, model, rows=2).collect()
+    assert [(r.doc_id, r.round_trip) for r in found] == [(i, t != "▁") for i, t, _ in rows]
+    assert found[0].ids == compile_machine(pieces_file).encode("a b").tolist() and found[1].ids == []
+    assert round_trips(docs.limit(0), model).count() == 0
+
+
 def test_paths_are_shortest(pieces_file):
     machine = compile_machine(pieces_file)
     cost = {p: c for p, c in zip(machine.pieces, machine.costs) if p}

@@ -102,8 +102,8 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         model = spark.sparkContext.broadcast(f.read())
-    found = _table(spark, folder, "documents").select("doc_id", round_trips(F.col("text"), model).alias("p"))
-    return found.select("doc_id", F.size("p.ids").cast("long").alias("n_pieces"), "p.ids", "p.round_trip")
+    return round_trips(_table(spark, folder, "documents"), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "round_trip")
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,12 @@ path and takes the minimum over paths).
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
@@ -151,12 +152,21 @@ def decoded(ids: Column, model) -> Column:
     return decode(ids)
 
 
-def round_trips(text: Column, model) -> Column:
-    """A struct of a text's piece ids and whether they decode to it; null counts as empty."""
-    @F.pandas_udf("ids array<int>, round_trip boolean")
-    def check(texts: pd.Series) -> pd.DataFrame:
-        run = machine(model.value)
-        ids = [run.encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "round_trip": [run.decode(i) == (t or "") for i, t in zip(ids, texts)]})
+def round_trips(docs: DataFrame, model, id_col: str = "doc_id", text_col: str = "text", rows: int = 500) -> DataFrame:
+    """(id, ids, round_trip): every text's piece ids and whether they decode to it; null counts as empty.
 
-    return check(text)
+    Results leave a task ``rows`` texts at a time, so memory does not follow the size of its input.
+    """
+    def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        run = machine(model.value)
+        for frame in frames:
+            for start in range(0, len(frame), rows):
+                some = frame.iloc[start:start + rows]
+                ids = [run.encode(t) for t in some["text"]]
+                fits = [run.decode(i) == (t or "") for i, t in zip(ids, some["text"])]
+                yield pd.DataFrame({"id": some["id"].to_numpy(), "ids": ids, "round_trip": fits})
+
+    # Ids travel as text: pandas would round large ones where others are null.
+    texts = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
+    return texts.mapInPandas(check, "id string, ids array<int>, round_trip boolean").select(
+        F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "ids", "round_trip")
