@@ -89,6 +89,14 @@ def test_vector_links_match_brute_force(spark):
     assert vector_groups(df.limit(0)).count() == 0
 
 
+def test_different_vectors_with_one_id_count_once_each(spark):
+    a, b = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(1, a), (1, b), (2, [1.0, 0.01, 0.0]), (3, [0.01, 1.0, 0.0]), (4, [0.0, 0.0, 1.0])]
+    got = {r.vec_id: (r.n_links, r.component_id)
+           for r in vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    assert {i: got[i] for i in (2, 3, 4)} == {2: (1, 1), 3: (1, 1), 4: (0, 4)}
+
+
 def test_pairs_just_above_the_limit_are_found(spark):
     rng = np.random.default_rng(11)
     a, b = rng.standard_normal((2, 3000, 64))

@@ -21,6 +21,23 @@ def matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype("f8") if len(column) else np.zeros((0, 0))
 
 
+def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of a partition that is sorted by ``keys``, in frames that never part a group."""
+    rest = None
+    for frame in frames:
+        if rest is not None:
+            frame = pd.concat([rest, frame], ignore_index=True)
+        if frame.empty:
+            continue
+        k = frame[keys].to_numpy()
+        start = len(k) - np.argmax((k[::-1] != k[-1]).any(axis=1)) if (k != k[-1]).any() else 0
+        if start:
+            yield frame.iloc[:start].reset_index(drop=True)
+        rest = frame.iloc[start:]
+    if rest is not None and len(rest):
+        yield rest.reset_index(drop=True)
+
+
 def sorted_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """The groups of a partition that is sorted by ``keys``, one at a time."""
     rest = None
