@@ -74,6 +74,38 @@ def test_posted_stock_is_logged_with_references_and_notes(make, tmp_path):
     assert values(again.inventory, "grain_id", "quantity_kg") == [(1, 0), (2, 3)]
 
 
+def test_orders_too_large_for_the_tables_fail_alone(make, tmp_path):
+    huge = dict(quantity=9_999_999_999_999, unit="tonnes", price_per_kg=0.001)
+    books = make([("create_purchase", None, order(20, **huge)), ("create_purchase", None, order(20, grain_id=2)),
+                  ("create_sale", None, order(10, grain_id=2, quantity=4))], inventory=[(1, 1, 5), (2, 1, 1)])
+    verdicts = publish.publish_ingest(books, PURCHASE, str(tmp_path / "a"))
+    assert values(verdicts, "request_id", "accepted") == [(1, True), (2, True)]
+    assert reread(books, tmp_path / "a", "purchases").purchases.count() == 1
+    posted = publish.publish_posting(books, str(tmp_path / "b"))
+    assert values(posted.stock, "grain_id", "quantity_kg") == [(1, 9_999_999_999_999_005), (2, 7)]
+    after = reread(books, tmp_path / "b", "inventory", "stock_movements", "purchases")
+    assert values(after.inventory, "grain_id", "quantity_kg") == [(1, 5), (2, 7)]
+    assert values(after.stock_movements, "seq", "grain_id", "quantity_kg") == [(2, 2, 10), (3, 2, -4)]
+    assert after.purchases.count() == 1
+    aside = books.spark.read.parquet(str(tmp_path / "b" / "stock_movements_quarantine.parquet"))
+    assert values(aside, "request_id", "quantity_kg") == [(1, 9_999_999_999_999_000)]
+
+
+def test_stored_tables_grow_by_parts(make, spark, tmp_path):
+    first = make([("create_purchase", None, order(20))], inventory=[(1, 1, 1)],
+                 stock_movements=[dict(id=7, grain_id=1, warehouse_id=1, quantity_kg=D(1), seq=0)])
+    publish.write_snapshot({n: first.table(n) for n in TABLE_SCHEMAS}, str(tmp_path / "0"))
+    for old, new in ("01", "12"):  # the second run finds nothing to add
+        publish.publish_posting(Books(spark, str(tmp_path / old)), str(tmp_path / new), ["purchase"])
+        assert not (tmp_path / new / "stock_movements.parquet").exists()
+        after = Books(spark, str(tmp_path / new))
+        assert values(after.stock_movements, "seq", "quantity_kg") == [(0, 1), (1, 10)]
+        assert values(after.purchases, "reference", "total_amount") == [("PUR-2026-0001", 20)]
+        assert values(after.inventory, "grain_id", "quantity_kg") == [(1, 11)]
+        assert after.buyers.count() == 2 and after.requests.count() == 1  # unchanged tables are part of a snapshot
+    assert spark.read.parquet(str(tmp_path / "2" / "stock_movements.added.parquet")).count() == 0
+
+
 def test_edited_stock_rows(make, tmp_path):
     books = make([("recount_stock", 1, {"quantity_kg": 7}), ("recount_stock", 1, {"quantity_kg": 4, "reorder_level": 2}),
                   ("recount_stock", 9, {"quantity_kg": 7}), ("recount_stock", 2, {"reorder_level": 1}),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tradeledger.operators import changes, posting, replay, settlement
 from tradeledger.operators.ingest import Ingested, ingest_orders
 from tradeledger.operators.sides import SALE, SIDES, Side
-from tradeledger.plans.publish import append_new, new_orders, unstorable, with_orders, write_snapshot, written
+from tradeledger.plans.publish import (
+    append_new, new_orders, stored, too_large, whole, with_new, with_orders, write_snapshot, written)
 from tradeledger.session import exists
 from tradeledger.sources.books import Books
 from tradeledger.sources.requests import distinct_requests
@@ -35,14 +36,12 @@ def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _bookable(books: Books, side: Side, folder: str) -> Ingested:
     """New orders of a side; those with figures too large for the tables are refused."""
-    done = ingest_orders(books, side)
-    lines = written(done.lines, folder, f"log_{side.lines}")
-    large = (lines.where(F.col("quantity_kg").try_cast(MONEY).isNull()).select("request_id")
-             .union(done.headers.where(unstorable()).select("request_id")).distinct())
-    large = written(large.withColumn("_large", F.lit("too large to book")), folder, f"large_{side.orders}")
+    done = stored(ingest_orders(books, side), side, folder)
+    large = written(too_large(done).select("request_id", F.lit("too large to book").alias("_large")),
+                    folder, f"large_{side.orders}")
     verdicts = done.verdicts.join(large, "request_id", "left").withColumn("reason", F.coalesce("reason", "_large"))
-    return Ingested(verdicts, written(done.headers.join(large, "request_id", "left_anti"), folder, f"log_{side.orders}"),
-                    lines.join(large, "request_id", "left_anti"), done.rejects)
+    return Ingested(verdicts, done.headers.join(large, "request_id", "left_anti"),
+                    done.lines.join(large, "request_id", "left_anti"), done.rejects)
 
 
 def _ledger_rows(movements: DataFrame, log: DataFrame, named: DataFrame) -> DataFrame:
@@ -90,10 +89,11 @@ def publish_request_log(books: Books, folder: str) -> DataFrame:
     for side in SIDES:
         done = ingested[side.name]
         done.headers, done.lines = (df.join(refused, "request_id", "left_anti") for df in (done.headers, done.lines))
-        heads = written(new_orders(now, side, done), folder, f"new_{side.orders}")
+        heads = written(new_orders(now, side, done.headers), folder, f"new_{side.orders}")
         named.append(heads.select("request_id", F.col("id").alias("reference_id"), F.col("reference").alias("reference_no")))
         orders = replay.replay_orders(now, side, deletions if side is SALE else None)
-        tables |= with_orders(now.with_tables(**{side.orders: orders.orders}), side, done, heads)
+        added = with_orders(now.with_tables(**{side.orders: orders.orders}), side, done, heads)
+        tables |= {name: whole(table) for name, table in added.items()}
         payments.append(settlement.payment_rows(orders.payments, side))
         verdicts.append(orders.verdicts)
         tables[side.parties] = replay.replayed_parties(now, side)
@@ -120,7 +120,7 @@ def publish_request_log(books: Books, folder: str) -> DataFrame:
         df = books.table(name)
         tables[name] = df.join(off, "id", "left").withColumn("is_active", F.coalesce("_open", "is_active")).select(df.columns)
     tables["inventory"] = stock.inventory.withColumn("quantity_kg", F.col("quantity_kg").cast(MONEY))
-    tables["stock_movements"] = append_new(books.stock_movements, moved)
+    tables["stock_movements"] = with_new(books, "stock_movements", moved)
 
     parties = changes.party_requests(now).select("request_id", "seq", "kind", "reason")
     verdicts += [replay.new_order_verdicts(now, stock.decisions, ingested), replay.named_verdicts(now), parties,
@@ -130,5 +130,6 @@ def publish_request_log(books: Books, folder: str) -> DataFrame:
         "request_id", "seq", "kind", F.lit(None).cast("string").alias("reason"))  # quotes and unknown kinds change nothing
     judged = judged.unionByName(rest)
     write_snapshot({**{name: tables[name] for name in BOOK_TABLES},
-                    "applied_requests": judged if applied is None else judged.unionByName(applied)}, folder)
-    return control_totals({name: spark.read.parquet(f"{folder}/{name}.parquet") for name in BOOK_TABLES})
+                    "applied_requests": judged if applied is None else judged.unionByName(applied)}, folder, books)
+    after = Books(spark, folder)
+    return control_totals({name: after.table(name) for name in BOOK_TABLES})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradeledger.session import exists
 from tradeledger.sources.schemas import ALL_TABLES, TABLE_SCHEMAS
 
 
@@ -84,8 +85,21 @@ def load_jdbc_table(spark: SparkSession, name: str, url: str, table: str | None
     return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def snapshot_parts(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Where a published snapshot keeps its tables, by its manifest; nothing for other folders."""
+    manifest = os.path.join(folder, "_manifest")
+    if not exists(spark, manifest):
+        return {}
+    rows = spark.read.schema("table_name string, paths array<string>").json(manifest).collect()
+    return {r.table_name: r.paths for r in rows if r.paths}
+
+
 class Books:
-    """The book tables of one snapshot folder, read on first use."""
+    """The book tables of one snapshot folder, read on first use.
+
+    A table is the file or folder named after it or, in a published snapshot, the
+    parts that the manifest names for it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet",
                  strict: bool = True, overrides: dict[str, DataFrame] | None = None):
@@ -94,14 +108,27 @@ class Books:
         self.fmt = fmt
         self.strict = strict
         self._cache: dict[str, DataFrame] = dict(overrides or {})
+        self._replaced = set(self._cache)
+        self._parts: dict[str, list[str]] | None = None
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.{self.fmt}")
 
+    def parts(self, name: str) -> list[str]:
+        """The Parquet paths that hold a table; none if it was replaced or is kept as text."""
+        if name in self._replaced or self.fmt != "parquet":
+            return []
+        if self._parts is None:
+            self._parts = snapshot_parts(self.spark, self.folder)
+        return self._parts.get(name, [self.path(name)])
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = load_table(self.spark, name, self.path(name), self.fmt,
-                                           self.strict)
+            parts = self.parts(name) or [self.path(name)]
+            if len(parts) > 1:  # the first part was checked when the others were added to it
+                self._cache[name] = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*parts)
+            else:
+                self._cache[name] = load_table(self.spark, name, parts[0], self.fmt, self.strict)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -111,9 +138,9 @@ class Books:
 
     def with_tables(self, **tables: DataFrame) -> "Books":
         """The same books with some tables replaced (a new snapshot)."""
-        merged = dict(self._cache)
-        merged.update(tables)
-        return Books(self.spark, self.folder, self.fmt, self.strict, merged)
+        books = Books(self.spark, self.folder, self.fmt, self.strict, self._cache | tables)
+        books._replaced, books._parts = self._replaced | set(tables), self._parts
+        return books
 
     def register(self, names: list[str] | None = None) -> list[str]:
         """Make tables queryable by name from SQL."""
