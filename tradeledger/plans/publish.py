@@ -18,8 +18,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tradeledger.operators import changes, posting, quality, settlement, statements
 from tradeledger.operators.ingest import Ingested, ingest_orders, number_documents
@@ -27,7 +28,7 @@ from tradeledger.operators.sides import SALE, SIDES, Side
 from tradeledger.session import exists
 from tradeledger.sources.books import Books
 from tradeledger.sources.requests import distinct_requests
-from tradeledger.sources.schemas import ALL_TABLES, BOOK_TABLES, MONEY
+from tradeledger.sources.schemas import ALL_TABLES, BOOK_TABLES, MONEY, TABLE_SCHEMAS
 
 
 def new_rows(table: DataFrame, rows: DataFrame, key: str = "id") -> DataFrame:
@@ -335,3 +336,18 @@ def publish_checked(books: Books, folder: str, rules: Sequence[str] = quality.RU
         (quality.with_faults(books, name, rules).withColumn(
             "state", F.when(F.size("faults") == 0, "valid").otherwise("faulty"))
          .write.partitionBy("state").parquet(os.path.join(folder, f"{name}.parquet")))
+
+
+def publish_import(spark: SparkSession, name: str, path: str, fmt: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Bring a book table kept as CSV or JSON lines into a snapshot, with unreadable rows apart.
+
+    Returns the table with its declared types, and ``<name>_rejects``: the text of
+    each row that is broken or has a value of the wrong type.  Every row is in one of the two.
+    The text is parsed once with all its columns, as Spark checks only the columns it reads.
+    """
+    schema = StructType([*TABLE_SCHEMAS[name].fields, StructField("unreadable", StringType())])
+    parsed = written(spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+                     .option("columnNameOfCorruptRecord", "unreadable").format(fmt).load(path), folder, f"parsed_{name}")
+    write_snapshot({name: parsed.where("unreadable is null").drop("unreadable"),
+                    f"{name}_rejects": parsed.where("unreadable is not null").select("unreadable")}, folder)
+    return Books(spark, folder).table(name), spark.read.parquet(os.path.join(folder, f"{name}_rejects.parquet"))
