@@ -5,7 +5,7 @@ import xxhash
 
 from corpus_pipeline import drop_near_copies
 from tradeledger.llm.components import connected_components
-from tradeledger.llm.simhash import fingerprint, simhash_groups
+from tradeledger.llm.simhash import fingerprint, simhash_groups, similar_fingerprints
 from tradeledger.llm.vector_dedup import vector_groups
 
 
@@ -68,6 +68,12 @@ def test_fingerprints_of_an_empty_table_and_null_ids(spark):
     assert sorted((str(r.doc_id), str(r.component_id)) for r in got) == [("4", "4"), ("None", "4"), ("None", "None")]
 
 
+def test_variants_of_fingerprints_are_never_broadcast(spark, tmp_path):
+    spark.range(3000).selectExpr("id", "xxhash64(id) bits").write.parquet(str(tmp_path / "prints"))
+    links = similar_fingerprints(spark.read.parquet(str(tmp_path / "prints")))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.standard_normal((150, 16)).astype("f4")

@@ -67,7 +67,8 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     wiped = F.expr(f"~shiftleft(1L, place % {width})")
     variants = (prints.select("id", "bits", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("place"))
                 .select("id", "bits", "place", value.bitwiseAND(wiped).alias("rest")))
-    a, b = variants.alias("a"), variants.alias("b")
+    # Spark takes the 64 variants of a fingerprint for one row and would broadcast them all.
+    a, b = variants.hint("merge").alias("a"), variants.hint("merge").alias("b")
     differ = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
     # Pairs share several variants if a segment is equal or both nearly are: count the first.
     first = F.lit(-1)
