@@ -1,13 +1,16 @@
 """Token encoding, packing and token files."""
 
 import os
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tradeledger.llm.packing import first_fit_decreasing, pack_documents
+from tradeledger.llm.packing import _pieces, first_fit_decreasing, pack_documents
 from tradeledger.llm.token_files import read_documents, token_file_contents, write_token_files
 from tradeledger.llm.tokens import WordEncoder
 
@@ -89,3 +92,18 @@ def test_a_damaged_frame_is_noticed(spark, vocabulary, tmp_path):
     open(path, "wb").write(data)
     with pytest.raises(Exception):
         list(read_documents(path))
+
+
+def test_packing_holds_one_text_of_a_batch_at_a_time(vocabulary):
+    with open(vocabulary, encoding="utf-8") as f:
+        spec = SimpleNamespace(value=f.read())
+    batch = pa.record_batch({"id": pa.array(range(300)), "text": pa.array(["word " * 20_000] * 300)})
+    assert next(_pieces(iter([batch.slice(0, 0)]), spec, 1, 2048)).num_rows == 0
+    tracemalloc.start()
+    try:
+        pieces = next(_pieces(iter([batch]), spec, 1, 2048))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(set(pieces["id"].to_pylist())) == 300
+    assert peak < batch.nbytes / 2

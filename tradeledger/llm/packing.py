@@ -6,13 +6,14 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.llm.storage import written
 from tradeledger.llm.tokens import encoder, shared_spec
 
-PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long, salt long"
+PIECES = ["id", "start", "length", "ids_crc32", "doc_tokens", "salt"]
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,19 +39,19 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
-def _pieces(frames, spec, end_id: int, capacity: int):
+def _pieces(batches, spec, end_id: int, capacity: int):
     encode = encoder(spec.value).encode
     end = np.array([end_id], "<u4").tobytes()
-    for frame in frames:
+    for batch in batches:
         out = []
-        for doc, text in zip(frame["id"], frame["text"]):
-            ids = encode(text) + end
+        for doc, text in zip(*batch.columns):  # one text at a time: a batch may hold many long ones
+            ids = encode(text.as_py()) + end
             total, whole = len(ids) // 4, zlib.crc32(ids)
             for start in range(0, total, capacity):
                 part = ids[4 * start:4 * (start + capacity)]
-                out.append((doc, start, len(part) // 4, zlib.crc32(part), total, whole))
-        yield pd.DataFrame(out, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "salt"]).astype(
-            {"id": "Int64"})
+                out.append((doc.as_py(), start, len(part) // 4, zlib.crc32(part), total, whole))
+        columns = zip(*out) if out else [()] * len(PIECES)
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], PIECES)
 
 
 def _packed(group: pd.DataFrame, capacity: int) -> pd.DataFrame:
@@ -73,7 +74,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     spec = shared_spec(docs.sparkSession, tokenizer_file)
     pieces = written(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        .mapInPandas(lambda frames: _pieces(frames, spec, end_id, capacity), PIECES), "pieces")
+        .mapInArrow(lambda batches: _pieces(batches, spec, end_id, capacity), ", ".join(f"{c} long" for c in PIECES)), "pieces")
     groups = max(1, round(pieces.count() / group_docs))
     # A very long document is spread too: its full pieces fill a sequence wherever they are.
     group = F.pmod(F.xxhash64("id", "salt", F.floor(F.col("start") / (64 * capacity)), F.lit(seed)), F.lit(groups))
