@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.llm import jobs
 from tradeledger.llm.packing import pack_documents
-from tradeledger.llm.personal_data import fit_spans, personal_spans, redacted
+from tradeledger.llm.personal_data import fit_spans, redacted, text_and_spans
 from tradeledger.llm.simhash import simhash_groups
 from tradeledger.llm.storage import written
 from tradeledger.llm.toxicity import fit_toxicity, toxicity_score
@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document, with each piece of personal data replaced by its kind."""
-    found = docs.withColumn("text", redacted(F.col("text"), personal_spans(F.col("text"), fit_spans(docs))))
+    found = docs.withColumn("text", redacted(text_and_spans(F.col("text"), fit_spans(docs))))
     return found.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else found
 
 

@@ -10,9 +10,10 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from corpus_pipeline import redact_personal_data
 from tradeledger.llm import language_model as lm
 from tradeledger.llm.licenses import PHRASES, licence_notices, scan
-from tradeledger.llm.personal_data import estimate_reliability, firm_spans, fit_spans, luhn, personal_spans, redacted
+from tradeledger.llm.personal_data import estimate_reliability, firm_spans, fit_spans, luhn, personal_spans, redacted, text_and_spans
 from tradeledger.llm.sentence_pieces import compile_machine, decoded, encoded, round_trips
 from tradeledger.llm.toxicity import GRAMMAR, fit_toxicity, toxicity_score
 
@@ -54,6 +55,18 @@ def test_spans_are_voted_on_and_redacted(spark):
     assert personal_spans(F.col("text"), fit_spans(docs.limit(0))) is not None
 
 
+def test_redaction_takes_one_python_worker_a_task(spark, tmp_path):
+    texts = [None, "", "mail jo@example.com", "a jo@example.com@10.0.0.1 b", "nothing", "🙂 +49 30 1234567"]  # made up
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    out = redact_personal_data(spark, docs.withColumn("n_chars", F.length("text").cast("long")), "")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    model = fit_spans(docs)
+    want = docs.select("doc_id", redacted(F.col("text"), personal_spans(F.col("text"), model)).alias("text"))
+    assert sorted(map(tuple, out.select("doc_id", "text").collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_reliability_is_recovered_from_votes():
     rng = np.random.default_rng(2)
     truth = rng.random(20_000) < 0.4

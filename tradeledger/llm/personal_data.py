@@ -193,15 +193,9 @@ def fit_spans(docs: DataFrame, text_col: str = "text") -> SpanModel:
 SPANS = "array<struct<kind:string,start:int,end:int,firm:boolean,score:double>>"
 
 
-def personal_spans(text: Column, model: SpanModel, threshold: float = 0.5) -> Column:
-    """The spans of a text: all firm ones, and loose ones the classifier accepts.
-
-    Sorted by kind as in ``KINDS``, then by place; offsets count code points,
-    the end is exclusive.  A null text has none.
-    """
+def _finder(model: SpanModel, threshold: float):
     order = {k: i for i, k in enumerate(KINDS)}
 
-    @F.pandas_udf(SPANS)
     def find(texts: pd.Series) -> pd.Series:
         out, known = [], {}
         for t in texts:
@@ -214,19 +208,49 @@ def personal_spans(text: Column, model: SpanModel, threshold: float = 0.5) -> Co
             out.append(sorted(spans, key=lambda s: (order[s["kind"]], s["start"])))
         return pd.Series(out, dtype="object")
 
-    return find(text)
+    return find
+
 
+def personal_spans(text: Column, model: SpanModel, threshold: float = 0.5) -> Column:
+    """The spans of a text: all firm ones, and loose ones the classifier accepts.
 
-def redacted(text: Column, spans: Column) -> Column:
+    Sorted by kind as in ``KINDS``, then by place; offsets count code points,
+    the end is exclusive.  A null text has none.
+    """
+    find = _finder(model, threshold)
+
+    @F.pandas_udf(SPANS)
+    def spans(texts: pd.Series) -> pd.Series:
+        return find(texts)
+
+    return spans(text)
+
+
+def text_and_spans(text: Column, model: SpanModel, threshold: float = 0.5) -> Column:
+    """A struct of the text and its ``personal_spans``, for ``redacted``."""
+    find = _finder(model, threshold)
+
+    @F.pandas_udf(f"text string, spans {SPANS}")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"text": texts, "spans": find(texts)})
+
+    return both(text)
+
+
+def redacted(text: Column, spans: Column | None = None) -> Column:
     """The text with each span replaced by its kind, as in ``<EMAIL>``.
 
     Of spans that overlap, the first names the replacement and all are covered.
-    Texts without spans are unchanged.
+    Texts without spans are unchanged.  Give ``text_and_spans`` alone where the spans are not
+    stored: Spark then finds and replaces in the same Python worker.  Two columns
+    cost each task a second worker, which is sent every text again.
     """
+    found = text if spans is None else F.struct(text.alias("text"), spans.alias("spans"))
+
     @F.pandas_udf("string")
-    def replace(texts: pd.Series, found: pd.Series) -> pd.Series:
+    def replace(rows: pd.DataFrame) -> pd.Series:
         out = []
-        for t, spans in zip(texts, found):
+        for t, spans in zip(rows["text"], rows["spans"]):
             parts, done, last = [], 0, len(t or "")
             for s in sorted(spans if spans is not None else [], key=lambda s: (s["start"], -s["end"])):
                 if s["start"] >= done:
@@ -235,4 +259,4 @@ def redacted(text: Column, spans: Column) -> Column:
             out.append("".join([*parts, t[done:last]]) if parts else t)
         return pd.Series(out, dtype="object")
 
-    return F.when(F.size(spans) > 0, replace(text, spans)).otherwise(text)
+    return replace(found)
