@@ -6,8 +6,11 @@ from decimal import Decimal
 
 from books_fixture import T0, dec, make_books, request
 
+from tradeledger.operators.ingest import ingest_orders, order_lines
+from tradeledger.operators.sides import SALE
 from tradeledger.plans.request_log import publish_request_log
 from tradeledger.sources.books import Books
+from tradeledger.sources.requests import distinct_requests, each_once
 
 SITES, GRAINS, SALES, PURCHASES = (1, 2, 3), (1, 2, 3), range(100, 112), range(200, 206)
 
@@ -180,3 +183,34 @@ def test_equals_a_serial_program_and_a_rerun_changes_nothing(spark, tmp_path):
         "payments": (len(expected["payments"]), sum(a for _, a, _ in expected["payments"].values()))}
     again = publish_request_log(after.with_tables(requests=books.requests), str(tmp_path / "two"))
     assert {r.table_name: (r.row_count, r.control_total) for r in again.collect()} == found
+
+
+def plan_of(df, capsys):
+    capsys.readouterr()
+    df.explain("extended")
+    return capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
+
+
+def test_bodies_of_orders_are_parsed_once(spark, tmp_path, capsys):
+    path, kept = str(tmp_path / "requests"), {}
+    items = [{"grain_id": 1, "quantity": 5, "price_per_kg": 2}]
+    log = [request(1, 1, "create_sale", {"buyer_id": 10, "warehouse_id": 1, "items": items}), request(2, 2, "create_sale", {"items": []}),
+           request(3, 3, "create_sale")]
+    books = make_books(spark, requests=log)
+    books.requests.write.parquet(path)
+    books = books.with_tables(requests=spark.read.parquet(path))
+    done = ingest_orders(books, SALE, lambda df, name: kept.setdefault(name, df))
+    for lines in (order_lines(books.requests, ["create_sale"]), kept["checked_sale_order_items"]):
+        assert plan_of(lines, capsys).split("== Physical Plan ==")[0].count("from_json(") == 1
+        assert [r.request_id for r in lines.collect()] == [1]
+    assert {r.request_id: r.accepted for r in done.verdicts.collect()} == {1: True, 2: False, 3: False}
+
+
+def test_a_log_without_copies_is_not_searched_for_them(spark, tmp_path, capsys):
+    path = str(tmp_path / "requests")
+    make_books(spark, requests=[request(i, i, "quote_sale") for i in range(5)]).requests.write.parquet(path)
+    log = spark.read.parquet(path)
+    assert "Exchange" in plan_of(distinct_requests(log, "quote_sale"), capsys)
+    marked = each_once(log).where("seq > 1")
+    assert "Exchange" not in plan_of(distinct_requests(marked, "quote_sale"), capsys)
+    assert distinct_requests(marked, "quote_sale").count() == 3

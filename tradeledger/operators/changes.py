@@ -79,33 +79,32 @@ def amend_requests(books: Books) -> DataFrame:
     return df.withColumn("reason", reason).drop("_sid", "_bid", "_wid", "_buyer_given", "_site_given")
 
 
-def amend_sales(books: Books) -> DataFrame:
-    """Sales after amendments, applied in arrival order.
+def amended(sales: DataFrame, amendments: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Sales joined with their accepted amendments, and the columns that these change.
 
     Party, site and date keep their value when not given, so each takes the
     last value given by any accepted amendment of the sale.  Delivery date,
     notes and fees are set by every amendment, so they come from the latest.
     """
-    ok = amend_requests(books).filter(F.col("reason").isNull())
+    ok = amendments.filter(F.col("reason").isNull())
     last = ok.groupBy("target_id").agg(
         F.max_by(F.struct("delivery_date", "notes", "tt_fee", "misc_fee", "received_at"),
                  latest_key()).alias("_l"),
         *[F.max_by(c, F.when(F.col(c).isNotNull(), latest_key())).alias(f"_{c}")
           for c in ("buyer_id", "warehouse_id", "sale_date")])
-    s = books.sale_orders
-    j = s.join(last, s.id == last.target_id, "left")
-    amended = F.col("target_id").isNotNull()
-    return j.select(
-        "id",
-        F.coalesce("_buyer_id", "buyer_id").alias("buyer_id"),
-        F.coalesce("_warehouse_id", "warehouse_id").alias("warehouse_id"),
-        F.coalesce("_sale_date", "sale_date").alias("sale_date"),
-        F.when(amended, F.col("_l.delivery_date")).otherwise(F.col("delivery_date")).alias("delivery_date"),
-        F.when(amended, F.col("_l.notes")).otherwise(F.col("notes")).alias("notes"),
-        F.when(amended, F.col("_l.tt_fee")).alias("tt_fee"),
-        F.when(amended, F.col("_l.misc_fee")).alias("misc_fee"),
-        "total_amount",
-        F.when(amended, F.col("_l.received_at")).otherwise(F.col("updated_at")).alias("updated_at"))
+    found = F.col("target_id").isNotNull()
+    new = {c: F.coalesce(f"_{c}", c) for c in ("buyer_id", "warehouse_id", "sale_date")}
+    new |= {c: F.when(found, F.col(f"_l.{c}")).otherwise(F.col(c)) for c in ("delivery_date", "notes")}
+    new |= {c: F.when(found, F.col(f"_l.{c}")) for c in ("tt_fee", "misc_fee")}
+    new["updated_at"] = F.when(found, F.col("_l.received_at")).otherwise(F.col("updated_at"))
+    return sales.join(last, sales.id == last.target_id, "left"), new
+
+
+def amend_sales(books: Books) -> DataFrame:
+    """Sales after amendments, applied in arrival order; see ``amended``."""
+    joined, new = amended(books.sale_orders, amend_requests(books))
+    return joined.select(*[new.get(c, F.col(c)).alias(c) for c in (
+        "id", "buyer_id", "warehouse_id", "sale_date", "delivery_date", "notes", "tt_fee", "misc_fee", "total_amount", "updated_at")])
 
 
 def amended_sales_table(books: Books, amended: DataFrame) -> DataFrame:

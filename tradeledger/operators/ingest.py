@@ -9,6 +9,7 @@ quantity, rounded to 2 places; price to 4 places; subtotal to cents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,14 @@ class Ingested:
     rejects: DataFrame    # rejected requests with their reason
 
 
+def _items(orders: DataFrame, items: str, *columns: str) -> DataFrame:
+    """One row per item, with its position from 0.
+
+    For a plain ``posexplode`` Spark first filters out orders without items, which would parse every body again.
+    """
+    return orders.select(*columns, F.posexplode_outer(items).alias("pos", "it")).where("pos is not null")
+
+
 def order_lines(requests: DataFrame, kinds: list[str]) -> DataFrame:
     """Every item of the order requests of some kinds, valid or not.
 
@@ -39,7 +48,7 @@ def order_lines(requests: DataFrame, kinds: list[str]) -> DataFrame:
     fields as given, numbers as ``decimal(21,8)``.
     """
     r = requests_of(requests, kinds)
-    return (r.select("request_id", "seq", "kind", F.posexplode(F.col("b.items")).alias("pos", "it"))
+    return (_items(r, "b.items", "request_id", "seq", "kind")
             .select("request_id", "seq", "kind", (F.col("pos") + 1).cast("int").alias("position"),
                     as_id(F.col("it.grain_id")).alias("grain_id"),
                     F.col("it.grain_id").isNull().alias("_no_grain"),
@@ -97,7 +106,7 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def ingest_orders(books: Books, side: Side) -> Ingested:
+def ingest_orders(books: Books, side: Side, keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> Ingested:
     """Validate create requests of one side and build headers and lines.
 
     A request is rejected whole when its party or site is absent or names
@@ -106,6 +115,9 @@ def ingest_orders(books: Books, side: Side) -> Ingested:
     not above zero, or names a unit outside kg, tonnes, bags and crates.
     New orders get hashed ids, which stay the same when the job is repeated and do
     not meet the numbers of orders in the books.
+
+    A caller that uses several of the results can ``keep`` the checked lines and orders: it gets
+    each table with a name, and returns it as stored.
     """
     kind = side.create_kind
     order_id = F.xxhash64(F.lit(kind), "request_id")
@@ -129,8 +141,7 @@ def ingest_orders(books: Books, side: Side) -> Ingested:
     heads = (heads.join(parties, heads.party_id == parties._pid, "left")
              .join(sites, heads.warehouse_id == sites._wid, "left"))
 
-    lines = (heads.select("request_id", "seq", "warehouse_id",
-                          F.posexplode("_items").alias("pos", "it"))
+    lines = (_items(heads, "_items", "request_id", "seq", "warehouse_id")
              .select("request_id", "seq", "warehouse_id",
                      (F.col("pos") + 1).cast("int").alias("line_no"),
                      as_id(F.col("it.grain_id")).alias("grain_id"),
@@ -159,6 +170,7 @@ def ingest_orders(books: Books, side: Side) -> Ingested:
              .withColumn("price_per_kg", stored_price("p_in"))
              .withColumn("subtotal", line_subtotal("quantity_kg", "price_per_kg", SUM_MONEY))
              .withColumn("unit", F.coalesce(F.col("unit"), F.lit("kg"))))
+    lines = keep(lines.drop("_gid", "q_in", "p_in"), f"checked_{side.lines}")
     per_request = lines.groupBy(F.col("request_id").alias("_rid")).agg(
         F.min_by(F.struct("line_no", "_bad"), F.when(F.col("_bad").isNotNull(), F.col("line_no")))
         .alias("_first_bad"),
@@ -177,7 +189,7 @@ def ingest_orders(books: Books, side: Side) -> Ingested:
         bad_line)
     reasons = F.array_compact(head_reasons)
     v = v.withColumn("reason", F.when(F.size(reasons) > 0, F.array_join(reasons, "; ")))
-    v = v.withColumn("accepted", F.col("reason").isNull())
+    v = keep(v.withColumn("accepted", F.col("reason").isNull()).drop("_items", "_first_bad"), f"checked_{side.orders}")
     verdicts = v.select(
         "request_id", "seq", "accepted", "reason", "line_count",
         F.when(F.col("accepted"), F.col("_kg")).cast(SUM_MONEY).alias("total_kg"),

@@ -210,11 +210,12 @@ def replay_orders(books: Books, side: Side, deletions: DataFrame | None = None)
               statuses.where("reason is null").select("target_id", arrival().alias("_at"), "received_at", "status")]
     verdicts = [_verdict(outcomes, side.pay_kind, F.col("reason")), _verdict(statuses, side.status_kind, F.col("reason"))]
     if side is SALE:
-        amendments = changes.amend_requests(live)
+        amendments = changes.amend_requests(live).checkpoint()
         verdicts.append(_verdict(amendments, "amend_sale", F.col("reason")))
+        table, new = changes.amended(orders, amendments)
+        table = table.select(*[new.get(c, F.col(c)).alias(c) for c in orders.columns])
         amendments = amendments.where("reason is null")
         events.append(amendments.select("target_id", arrival().alias("_at"), "received_at"))
-        table = changes.amended_sales_table(live, changes.amend_sales(live))
         # A payment goes to the buyer that the latest earlier amendment named.
         both = _union([paid.withColumn("_paid", F.lit(True)), amendments.select("target_id", "seq", "request_id", F.col("buyer_id").alias("_buyer"))])
         paid = (running_last(both, ["target_id"], ["seq", "request_id"], "_buyer", "_buyer", ranges=seq_ranges(books.requests))
